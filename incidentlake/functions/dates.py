@@ -21,14 +21,30 @@ def _try_to_date(c: Column, fmt: str) -> Column:
     return F.call_function("try_to_date", c, F.lit(fmt))
 
 
-def parse_mixed_date(c: Column, formats=DATE_FORMATS) -> Column:
+def _valid_day(y: Column, m: Column, d: Column) -> Column:
+    month_ok = m.between(1, 12) & y.between(1, 9999)
+    last = F.dayofmonth(F.last_day(F.make_date(y, F.when(month_ok, m).otherwise(F.lit(1)), F.lit(1))))
+    return month_ok & d.between(F.lit(1), last)
+
+
+def parse_mixed_date(c: Column) -> Column:
     """Date from day-first, ISO or month-first text, decided per value.
 
-    A time suffix (after a space or 'T') is ignored; anything that parses in
-    none of the layouts, or names an impossible day, gives null.
+    'd/m/yyyy' is read day-first and falls back to month-first only when the
+    day-first reading is impossible; 'yyyy-m-d' is ISO.  A time suffix (after
+    a space or 'T') is ignored; anything else, or an impossible day, gives
+    null.  The parts are validated arithmetically, so no value goes through
+    a failing parser.
     """
     day_part = F.regexp_extract(squish(c), r"^([^\sT]+)", 1)
-    return F.coalesce(*[_try_to_date(day_part, f) for f in formats])
+    parts = F.split(day_part, "[/-]")
+    p1, p2, p3 = (F.try_element_at(parts, F.lit(i)).try_cast("int") for i in (1, 2, 3))
+    three = F.size(parts) == 3
+    slash = three & day_part.rlike(r"^\d{1,2}/\d{1,2}/\d{4}$")
+    iso = three & day_part.rlike(r"^\d{4}-\d{1,2}-\d{1,2}$")
+    return (F.when(slash & _valid_day(p3, p2, p1), F.make_date(p3, p2, p1))
+            .when(slash & _valid_day(p3, p1, p2), F.make_date(p3, p1, p2))
+            .when(iso & _valid_day(p1, p2, p3), F.make_date(p1, p2, p3)))
 
 
 def period_start(year: Column, month: Column) -> Column:

@@ -14,9 +14,13 @@ MISSING_TOKENS = ("-", "NO REPORTA", "NO REPORTADO", "NO REPOTADO")
 NOT_REPORTED = "NO REPORTADO"
 
 
+# Characters removed from both ends of text: space, tab, line breaks, form feed, no-break space.
+WHITESPACE = " \t\n\r\u000b\f\u00a0"
+
+
 def squish(c: Column) -> Column:
-    """Trim every kind of whitespace (Spark's ``trim`` leaves tabs)."""
-    return F.regexp_replace(c, r"^\s+|\s+$", "")
+    """Trim every kind of whitespace (Spark's plain ``trim`` leaves tabs)."""
+    return F.btrim(c, F.lit(WHITESPACE))
 
 
 def clean_text(c: Column) -> Column:

@@ -21,10 +21,10 @@ from incidentlake.functions.dates import (
 )
 from incidentlake.functions.numbers import clean_coordinate, parse_locale_number, to_number
 from incidentlake.functions.text import NOT_REPORTED, clean_text, normalize_missing, squish
-from incidentlake.sources.tables import read_table
+from incidentlake.sources.tables import read_table, spread
 from incidentlake.sources.workbooks import (
     POLICE_HEADER_ALIASES, category_token, data_rows, detect_headers, extract_fields, file_stem,
-    file_year, files_without_header, map_category,
+    file_year, files_without_header, map_category, with_field_positions,
 )
 from incidentlake.taxonomy import CAPITAL_CODE, REGION_CODE, REGION_NAME
 
@@ -38,6 +38,11 @@ def police_candidates(cells: DataFrame, headers: DataFrame | None = None) -> Dat
     """Every data row of every workbook with conformed values, before rejection rules."""
     cells = cells.select("file_name", "row_idx", "cells")
     headers = detect_headers(cells) if headers is None else headers
+    # Everything that depends only on the file is computed once per file.
+    headers = with_field_positions(headers, POLICE_HEADER_ALIASES).withColumns({
+        "file_year": file_year(F.col("file_name")),
+        "category": map_category(category_token(F.col("file_name"))),
+    })
     rows = data_rows(cells, headers)
     v = extract_fields(rows, POLICE_HEADER_ALIASES)
     return rows.select(
@@ -46,8 +51,7 @@ def police_candidates(cells: DataFrame, headers: DataFrame | None = None) -> Dat
         normalize_code(v["code"]).alias("entity_code"),
         clean_text(v["municipality"]).alias("municipality"),
         parse_mixed_date(v["date"]).alias("incident_date"),
-        file_year(F.col("file_name")).alias("file_year"),
-        map_category(category_token(F.col("file_name"))).alias("category"),
+        "file_year", "category",
         normalize_missing(v["means"]).alias("means"),
         clean_text(v["gender"]).alias("gender"),
         normalize_missing(v["age_group"], empty_is_missing=True).alias("age_group"),
@@ -166,8 +170,8 @@ def open_data_quarantine(records: DataFrame) -> DataFrame:
 
 def ingest_open_data_records(spark: SparkSession, root: str) -> DataFrame:
     """Regional open-data incident layer."""
-    return open_data_incidents(read_table(spark, root, "open_data_records",
-                                          ["record_id", "file_name", "loaded_at", "record"]))
+    return open_data_incidents(spread(read_table(spark, root, "open_data_records",
+                                                 ["record_id", "file_name", "loaded_at", "record"])))
 
 
 # ---------------------------------------------------------------- city report feed
@@ -232,7 +236,7 @@ def clean_city_reports(reports: DataFrame, entity_code: str = CAPITAL_CODE) -> D
 
 
 def ingest_city_reports(spark: SparkSession, root: str) -> DataFrame:
-    return clean_city_reports(read_table(spark, root, "city_reports"))
+    return clean_city_reports(spread(read_table(spark, root, "city_reports")))
 
 
 # ---------------------------------------------------------------- population

@@ -18,7 +18,7 @@ from incidentlake.functions.numbers import cyclic_cos, cyclic_sin, log1p_or_null
 from incidentlake.functions.text import NOT_REPORTED
 from incidentlake.operators.windows import increase_flag, lag_of, ordered, pct_change, rolling, trailing_mean
 from incidentlake.plans import ingest
-from incidentlake.sources.tables import read_table
+from incidentlake.sources.tables import read_table, spread
 from incidentlake.taxonomy import BACKFILL_RULES, CATEGORIES, CYBER_CATEGORY, RISK_TIERS, suffix
 
 GOLD_COLUMNS = ["origin", "source_id", "entity_code", "incident_date", "year", "month", "day", "category",
@@ -366,7 +366,7 @@ class Layers:
 
     @cached_property
     def records(self) -> DataFrame:
-        return self.table("open_data_records", ["record_id", "file_name", "loaded_at", "record"])
+        return spread(self.table("open_data_records", ["record_id", "file_name", "loaded_at", "record"]))
 
     @cached_property
     def police(self) -> DataFrame:
@@ -378,7 +378,7 @@ class Layers:
 
     @cached_property
     def city(self) -> DataFrame:
-        return ingest.clean_city_reports(self.table("city_reports"))
+        return ingest.clean_city_reports(spread(self.table("city_reports")))
 
     @cached_property
     def exposure(self) -> DataFrame:

@@ -32,12 +32,17 @@ def non_null_count(cells: Column) -> Column:
     return F.size(F.filter(cells, lambda x: x.isNotNull()))
 
 
+def has_value(cells: Column) -> Column:
+    """True when at least one cell is non-null (``array_max`` skips nulls)."""
+    return F.array_max(cells).isNotNull()
+
+
 def detect_headers(cells: DataFrame, lo: int = 9, hi: int = 12, file_col: str = "file_name") -> DataFrame:
     """Per file, the row in ``lo..hi`` with most non-null cells (lowest row on ties).
 
     Returns ``(file_col, header_row, header)`` with ``header`` the normalised
     names; files whose band is missing or entirely empty are absent (see
-    ``files_without_header``).
+    ``files_without_header``).  Only the band rows are inspected.
     """
     band = (cells.filter(F.col("row_idx").between(lo, hi))
             .select(file_col, "row_idx", "cells", non_null_count(F.col("cells")).alias("nn"))
@@ -56,14 +61,29 @@ def files_without_header(cells: DataFrame, headers: DataFrame, file_col: str = "
     return cells.select(file_col).distinct().join(headers.select(file_col), file_col, "left_anti")
 
 
+def _pos_col(field: str, i: int) -> str:
+    return f"_pos_{field}_{i}"
+
+
+def with_field_positions(headers: DataFrame, aliases: dict[str, tuple[str, ...]]) -> DataFrame:
+    """Add, per file, the 1-based position of every alias in the header (0 when absent)."""
+    return headers.withColumns({
+        _pos_col(field, i): F.array_position(F.col("header"), F.lit(name)).cast("int")
+        for field, names in aliases.items() for i, name in enumerate(names)})
+
+
 def extract_fields(rows: DataFrame, aliases: dict[str, tuple[str, ...]]) -> dict[str, Column]:
-    """Column per canonical field: the first non-null cell among its alias columns."""
+    """Column per canonical field: the first non-null cell among its alias columns.
+
+    Positions come from ``with_field_positions`` (computed once per file), so
+    a data row only pays for ``element_at``.
+    """
     out = {}
     for field, names in aliases.items():
         picks = []
-        for name in names:
-            pos = F.array_position(F.col("header"), F.lit(name)).cast("int")
-            picks.append(F.when(pos > 0, F.element_at(F.col("cells"), pos)))
+        for i, _ in enumerate(names):
+            pos = F.col(_pos_col(field, i))
+            picks.append(F.when(pos > 0, F.try_element_at(F.col("cells"), pos)))
         out[field] = F.coalesce(*picks) if len(picks) > 1 else picks[0]
     return out
 
@@ -71,7 +91,7 @@ def extract_fields(rows: DataFrame, aliases: dict[str, tuple[str, ...]]) -> dict
 def data_rows(cells: DataFrame, headers: DataFrame, file_col: str = "file_name") -> DataFrame:
     """Rows below each file's header that hold at least one value, with the header attached."""
     return (cells.join(headers, file_col, "inner")
-            .filter((F.col("row_idx") > F.col("header_row")) & (non_null_count(F.col("cells")) > 0)))
+            .filter((F.col("row_idx") > F.col("header_row")) & has_value(F.col("cells"))))
 
 
 def file_stem(file_col: Column) -> Column:
