@@ -13,20 +13,35 @@ MONTH_NUMBERS = {
     "AGOSTO": 8, "SEPTIEMBRE": 9, "SETIEMBRE": 9, "OCTUBRE": 10, "NOVIEMBRE": 11, "DICIEMBRE": 12,
 }
 
-# Accepted date layouts, tried in this order: day-first, ISO, month-first.
-DATE_FORMATS = ("d/M/yyyy", "yyyy-M-d", "M/d/yyyy")
-
-
-def _try_to_date(c: Column, fmt: str) -> Column:
-    return F.call_function("try_to_date", c, F.lit(fmt))
-
-
 def _valid_day(y: Column, m: Column, d: Column) -> Column:
     month_ok = m.between(1, 12) & y.between(1, 9999)
     last = F.dayofmonth(F.last_day(F.make_date(y, F.when(month_ok, m).otherwise(F.lit(1)), F.lit(1))))
     return month_ok & d.between(F.lit(1), last)
 
 
+def date_parts(c: Column) -> Column:
+    """Numeric parts of a date text: struct(p1, p2, p3, kind) with kind 'slash', 'iso' or null.
+
+    Materialise this struct as a column before ``date_from_parts`` so the
+    text is scanned once however many times the parts are used.
+    """
+    day_part = F.regexp_extract(squish(c), r"^([^\sT]+)", 1)
+    parts = F.split(day_part, "[/-]")
+    kind = (F.when(day_part.rlike(r"^\d{1,2}/\d{1,2}/\d{4}$"), F.lit("slash"))
+            .when(day_part.rlike(r"^\d{4}-\d{1,2}-\d{1,2}$"), F.lit("iso")))
+    return F.struct(*[F.try_element_at(parts, F.lit(i)).try_cast("int").alias(f"p{i}") for i in (1, 2, 3)],
+                    kind.alias("kind"))
+
+
+def date_from_parts(parts: Column) -> Column:
+    """Date from ``date_parts``: day-first, else month-first when day-first is impossible, or ISO."""
+    p1, p2, p3, kind = parts["p1"], parts["p2"], parts["p3"], parts["kind"]
+    slash = kind == "slash"
+    return (F.when(slash & _valid_day(p3, p2, p1), F.make_date(p3, p2, p1))
+            .when(slash & _valid_day(p3, p1, p2), F.make_date(p3, p1, p2))
+            .when((kind == "iso") & _valid_day(p1, p2, p3), F.make_date(p1, p2, p3)))
+
+
 def parse_mixed_date(c: Column) -> Column:
     """Date from day-first, ISO or month-first text, decided per value.
 
@@ -34,17 +49,10 @@ def parse_mixed_date(c: Column) -> Column:
     day-first reading is impossible; 'yyyy-m-d' is ISO.  A time suffix (after
     a space or 'T') is ignored; anything else, or an impossible day, gives
     null.  The parts are validated arithmetically, so no value goes through
-    a failing parser.
+    a failing parser.  For wide projections prefer ``date_parts`` +
+    ``date_from_parts`` with the struct materialised in between.
     """
-    day_part = F.regexp_extract(squish(c), r"^([^\sT]+)", 1)
-    parts = F.split(day_part, "[/-]")
-    p1, p2, p3 = (F.try_element_at(parts, F.lit(i)).try_cast("int") for i in (1, 2, 3))
-    three = F.size(parts) == 3
-    slash = three & day_part.rlike(r"^\d{1,2}/\d{1,2}/\d{4}$")
-    iso = three & day_part.rlike(r"^\d{4}-\d{1,2}-\d{1,2}$")
-    return (F.when(slash & _valid_day(p3, p2, p1), F.make_date(p3, p2, p1))
-            .when(slash & _valid_day(p3, p1, p2), F.make_date(p3, p1, p2))
-            .when(iso & _valid_day(p1, p2, p3), F.make_date(p1, p2, p3)))
+    return date_from_parts(date_parts(c))
 
 
 def period_start(year: Column, month: Column) -> Column:
@@ -77,23 +85,34 @@ def split_ordinal_label(c: Column) -> Column:
     return F.struct(num.alias("num"), name.alias("name"))
 
 
+TIME_PATTERN = r"^(\d{1,2}):(\d{2})(?::(\d{2}))?\s*(AM|PM|A\.M\.|P\.M\.)?$"
+
+
+def time_parts(c: Column) -> Column:
+    """struct(h, m, s, ap, ok) of a time text (24-hour or AM/PM)."""
+    s = F.upper(squish(c))
+    sec = F.regexp_extract(s, TIME_PATTERN, 3)
+    return F.struct(
+        F.regexp_extract(s, TIME_PATTERN, 1).try_cast("int").alias("h"),
+        F.regexp_extract(s, TIME_PATTERN, 2).try_cast("int").alias("m"),
+        F.when(sec == "", F.lit(0)).otherwise(sec.try_cast("int")).alias("s"),
+        F.substring(F.regexp_extract(s, TIME_PATTERN, 4), 1, 1).alias("ap"),
+        s.rlike(TIME_PATTERN).alias("ok"))
+
+
+def time_from_parts(parts: Column) -> Column:
+    """HH:MM:SS from ``time_parts``, or null when the text is not a valid time."""
+    h, m, sec, ap = parts["h"], parts["m"], parts["s"], parts["ap"]
+    hour = (F.when(ap == "A", F.when(h == 12, 0).otherwise(h))
+            .when(ap == "P", F.when(h == 12, 12).otherwise(h + 12)).otherwise(h))
+    valid_hour = F.when(ap == "", h.between(0, 23)).otherwise(h.between(1, 12))
+    valid = parts["ok"] & valid_hour & m.between(0, 59) & sec.between(0, 59)
+    return F.when(valid, F.format_string("%02d:%02d:%02d", hour, m, sec))
+
+
 def normalize_time(c: Column) -> Column:
     """Time of day as HH:MM:SS from 24-hour or AM/PM text; anything else gives null."""
-    s = F.upper(squish(c))
-    pattern = r"^(\d{1,2}):(\d{2})(?::(\d{2}))?\s*(AM|PM|A\.M\.|P\.M\.)?$"
-    ok = s.rlike(pattern)
-    h = F.regexp_extract(s, pattern, 1).cast("int")
-    m = F.regexp_extract(s, pattern, 2).cast("int")
-    sec_txt = F.regexp_extract(s, pattern, 3)
-    sec = F.when(sec_txt == "", F.lit(0)).otherwise(sec_txt.cast("int"))
-    ampm = F.substring(F.regexp_extract(s, pattern, 4), 1, 1)
-    hour = (F.when(ampm == "A", F.when(h == 12, 0).otherwise(h))
-            .when(ampm == "P", F.when(h == 12, 12).otherwise(h + 12))
-            .otherwise(h))
-    valid_hour = F.when(ampm == "", h.between(0, 23)).otherwise(h.between(1, 12))
-    valid = ok & valid_hour & m.between(0, 59) & sec.between(0, 59)
-    text = F.format_string("%02d:%02d:%02d", hour, m, sec)
-    return F.when(valid, text)
+    return time_from_parts(time_parts(c))
 
 
 def calendar_flags(date: Column) -> dict[str, Column]:

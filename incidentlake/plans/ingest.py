@@ -17,7 +17,8 @@ from pyspark.sql.types import MapType, StringType
 
 from incidentlake.functions.codes import normalize_code, parent_code, prefix_short_code
 from incidentlake.functions.dates import (
-    fill_date_from_parts, month_number, normalize_time, parse_mixed_date, split_ordinal_label,
+    date_from_parts, date_parts, fill_date_from_parts, month_number, split_ordinal_label, time_from_parts,
+    time_parts,
 )
 from incidentlake.functions.numbers import clean_coordinate, parse_locale_number, to_number
 from incidentlake.functions.text import NOT_REPORTED, clean_text, normalize_missing, squish
@@ -45,24 +46,23 @@ def police_candidates(cells: DataFrame, headers: DataFrame | None = None) -> Dat
     })
     rows = data_rows(cells, headers)
     v = extract_fields(rows, POLICE_HEADER_ALIASES)
-    return rows.select(
+    # Raw fields and date parts are materialised first so each cell is read once.
+    raw = rows.select("file_name", "row_idx", "file_year", "category", *[c.alias(f"raw_{k}") for k, c in v.items()])
+    raw = raw.withColumn("date_parts", date_parts(F.col("raw_date")))
+    return raw.select(
         "file_name", "row_idx",
-        clean_text(v["department"]).alias("department"),
-        normalize_code(v["code"]).alias("entity_code"),
-        clean_text(v["municipality"]).alias("municipality"),
-        parse_mixed_date(v["date"]).alias("incident_date"),
+        clean_text(F.col("raw_department")).alias("department"),
+        normalize_code(F.col("raw_code")).alias("entity_code"),
+        clean_text(F.col("raw_municipality")).alias("municipality"),
+        date_from_parts(F.col("date_parts")).alias("incident_date"),
         "file_year", "category",
-        normalize_missing(v["means"]).alias("means"),
-        clean_text(v["gender"]).alias("gender"),
-        normalize_missing(v["age_group"], empty_is_missing=True).alias("age_group"),
-        to_number(v["weight"]).alias("weight"),
+        normalize_missing(F.col("raw_means")).alias("means"),
+        clean_text(F.col("raw_gender")).alias("gender"),
+        normalize_missing(F.col("raw_age_group"), empty_is_missing=True).alias("age_group"),
+        to_number(F.col("raw_weight")).alias("weight"),
     )
 
 
-def _rejected_age(df: DataFrame):
-    return F.col("age_group") == NOT_REPORTED
-
-
 def police_incidents(cells: DataFrame, region_name: str | None = REGION_NAME,
                      national: bool = False) -> DataFrame:
     """Conformed police incidents.
@@ -138,21 +138,26 @@ def parse_records(records: DataFrame) -> DataFrame:
 
 def conform_open_data(parsed: DataFrame, region_prefix: str | None = REGION_CODE) -> DataFrame:
     m = F.col("fields")
-    code_raw = _first_key(m, "cod_muni", "codigo_dane")
-    code_raw = prefix_short_code(code_raw, F.element_at(m, F.lit("cod_depto")))
-    def text(*keys):
-        v = clean_text(_first_key(m, *keys))
-        return F.coalesce(v, F.lit(NOT_REPORTED))
-    df = parsed.filter(m.isNotNull()).select(
+    raw = parsed.filter(m.isNotNull()).select(
+        "record_id", "loaded_at", "file_name",
+        prefix_short_code(_first_key(m, "cod_muni", "codigo_dane"), F.element_at(m, F.lit("cod_depto"))).alias("raw_code"),
+        date_parts(F.element_at(m, F.lit("fecha_hecho"))).alias("date_parts"),
+        _first_key(m, "armas_medios", "arma_medio").alias("raw_means"),
+        _first_key(m, "genero", "sexo").alias("raw_gender"),
+        F.element_at(m, F.lit("cantidad")).alias("raw_weight"))
+    def text(c):
+        return F.coalesce(clean_text(F.col(c)), F.lit(NOT_REPORTED))
+    date = date_from_parts(F.col("date_parts"))
+    df = raw.select(
         "record_id",
-        normalize_code(code_raw).alias("entity_code"),
-        parse_mixed_date(F.element_at(m, F.lit("fecha_hecho"))).alias("incident_date"),
+        normalize_code(F.col("raw_code")).alias("entity_code"),
+        date.alias("incident_date"), F.year(date).alias("year"),
         map_category(file_stem(F.col("file_name"))).alias("category"),
-        text("armas_medios", "arma_medio").alias("means"),
-        text("genero", "sexo").alias("gender"),
-        to_number(F.element_at(m, F.lit("cantidad")), default=1).alias("weight"),
+        text("raw_means").alias("means"),
+        text("raw_gender").alias("gender"),
+        to_number(F.col("raw_weight"), default=1).alias("weight"),
         "loaded_at",
-    ).withColumn("year", F.year("incident_date"))
+    )
     if region_prefix:
         df = df.filter(F.col("entity_code").startswith(region_prefix))
     return df.select(*OPEN_DATA_COLUMNS)
@@ -213,8 +218,10 @@ def clean_city_reports(reports: DataFrame, entity_code: str = CAPITAL_CODE) -> D
                               F.lit("yyyy-M-d"))
     date = fill_date_from_parts(iso_day, year, to_number(F.col("mes_num")).cast("int"),
                                 to_number(F.col("dia_num")).cast("int"))
-    wd = split_ordinal_label(F.col("dia_semana"))
-    article, conduct = split_legal_reference(F.col("descripcion_conducta"))
+    df = df.withColumns({"_tp": time_parts(F.col("hora_hecho")), "_wd": split_ordinal_label(F.col("dia_semana")),
+                         "_desc": squish(F.col("descripcion_conducta"))})
+    wd = F.col("_wd")
+    article, conduct = split_legal_reference(F.col("_desc"))
     return df.select(
         "report_no",
         F.lit(entity_code).alias("entity_code"),
@@ -223,7 +230,7 @@ def clean_city_reports(reports: DataFrame, entity_code: str = CAPITAL_CODE) -> D
         month_number(F.col("mes")).alias("month"),
         wd["num"].alias("weekday_num"),
         wd["name"].alias("weekday_name"),
-        normalize_time(F.col("hora_hecho")).alias("time_of_day"),
+        time_from_parts(F.col("_tp")).alias("time_of_day"),
         clean_text(F.col("sexo")).alias("gender"),
         life_stage(F.col("edad")).alias("life_stage"),
         clean_text(F.col("delito_solo")).alias("category_raw"),

@@ -18,6 +18,7 @@ from incidentlake.functions.numbers import cyclic_cos, cyclic_sin, log1p_or_null
 from incidentlake.functions.text import NOT_REPORTED
 from incidentlake.operators.windows import increase_flag, lag_of, ordered, pct_change, rolling, trailing_mean
 from incidentlake.plans import ingest
+from incidentlake.session import checkpoint_dir
 from incidentlake.sources.tables import read_table, spread
 from incidentlake.taxonomy import BACKFILL_RULES, CATEGORIES, CYBER_CATEGORY, RISK_TIERS, suffix
 
@@ -351,11 +352,26 @@ def next_month_rows(dominant: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- wiring
 
 class Layers:
-    """Lazy wiring of every layer over the raw tables under ``root``."""
+    """Wiring of every layer over the raw tables under ``root``.
 
-    def __init__(self, spark: SparkSession, root: str):
+    With ``materialize=True`` (the default) the gold incident table and the
+    monthly panel are checkpointed to the shared checkpoint folder the first
+    time they are needed: every report that reads them in several branches
+    then scans the written layer instead of re-running ingestion per branch.
+    With ``materialize=False`` everything stays a lazy plan.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, materialize: bool = True):
         self.spark = spark
         self.root = root
+        self.materialize = materialize
+
+    def keep(self, df: DataFrame) -> DataFrame:
+        """Write ``df`` to the shared checkpoint folder and continue from the written copy."""
+        if not self.materialize:
+            return df
+        checkpoint_dir(self.spark)
+        return df.checkpoint(eager=True)
 
     def table(self, name: str, columns=None) -> DataFrame:
         return read_table(self.spark, self.root, name, columns)
@@ -402,11 +418,11 @@ class Layers:
 
     @cached_property
     def gold(self) -> DataFrame:
-        return gold_incidents(self.police, self.open_data, self.holidays)
+        return self.keep(gold_incidents(self.police, self.open_data, self.holidays))
 
     @cached_property
     def panel(self) -> DataFrame:
-        return monthly_panel(self.gold, self.entities, self.exposure, self.settlements)
+        return self.keep(monthly_panel(self.gold, self.entities, self.exposure, self.settlements))
 
     @cached_property
     def analytics(self) -> DataFrame:

@@ -10,7 +10,8 @@ from pyspark.sql import SparkSession
 
 def build_session(master: str | None = None, app_name: str = "incidentlake",
                   shuffle_partitions: int | None = None,
-                  extra: dict[str, str] | None = None) -> SparkSession:
+                  extra: dict[str, str] | None = None,
+                  driver_memory: str | None = None) -> SparkSession:
     """Create (or reuse) a session with UTC time, ANSI mode, AQE and no UI.
 
     On a cluster ``master`` is left to ``spark-submit``; ``shuffle_partitions``
@@ -29,6 +30,8 @@ def build_session(master: str | None = None, app_name: str = "incidentlake",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
     }
+    if driver_memory:
+        conf["spark.driver.memory"] = driver_memory
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})

@@ -2,9 +2,8 @@
 
 A workbook arrives as rows ``(file_name, sheet, row_idx, cells)``: a preamble,
 a header row somewhere in a small band of rows, data rows, then trailer rows.
-Header detection is one aggregate per file (a tiny table), joined back to the
-cell rows; AQE broadcasts it when it is small and keeps a shuffle join when
-there are very many files.
+Header detection is one aggregate per file (a tiny table) broadcast back to
+the cell rows, so the cell grid itself is scanned in place and never shuffled.
 """
 
 from __future__ import annotations
@@ -89,8 +88,13 @@ def extract_fields(rows: DataFrame, aliases: dict[str, tuple[str, ...]]) -> dict
 
 
 def data_rows(cells: DataFrame, headers: DataFrame, file_col: str = "file_name") -> DataFrame:
-    """Rows below each file's header that hold at least one value, with the header attached."""
-    return (cells.join(headers, file_col, "inner")
+    """Rows below each file's header that hold at least one value, with the header attached.
+
+    The header table has one row per workbook file - metadata whose size is
+    set by the number of files delivered, not by the rows inside them - so it
+    is broadcast to the cell scan, which is never shuffled.
+    """
+    return (cells.join(F.broadcast(headers), file_col, "inner")
             .filter((F.col("row_idx") > F.col("header_row")) & has_value(F.col("cells"))))
 
 
