@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import Imputer, IndexToString, StringIndexer, VectorAssembler
+from pyspark.ml.feature import Imputer, IndexToString, SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -30,6 +30,16 @@ def assembled(features: list[str], impute: bool = True, out: str = "features") -
     return stages
 
 
+def as_numeric(columns: list[str]) -> SQLTransformer:
+    """Copy index columns as plain numbers (dropping nominal metadata) so trees split them by order.
+
+    Codes of high-cardinality keys such as entity codes would otherwise be
+    treated as unordered categories, whose split search grows exponentially.
+    """
+    exprs = ", ".join(f"CAST({c} AS DOUBLE) AS {c}_num" for c in columns)
+    return SQLTransformer(statement=f"SELECT *, {exprs} FROM __THIS__")
+
+
 def classifier_stages(label: str, prefix: str, features_col: str = "features", num_trees: int = 100,
                       max_depth: int = 10, seed: int = 42, min_instances: int = 1) -> tuple[list, StringIndexer]:
     """Label indexer (alphabetical), a random forest and the decoder of its predictions."""
@@ -54,6 +64,11 @@ def fit_classifier(train: DataFrame, features: list[str], label: str, prefix: st
     return PipelineModel(stages=list(model.stages) + [decoder(label_indexer, prefix)])
 
 
+def label_indexer(model: PipelineModel, prefix: str):
+    """The fitted label indexer of the classifier stage named by ``prefix``."""
+    return next(s for s in model.stages if hasattr(s, "labels") and s.getOutputCol() == f"{prefix}_label_idx")
+
+
 def top_probability(prob_col: str) -> F.Column:
     return F.array_max(vector_to_array(F.col(prob_col)))
 

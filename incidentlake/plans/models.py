@@ -239,3 +239,271 @@ def cluster_profiles_named(spark: SparkSession, root: str) -> DataFrame:
     assigned, raw, _ = annual_clusters(L)
     annual_rate = L.annual.groupBy("entity_code").agg(F.avg("rate_total").alias("rate_total"))
     return name_clusters(assigned, raw.join(annual_rate, "entity_code", "left"))
+
+
+# ---------------------------------------------------------------- supervised models
+
+# Features known before a row's month: lags, rolling statistics of earlier rows, calendar and exposure.
+EARLIER_FEATURES = ["lag_1", "lag_3", "lag_12", "prev_roll_mean_3", "prev_roll_std_3", "prev_roll_mean_12",
+                    "prev_roll_std_12", "month_sin", "month_cos", "population", "population_density"]
+
+
+def model_rows(L: Layers) -> DataFrame:
+    """Risk-labelled panel rows with features that only use earlier periods (rows with a previous row)."""
+    w = Window.partitionBy("entity_code").orderBy("period")
+    df = L.risk.withColumns({
+        f"prev_{c}": F.lag(c).over(w) for c in ("roll_mean_3", "roll_std_3", "roll_mean_12", "roll_std_12")})
+    return df.filter(F.col("lag_1").isNotNull())
+
+
+def _save(model: PipelineModel, path: str) -> str:
+    model.write().overwrite().save(path)
+    return path
+
+
+def risk_tier_model(L: Layers, base: str | None = None, num_trees: int = 100):
+    rows = model_rows(L)
+    split = stratified(rows, "risk_tier", PANEL_KEYS).cache()
+    train = split.filter(F.col("split") == "TRAIN")
+    model = ml.fit_classifier(train, EARLIER_FEATURES, "risk_tier", prefix="tier", num_trees=num_trees)
+    return model, split
+
+
+def train_risk_tier_classifier(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:
+    L = Layers(spark, root)
+    model, split = risk_tier_model(L)
+    path = _save(model, model_dir(spark, "risk_tier", base))
+    scored = model.transform(split.filter(F.col("split") == "TEST"))
+    out = scored.select(*PANEL_KEYS, F.col("risk_tier").alias("label"), F.col("tier_prediction").alias("prediction"),
+                        ml.top_probability("tier_probability").alias("probability"))
+    report = classification_report(out).filter(F.col("class") == "ALL").select(
+        F.col("precision").alias("accuracy"), F.col("f1").alias("macro_f1"), "weighted_f1",
+        F.lit(json.dumps(EARLIER_FEATURES)).alias("features"))
+    write_metrics(spark, report, path)
+    return out
+
+
+def score_latest(L: Layers, path: str) -> DataFrame:
+    """Score each entity's latest panel row with the saved risk-tier pipeline."""
+    model = PipelineModel.load(path)
+    rows = model_rows(L)
+    latest = rows.withColumn("_rn", F.row_number().over(
+        Window.partitionBy("entity_code").orderBy(F.col("period").desc()))).filter(F.col("_rn") == 1)
+    scored = model.transform(latest)
+    labels = ml.label_indexer(model, "tier").labels
+    probs = vector_to_array(F.col("tier_probability"))
+    by_label = {lab: probs[i] for i, lab in enumerate(labels)}
+    zero = F.lit(0.0)
+    return scored.select(*PANEL_KEYS, F.col("tier_prediction").alias("prediction"),
+                         by_label.get("BAJO", zero).alias("p_bajo"), by_label.get("MEDIO", zero).alias("p_medio"),
+                         by_label.get("ALTO", zero).alias("p_alto"), F.array_max(probs).alias("confidence"))
+
+
+def score_with_saved_model(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:
+    L = Layers(spark, root)
+    path = model_dir(spark, "risk_tier_scoring", base)
+    model, _ = risk_tier_model(L)
+    _save(model, path)
+    return score_latest(L, path)
+
+
+def train_increase_classifier(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:
+    L = Layers(spark, root)
+    rows = model_rows(L).withColumn("increase_label", F.col("increase").cast("string"))
+    split = stratified(rows, "increase", PANEL_KEYS).cache()
+    model = ml.fit_classifier(split.filter(F.col("split") == "TRAIN"), EARLIER_FEATURES, "increase_label",
+                              prefix="inc", num_trees=100)
+    path = _save(model, model_dir(spark, "increase", base))
+    scored = model.transform(split.filter(F.col("split") == "TEST"))
+    labels = ml.label_indexer(model, "inc").labels
+    one = labels.index("1") if "1" in labels else None
+    score = vector_to_array(F.col("inc_probability"))[one] if one is not None else F.lit(0.0)
+    out = scored.select(*PANEL_KEYS, F.col("increase").cast("int").alias("label"),
+                        F.col("inc_prediction").cast("int").alias("prediction"), score.alias("score"))
+    write_metrics(spark, roc_points(out), os.path.join(path, "roc"))
+    write_metrics(spark, classification_report(out), path)
+    return out
+
+
+def dominant_model_rows(L: Layers) -> DataFrame:
+    trail = dominant_trailing(L.dominant)
+    from incidentlake.functions.numbers import cyclic_cos, cyclic_sin
+    return trail.withColumns({"month_sin": cyclic_sin(F.col("month")), "month_cos": cyclic_cos(F.col("month")),
+                              "year_f": F.col("year").cast("double")})
+
+
+def train_dominant_classifier(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:
+    """One pipeline with two forests: dominant category and dominant means (rare means -> OTROS)."""
+    L = Layers(spark, root)
+    rows = dominant_model_rows(L)
+    train = rows.filter(F.col("year") < 2023)
+    test = rows.filter(F.col("year") >= 2023)
+    counts = train.groupBy("dominant_means").agg(F.count(F.lit(1)).alias("_n"))
+    keep = counts.filter(F.col("_n") >= 100).select(F.col("dominant_means").alias("_keep"))
+    def collapsed(df):
+        return df.join(F.broadcast(keep), df["dominant_means"] == keep["_keep"], "left").withColumn(
+            "means_class", F.when(F.col("_keep").isNull(), F.lit("OTROS")).otherwise(F.col("dominant_means"))).drop("_keep")
+    train, test = collapsed(train), collapsed(test)
+    feats = ["entity_idx", "lag_1", "lag_2", "lag_3", "trailing_mean", "month_sin", "month_cos", "year_f"]
+    ent = StringIndexer(inputCol="entity_code", outputCol="entity_idx", handleInvalid="keep")
+    cat_stages, _ = ml.classifier_stages("dominant_category", "cat", num_trees=60, max_depth=12)
+    mea_stages, _ = ml.classifier_stages("means_class", "mea", num_trees=60, max_depth=12)
+    fitted = Pipeline(stages=[ent, ml.as_numeric(["entity_idx"])]
+                      + ml.assembled([f for f in feats if f != "entity_idx"], out="_num")
+                      + [VectorAssembler(inputCols=["entity_idx_num", "_num"], outputCol="features")]
+                      + cat_stages + mea_stages).fit(train)
+    stages = list(fitted.stages)
+    model = PipelineModel(stages=stages + [ml.decoder(ml.label_indexer(fitted, "cat"), "cat"),
+                                           ml.decoder(ml.label_indexer(fitted, "mea"), "mea")])
+    path = _save(model, model_dir(spark, "dominant", base))
+    scored = model.transform(test)
+    out = scored.select(*PANEL_KEYS, F.col("dominant_category").alias("category_label"),
+                        F.col("cat_prediction").alias("category_pred"), F.col("means_class").alias("means_label"),
+                        F.col("mea_prediction").alias("means_pred"))
+    f1c = classification_report(out, "category_label", "category_pred").filter(F.col("class") == "ALL")
+    f1m = classification_report(out, "means_label", "means_pred").filter(F.col("class") == "ALL")
+    metrics = f1c.select(F.col("weighted_f1").alias("category_weighted_f1")).crossJoin(
+        f1m.select(F.col("weighted_f1").alias("means_weighted_f1")))
+    write_metrics(spark, metrics.withColumn("mean_weighted_f1", (F.col("category_weighted_f1") + F.col("means_weighted_f1")) / 2), path)
+    return out
+
+
+def train_incident_classifier(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:
+    """Incident-level forests for offence category and victim profile (gender and age are not features)."""
+    L = Layers(spark, root)
+    ev = L.events.select("origin", "source_id", "entity_code", "month", "category", "means", "profile",
+                         "month_sin", "month_cos", "lag_1_ctx")
+    cal = L.gold.select("origin", "source_id", F.col("weekday").cast("double"), F.col("is_weekend").cast("double"),
+                        F.col("is_holiday").cast("double"))
+    rows = ev.join(cal, ["origin", "source_id"]).filter(F.col("month").isNotNull())
+    split = stratified(rows, "category", ["origin", "source_id"]).cache()
+    ent = StringIndexer(inputCol="entity_code", outputCol="entity_idx", handleInvalid="keep")
+    mea = StringIndexer(inputCol="means", outputCol="means_idx", handleInvalid="keep")
+    num = ["month_sin", "month_cos", "weekday", "is_weekend", "is_holiday", "lag_1_ctx"]
+    cat_stages, _ = ml.classifier_stages("category", "cat", num_trees=30, max_depth=10)
+    pro_stages, _ = ml.classifier_stages("profile", "pro", num_trees=30, max_depth=10)
+    fitted = Pipeline(stages=[ent, mea, ml.as_numeric(["entity_idx", "means_idx"])] + ml.assembled(num, out="_num")
+                      + [VectorAssembler(inputCols=["entity_idx_num", "means_idx_num", "_num"], outputCol="features")]
+                      + cat_stages + pro_stages).fit(split.filter(F.col("split") == "TRAIN"))
+    stages = list(fitted.stages)
+    model = PipelineModel(stages=stages + [ml.decoder(ml.label_indexer(fitted, "cat"), "cat"),
+                                           ml.decoder(ml.label_indexer(fitted, "pro"), "pro")])
+    path = _save(model, model_dir(spark, "incident", base))
+    scored = model.transform(split.filter(F.col("split") == "TEST"))
+    out = scored.select("origin", "source_id", F.col("category").alias("category_label"),
+                        F.col("cat_prediction").alias("category_pred"), F.col("profile").alias("profile_label"),
+                        F.col("pro_prediction").alias("profile_pred"))
+    rep = classification_report(out, "category_label", "category_pred").withColumn("target", F.lit("category")) \
+        .unionByName(classification_report(out, "profile_label", "profile_pred").withColumn("target", F.lit("profile")))
+    write_metrics(spark, rep, path)
+    return out
+
+
+# Monthly count features: earlier-period statistics, calendar and structure.
+COUNT_FEATURES = ["lag_1", "lag_3", "lag_12", "prev_roll_mean_3", "prev_roll_std_3", "prev_roll_mean_12",
+                  "prev_roll_std_12", "month_sin", "month_cos", "population", "population_density", "area_km2"]
+
+
+def monthly_count_model(L: Layers, num_trees: int = 60):
+    rows = model_rows(L)
+    n = rows.groupBy("entity_code").agg(F.count(F.lit(1)).alias("_rows"))
+    rows = rows.join(n.filter(F.col("_rows") >= 12).select("entity_code"), "entity_code", "left_semi").cache()
+    train = rows.filter(F.col("year") < 2023)
+    rf = RandomForestRegressor(featuresCol="features", labelCol="total_cases", numTrees=num_trees, maxDepth=10,
+                               seed=42, predictionCol="prediction")
+    model = Pipeline(stages=ml.assembled(COUNT_FEATURES) + [rf]).fit(train)
+    return model, rows
+
+
+def train_monthly_count_regressor(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:
+    L = Layers(spark, root)
+    model, rows = monthly_count_model(L)
+    path = _save(model, model_dir(spark, "monthly_count", base))
+    scored = model.transform(rows.filter(F.col("year") >= 2023))
+    out = scored.select(*PANEL_KEYS, F.col("total_cases").alias("actual"),
+                        F.greatest(F.col("prediction"), F.lit(0.0)).alias("prediction"))
+    write_metrics(spark, regression_report(out).select("n", "mae", "rmse", "r2", F.col("mape_plus1").alias("mape")), path)
+    return out
+
+
+def importance_table(spark: SparkSession, names: list[str], importances: list[float]) -> DataFrame:
+    values = [float(v) for v in importances]
+    total = sum(values) or 1.0
+    df = spark.createDataFrame([(n, v / total) for n, v in zip(names, values)], "feature string, importance double")
+    return df.withColumn("rank", F.row_number().over(Window.orderBy(F.col("importance").desc(), "feature")).cast("int"))
+
+
+def feature_importance(spark: SparkSession, root: str) -> DataFrame:
+    model, _ = monthly_count_model(Layers(spark, root))
+    rf = model.stages[-1]
+    return importance_table(spark, COUNT_FEATURES, list(rf.featureImportances.toArray()))
+
+
+ANNUAL_FEATURES = ["prev_total_1", "prev_total_2", "prev_mean_2", "prev_change", "population", "area_km2",
+                   "population_density", "years_since_start", "from_2020"]
+
+
+def annual_model_rows(L: Layers) -> DataFrame:
+    w = Window.partitionBy("entity_code").orderBy("year")
+    first = F.min("year").over(Window.partitionBy("entity_code"))
+    df = L.annual.withColumns({"prev_total_1": F.lag("total_cases", 1).over(w),
+                               "prev_total_2": F.lag("total_cases", 2).over(w),
+                               "years_since_start": (F.col("year") - first).cast("double"),
+                               "from_2020": F.when(F.col("year") >= 2020, 1.0).otherwise(0.0)})
+    df = df.withColumns({"prev_mean_2": (F.col("prev_total_1") + F.col("prev_total_2")) / 2,
+                         "prev_change": F.col("prev_total_1") - F.col("prev_total_2")})
+    return df.filter(F.col("prev_total_1").isNotNull())
+
+
+def train_annual_count_regressor(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:
+    L = Layers(spark, root)
+    rows = annual_model_rows(L).cache()
+    last = rows.agg(F.max("year").alias("_last"))
+    rows = with_scalars(rows, last).withColumn("split", F.when(F.col("year") > F.col("_last") - 2, "TEST").otherwise("TRAIN"))
+    rf = RandomForestRegressor(featuresCol="features", labelCol="total_cases", numTrees=100, maxDepth=8, seed=42)
+    model = Pipeline(stages=ml.assembled(ANNUAL_FEATURES) + [rf]).fit(rows.filter(F.col("split") == "TRAIN"))
+    path = _save(model, model_dir(spark, "annual_count", base))
+    scored = model.transform(rows)
+    test = scored.filter(F.col("split") == "TEST").select("entity_code", F.col("year").cast("int"),
+                                                          F.col("total_cases").alias("actual"), "prediction")
+    train_r2 = regression_report(scored.filter(F.col("split") == "TRAIN").select(
+        F.col("total_cases").alias("actual"), "prediction")).select(F.col("r2").alias("train_r2"))
+    rep = regression_report(test).select("n", "mae", "rmse", "r2", F.col("mape_max1").alias("mape")).crossJoin(train_r2)
+    write_metrics(spark, rep.withColumn("overfit", F.when(F.col("train_r2") - F.col("r2") > 0.1, 1).otherwise(0)), path)
+    return test
+
+
+def tune_risk(L: Layers, grid=((20, 5), (20, 10), (60, 5), (60, 10)), folds: int = 3) -> DataFrame:
+    """Grid over (trees, depth) scored by mean weighted F1 on expanding period folds of the training rows."""
+    spark = L.spark
+    rows = model_rows(L)
+    split = stratified(rows, "risk_tier", PANEL_KEYS).cache()
+    train = split.filter(F.col("split") == "TRAIN")
+    test = split.filter(F.col("split") == "TEST")
+    periods = train.select("period").distinct().withColumn("_i", F.row_number().over(Window.orderBy("period")))
+    n = periods.agg(F.max("_i").alias("_n"))
+    block = with_scalars(periods, n).withColumn("_fold", F.floor((F.col("_i") - 1) * (folds + 1) / F.col("_n")).cast("int"))
+    train = train.join(F.broadcast(block.select("period", "_fold")), "period").cache()
+    results = []
+    for trees, depth in grid:
+        scores = []
+        for f in range(1, folds + 1):
+            fit_rows = train.filter(F.col("_fold") < f)
+            val_rows = train.filter(F.col("_fold") == f)
+            m = ml.fit_classifier(fit_rows, EARLIER_FEATURES, "risk_tier", prefix="tier", num_trees=trees, max_depth=depth)
+            s = m.transform(val_rows).select(F.col("risk_tier").alias("label"), F.col("tier_prediction").alias("prediction"))
+            scores.append(classification_report(s).filter(F.col("class") == "ALL").collect()[0]["weighted_f1"])
+        results.append((f"numTrees={trees},maxDepth={depth}", float(sum(scores) / len(scores)), trees, depth))
+    best = max(results, key=lambda r: (r[1], -r[2], -r[3]))
+    def test_f1(trees, depth):
+        m = ml.fit_classifier(train, EARLIER_FEATURES, "risk_tier", prefix="tier", num_trees=trees, max_depth=depth)
+        s = m.transform(test).select(F.col("risk_tier").alias("label"), F.col("tier_prediction").alias("prediction"))
+        return classification_report(s).filter(F.col("class") == "ALL").collect()[0]["weighted_f1"]
+    kept = 1 if test_f1(best[2], best[3]) > test_f1(100, 10) else 0
+    return spark.createDataFrame(
+        [(r[0], r[1], 1 if r is best else 0, kept if r is best else 0) for r in results],
+        "setting string, mean_val_f1 double, chosen int, kept int")
+
+
+def tune_risk_classifier(spark: SparkSession, root: str) -> DataFrame:
+    return tune_risk(Layers(spark, root))
