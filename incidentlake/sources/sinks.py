@@ -1,61 +1,63 @@
-"""Sinks: layer tables, GeoJSON lines and report exports.
+"""Sinks: versioned layer tables, JSON-lines and report exports.
 
-Layers are replaced atomically: the new version is written beside the old
-one and only swapped in once complete, so a failed run leaves the previous
-version readable.
+A layer is written as a new version folder beside the earlier ones and then
+published by atomically replacing a small ``_current`` pointer file, so a
+failed or interrupted run leaves the previous version readable and nothing
+that a reader may still use is ever deleted.
 """
 
 from __future__ import annotations
 
 import os
-import shutil
+import time
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def _is_local(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
+def _local(path: str) -> str:
+    return path[len("file:"):] if path.startswith("file:") else path
 
 
-def write_layer(df: DataFrame, path: str, partition_by: tuple[str, ...] | list[str] = (),
-                mode: str = "overwrite") -> str:
-    """Write ``df`` as Parquet at ``path`` (optionally partitioned).
+def write_layer(df: DataFrame, base: str, name: str, partition_by: tuple[str, ...] | list[str] = ()) -> str:
+    """Write ``df`` as a new Parquet version of layer ``name`` under ``base`` and publish it.
 
-    With ``mode="overwrite"`` on a local or mounted filesystem the table is
-    first written to a sibling staging folder and renamed into place, keeping
-    the previous version until the new one is complete.  On object stores use
-    a table format with atomic commits; here the plain overwrite is used.
+    Returns the version folder.  The pointer is replaced with ``os.replace``
+    (atomic on POSIX filesystems and mounted shared storage).
     """
-    def writer():
-        w = df.write.mode(mode)
-        return w.partitionBy(*partition_by) if partition_by else w
-    if mode != "overwrite" or not _is_local(path):
-        writer().parquet(path)
-        return path
-    local = path[len("file:"):] if path.startswith("file:") else path
-    staging = f"{local}.staging-{uuid.uuid4().hex[:8]}"
-    writer().parquet(staging)
-    previous = None
-    if os.path.exists(local):
-        previous = f"{local}.previous-{uuid.uuid4().hex[:8]}"
-        os.rename(local, previous)
-    os.rename(staging, local)
-    if previous:
-        shutil.rmtree(previous, ignore_errors=True)
-    return path
+    layer_dir = os.path.join(_local(base), name)
+    version = f"version={time.strftime('%Y%m%dT%H%M%S')}-{uuid.uuid4().hex[:8]}"
+    target = os.path.join(layer_dir, version)
+    w = df.write.mode("error")
+    if partition_by:
+        w = w.partitionBy(*partition_by)
+    w.parquet(target)
+    os.makedirs(layer_dir, exist_ok=True)
+    tmp = os.path.join(layer_dir, f"._current-{uuid.uuid4().hex[:8]}")
+    with open(tmp, "w") as fh:
+        fh.write(version)
+    os.replace(tmp, os.path.join(layer_dir, "_current"))
+    return target
+
+
+def read_layer(spark: SparkSession, base: str, name: str) -> DataFrame:
+    """Read the published version of layer ``name``."""
+    layer_dir = os.path.join(_local(base), name)
+    with open(os.path.join(layer_dir, "_current")) as fh:
+        version = fh.read().strip()
+    return spark.read.parquet(os.path.join(layer_dir, version))
 
 
 def write_json_lines(df: DataFrame, column: str, path: str) -> str:
     """Write one text line per row from a string column (e.g. GeoJSON features)."""
-    df.select(F.col(column).alias("value")).write.mode("overwrite").text(path)
+    df.select(F.col(column).alias("value")).write.mode("errorifexists").text(path)
     return path
 
 
 def write_report(df: DataFrame, path: str, fmt: str = "json") -> str:
-    """Export a report as JSON records or CSV with a header."""
-    w = df.write.mode("overwrite")
+    """Export a report as JSON records or CSV with a header into a new folder."""
+    w = df.write.mode("errorifexists")
     if fmt == "csv":
         w.option("header", True).csv(path)
     else:
