@@ -286,9 +286,12 @@ def train_risk_tier_classifier(spark: SparkSession, root: str, base: str | None
 def score_latest(L: Layers, path: str) -> DataFrame:
     """Score each entity's latest panel row with the saved risk-tier pipeline."""
     model = PipelineModel.load(path)
-    rows = model_rows(L)
+    w = Window.partitionBy("entity_code").orderBy("period")
+    rows = L.risk.withColumns({f"prev_{c}": F.lag(c).over(w)
+                               for c in ("roll_mean_3", "roll_std_3", "roll_mean_12", "roll_std_12")})
     latest = rows.withColumn("_rn", F.row_number().over(
-        Window.partitionBy("entity_code").orderBy(F.col("period").desc()))).filter(F.col("_rn") == 1)
+        Window.partitionBy("entity_code").orderBy(F.col("period").desc()))).filter(
+        (F.col("_rn") == 1) & F.col("lag_1").isNotNull())
     scored = model.transform(latest)
     labels = ml.label_indexer(model, "tier").labels
     probs = vector_to_array(F.col("tier_probability"))

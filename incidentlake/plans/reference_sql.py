@@ -43,4 +43,6 @@ def reference_sql(name: str) -> str:
     if not layers:
         return body
     ctes = ",\n".join(f"{layer} AS (\n{_read(layer)[1]}\n)" for layer in layers)
+    if body.lstrip().upper().startswith("WITH"):
+        body = f"SELECT * FROM (\n{body}\n) AS result"
     return f"WITH {ctes}\n{body}"
