@@ -36,6 +36,17 @@ def stratified(df: DataFrame, label: str, keys: list[str], test: float = 0.2, se
     return df.withColumn("split", F.when(F.row_number().over(w) <= n_test, "TEST").otherwise("TRAIN"))
 
 
+def hash_split(df: DataFrame, keys: list[str], test: float = 0.2, seed: int = 42) -> DataFrame:
+    """TRAIN/TEST split of fact-sized tables by a hash threshold on key and seed.
+
+    Every class keeps close to ``test`` of its rows in test (the same hash
+    applies to every row independently), with no window, sort or shuffle - a
+    class holding a third of all rows costs no more than any other.
+    """
+    bucket = F.pmod(split_hash(keys, seed), F.lit(1_000_000))
+    return df.withColumn("split", F.when(bucket < int(test * 1_000_000), "TEST").otherwise("TRAIN"))
+
+
 def split_summary(split: DataFrame, label: str) -> DataFrame:
     return split.groupBy(label).agg(F.count(F.lit(1)).alias("rows"),
                                     F.count_if(F.col("split") == "TRAIN").alias("train"),

@@ -23,7 +23,7 @@ from incidentlake.functions.numbers import finite_or_null
 from incidentlake.operators import ml
 from incidentlake.operators.evaluation import classification_report, regression_report, roc_points
 from incidentlake.operators.stats import with_scalars
-from incidentlake.plans.analysis import PANEL_KEYS, collapse_rare, stratified
+from incidentlake.plans.analysis import PANEL_KEYS, hash_split, stratified
 from incidentlake.plans.layers import Layers, dominant_trailing
 from incidentlake.plans.reports import trends
 from incidentlake.session import scratch_path
@@ -379,7 +379,7 @@ def train_incident_classifier(spark: SparkSession, root: str, base: str | None =
     cal = L.gold.select("origin", "source_id", F.col("weekday").cast("double"), F.col("is_weekend").cast("double"),
                         F.col("is_holiday").cast("double"))
     rows = ev.join(cal, ["origin", "source_id"]).filter(F.col("month").isNotNull())
-    split = stratified(rows, "category", ["origin", "source_id"]).cache()
+    split = hash_split(rows, ["origin", "source_id"]).cache()
     ent = StringIndexer(inputCol="entity_code", outputCol="entity_idx", handleInvalid="keep")
     mea = StringIndexer(inputCol="means", outputCol="means_idx", handleInvalid="keep")
     num = ["month_sin", "month_cos", "weekday", "is_weekend", "is_holiday", "lag_1_ctx"]

@@ -43,9 +43,23 @@ def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.createDataFrame([], schema)
 
 
-def _publish(df: DataFrame, path: str) -> None:
+def _publish(df: DataFrame, path: str, epoch: int) -> None:
+    """Publish a new version of the target and record the micro-batch it includes."""
     base, name = os.path.split(path.rstrip("/"))
     write_layer(df, base, name)
+    tmp = os.path.join(path, f"._epoch-{uuid.uuid4().hex[:8]}")
+    with open(tmp, "w") as fh:
+        fh.write(str(epoch))
+    os.replace(tmp, os.path.join(path, "_epoch"))
+
+
+def _applied(path: str, epoch: int) -> bool:
+    """True when a replayed micro-batch was already folded into the target (exactly-once upserts)."""
+    marker = os.path.join(path, "_epoch")
+    if not os.path.exists(marker):
+        return False
+    with open(marker) as fh:
+        return int(fh.read().strip()) >= epoch
 
 
 MONTHLY_SCHEMA = "entity_code string, year int, month int, category string, cases double, records long"
@@ -69,8 +83,11 @@ def open_data_monthly_stream(spark: SparkSession, source_dir: str, work_dir: str
     quarantine = os.path.join(work_dir, "quarantine")
 
     def upsert(batch: DataFrame, epoch: int) -> None:
+        if _applied(target, epoch):
+            return
         bad = batch.filter(F.col("fields").isNull()).select("record_id", "file_name", "loaded_at", "record")
-        bad.write.mode("append").parquet(quarantine)
+        # One folder per micro-batch: a replayed batch rewrites its own folder instead of appending twice.
+        bad.write.mode("overwrite").parquet(os.path.join(quarantine, f"epoch={epoch}"))
         good = batch.filter(F.col("fields").isNotNull()).dropDuplicates(["record_key"])
         rows = ingest.conform_open_data(good).filter(F.col("incident_date").isNotNull()) \
             .withColumn("month", F.month("incident_date")).withColumn("year", F.col("year").cast("int"))
@@ -78,7 +95,7 @@ def open_data_monthly_stream(spark: SparkSession, source_dir: str, work_dir: str
         current = _read_or_empty(spark, target, MONTHLY_SCHEMA)
         merged = current.unionByName(delta).groupBy(*MONTHLY_KEYS).agg(
             F.sum("cases").alias("cases"), F.sum("records").alias("records"))
-        _publish(merged.checkpoint(eager=True), target)
+        _publish(merged.checkpoint(eager=True), target, epoch)
 
     # Republications are removed before the batch reaches the sink: the
     # streaming deduplication keeps every key seen so far in its state.
@@ -111,14 +128,16 @@ def city_daily_stream(spark: SparkSession, source_dir: str, work_dir: str, schem
     cleaned_path = os.path.join(work_dir, "city_incidents")
 
     def upsert(batch: DataFrame, epoch: int) -> None:
+        if _applied(target, epoch):
+            return
         clean = ingest.clean_city_reports(batch).checkpoint(eager=True)
-        clean.write.mode("append").parquet(cleaned_path)
+        clean.write.mode("overwrite").parquet(os.path.join(cleaned_path, f"epoch={epoch}"))
         delta = clean.filter(F.col("incident_date").isNotNull()).groupBy("incident_date", "category_raw").agg(
             F.count(F.lit(1)).alias("reports"), F.sum("weight").alias("cases"))
         current = _read_or_empty(spark, target, CITY_DAILY_SCHEMA)
         merged = current.unionByName(delta).groupBy("incident_date", "category_raw").agg(
             F.sum("reports").alias("reports"), F.sum("cases").alias("cases"))
-        _publish(merged.checkpoint(eager=True), target)
+        _publish(merged.checkpoint(eager=True), target, epoch)
 
     q = (deduped.writeStream.foreachBatch(upsert)
          .option("checkpointLocation", os.path.join(work_dir, "checkpoint"))
