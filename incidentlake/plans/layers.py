@@ -458,17 +458,19 @@ class Layers:
 
 
 # ---------------------------------------------------------------- jobs of (spark, root)
+# Jobs that read each upstream layer once stay fully lazy (materialize=False);
+# jobs that read a layer in several branches let Layers checkpoint it.
 
 def build_gold_incidents(spark, root):
-    return Layers(spark, root).gold
+    return Layers(spark, root, materialize=False).gold
 
 
 def build_monthly_panel(spark, root):
-    return Layers(spark, root).panel
+    return Layers(spark, root, materialize=False).panel
 
 
 def build_analytics_panel(spark, root):
-    return Layers(spark, root).analytics.select(*ANALYTICS_COLUMNS)
+    return Layers(spark, root, materialize=False).analytics.select(*ANALYTICS_COLUMNS)
 
 
 def build_risk_labels(spark, root):
@@ -480,15 +482,15 @@ def build_dominant_labels(spark, root):
 
 
 def build_annual_panel(spark, root):
-    return Layers(spark, root).annual.select(*ANNUAL_COLUMNS)
+    return Layers(spark, root, materialize=False).annual.select(*ANNUAL_COLUMNS)
 
 
 def build_regional_series(spark, root):
-    return Layers(spark, root).series
+    return Layers(spark, root, materialize=False).series
 
 
 def build_entity_features(spark, root):
-    return Layers(spark, root).features.select(*ENTITY_FEATURE_COLUMNS)
+    return Layers(spark, root, materialize=False).features.select(*ENTITY_FEATURE_COLUMNS)
 
 
 def build_event_dataset(spark, root):
@@ -496,7 +498,7 @@ def build_event_dataset(spark, root):
 
 
 def build_dashboard_facts(spark, root):
-    return Layers(spark, root).dashboard
+    return Layers(spark, root, materialize=False).dashboard
 
 
 def calendar_basis_features(spark, root):
