@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import json
 import os
+import time
+import uuid
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import KMeans
@@ -31,7 +33,10 @@ from incidentlake.taxonomy import CATEGORIES, suffix
 
 
 def model_dir(spark: SparkSession, name: str, base: str | None = None) -> str:
-    return os.path.join(base, name) if base else scratch_path(spark, os.path.join("models", name))
+    """A new folder for one fitted model and its metrics (never an existing one)."""
+    run = f"run-{time.strftime('%Y%m%dT%H%M%S')}-{uuid.uuid4().hex[:8]}"
+    parent = os.path.join(base, name) if base else scratch_path(spark, os.path.join("models", name))
+    return os.path.join(parent, run)
 
 
 def write_metrics(spark: SparkSession, metrics: DataFrame, path: str) -> None:
@@ -141,8 +146,10 @@ def pca_scores(L: Layers, k: int = 2) -> tuple[DataFrame, DataFrame]:
     return scores, loadings
 
 
-def pca_projection(spark: SparkSession, root: str) -> DataFrame:
-    return pca_scores(Layers(spark, root))[0]
+def pca_projection(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:
+    scores, loadings = pca_scores(Layers(spark, root))
+    write_metrics(spark, loadings, model_dir(spark, "pca", base))
+    return scores
 
 
 def peers(assignments: DataFrame, limit: int = 5) -> DataFrame:

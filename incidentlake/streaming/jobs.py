@@ -212,6 +212,20 @@ LAYER_ORDER = [
 ]
 
 
+# Layers written partitioned, so year filters prune whole folders.
+LAYER_PARTITIONS = {"ingest_police_workbooks": ("file_year",), "build_gold_incidents": ("year",)}
+
+
+def write_quality_reports(spark: SparkSession, root: str, out: str) -> None:
+    """Rows removed per police rejection rule, workbooks without a header row, and backfill effects."""
+    L = layers.Layers(spark, root, materialize=False)
+    write_layer(ingest.police_rejections(L.cells), out, "report_police_rejections")
+    write_layer(ingest.police_files_without_header(L.cells), out, "report_files_without_header")
+    write_layer(layers.backfill_report(L.police, L.open_data), out, "report_backfill")
+    write_layer(ingest.open_data_quarantine(L.records), out, "report_open_data_quarantine")
+    write_layer(ingest.polygon_parts(L.table("municipalities")), out, "polygon_parts")
+
+
 def refresh(spark: SparkSession, root: str, out: str) -> DataFrame:
     """Rebuild every layer from the raw tables in dependency order, publishing each as a new version.
 
@@ -224,13 +238,14 @@ def refresh(spark: SparkSession, root: str, out: str) -> DataFrame:
     report = []
     for seq, (name, build) in enumerate(LAYER_ORDER, start=1):
         df = build(L)
-        write_layer(df, out, name)
+        write_layer(df, out, name, LAYER_PARTITIONS.get(name, ()))
         written = read_layer(spark, out, name)
         if name == "build_gold_incidents":
             L.__dict__["gold"] = written
         elif name == "build_monthly_panel":
             L.__dict__["panel"] = written
         report.append((name, seq, written.count()))
+    write_quality_reports(spark, root, out)
     return spark.createDataFrame(report, "layer string, seq int, rows long")
 
 
