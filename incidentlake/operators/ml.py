@@ -76,7 +76,7 @@ def top_probability(prob_col: str) -> F.Column:
 # ---------------------------------------------------------------- k-means
 
 def kmeans_best_of(df: DataFrame, features_col: str, k: int, restarts: int = 10, seed: int = 42,
-                   max_iter: int = 60, tol: float = 1e-7, parallelism: int = 4):
+                   max_iter: int = 60, tol: float = 1e-7, parallelism: int = 8):
     """Fit k-means from ``restarts`` different seeds and keep the run with least within-cluster SS.
 
     The restarts are independent Spark jobs submitted concurrently (as

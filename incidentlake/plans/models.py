@@ -200,17 +200,18 @@ def standard_scaled(df: DataFrame, features: list[str]) -> DataFrame:
     return out.withColumns(cols).select(*[x for x in df.columns if x not in features], *features)
 
 
-def annual_clusters(L: Layers, ks=range(2, 10), min_k: int = 3, restarts: int = 10):
+def annual_clusters(L: Layers, ks=range(2, 10), min_k: int = 3, restarts: int = 10, search_restarts: int = 5):
+    """Choose k by silhouette (a lighter search), then refit the chosen k with the full restarts."""
     raw, feats = annual_profile_features(L)
     scaled = standard_scaled(raw, feats).cache()
     best = None
     for k in ks:
-        assigned, _, _ = fit_assign(scaled, feats, k, restarts)
+        assigned, _, _ = fit_assign(scaled, feats, k, search_restarts)
         sil = ml.silhouette(assigned, feats).collect()[0]["silhouette"]
         if best is None or sil > best[0]:
-            best = (sil, k, assigned)
+            best = (sil, k)
     k = max(best[1], min_k)
-    assigned = best[2] if k == best[1] else fit_assign(scaled, feats, k, restarts)[0]
+    assigned = fit_assign(scaled, feats, k, restarts)[0]
     return assigned.withColumn("k", F.lit(k).cast("int")), raw, feats
 
 
