@@ -56,9 +56,25 @@ def decoder(indexer_model, prefix: str) -> IndexToString:
     return IndexToString(inputCol=f"{prefix}_pred_idx", outputCol=f"{prefix}_prediction", labels=indexer_model.labels)
 
 
-def fit_classifier(train: DataFrame, features: list[str], label: str, prefix: str = "y", **rf) -> PipelineModel:
-    """Pipeline: impute -> assemble -> index label -> random forest -> decode prediction."""
+def balanced_weights(df: DataFrame, label: str, out: str = "class_weight") -> DataFrame:
+    """Weight n / (classes x class size) per row, so every class carries the same total weight."""
+    counts = df.groupBy(label).agg(F.count(F.lit(1)).alias("_nc"))
+    totals = counts.agg(F.sum("_nc").alias("_n"), F.count(F.lit(1)).alias("_k"))
+    w = with_scalars(counts, totals).select(label, (F.col("_n") / (F.col("_k") * F.col("_nc"))).alias(out))
+    return df.join(F.broadcast(w), label)
+
+
+def fit_classifier(train: DataFrame, features: list[str], label: str, prefix: str = "y", balanced: bool = False,
+                   **rf) -> PipelineModel:
+    """Pipeline: impute -> assemble -> index label -> random forest -> decode prediction.
+
+    ``balanced`` weights rows by n / (classes x class size) so a minority
+    class is not drowned out.
+    """
     stages, _ = classifier_stages(label, prefix, **rf)
+    if balanced:
+        train = balanced_weights(train, label)
+        stages[-1].setWeightCol("class_weight")
     model = Pipeline(stages=assembled(features) + stages).fit(train)
     label_indexer = model.stages[-2]
     return PipelineModel(stages=list(model.stages) + [decoder(label_indexer, prefix)])

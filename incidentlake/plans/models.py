@@ -15,9 +15,9 @@ import uuid
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import PCA, IndexToString, StringIndexer, VectorAssembler
+from pyspark.ml.feature import PCA, IndexToString, SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import RandomForestRegressor
+from pyspark.ml.regression import LinearRegression, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -323,7 +323,7 @@ def train_increase_classifier(spark: SparkSession, root: str, base: str | None =
     rows = model_rows(L).withColumn("increase_label", F.col("increase").cast("string"))
     split = stratified(rows, "increase", PANEL_KEYS).cache()
     model = ml.fit_classifier(split.filter(F.col("split") == "TRAIN"), EARLIER_FEATURES, "increase_label",
-                              prefix="inc", num_trees=100)
+                              prefix="inc", num_trees=100, balanced=True)
     path = _save(model, model_dir(spark, "increase", base))
     scored = model.transform(split.filter(F.col("split") == "TEST"))
     labels = ml.label_indexer(model, "inc").labels
@@ -471,8 +471,15 @@ def train_annual_count_regressor(spark: SparkSession, root: str, base: str | Non
     rows = annual_model_rows(L).cache()
     last = rows.agg(F.max("year").alias("_last"))
     rows = with_scalars(rows, last).withColumn("split", F.when(F.col("year") > F.col("_last") - 2, "TEST").otherwise("TRAIN"))
-    rf = RandomForestRegressor(featuresCol="features", labelCol="total_cases", numTrees=100, maxDepth=8, seed=42)
-    model = Pipeline(stages=ml.assembled(ANNUAL_FEATURES) + [rf]).fit(rows.filter(F.col("split") == "TRAIN"))
+    # The model learns the deviation from the mean of the two previous totals (the better of the naive
+    # baselines on validation years), with a strongly penalised line on all features, so it can only
+    # move away from that baseline where the training years support it.
+    base_pred = F.coalesce(F.col("prev_mean_2"), F.col("prev_total_1"))
+    rows = rows.withColumns({"_base": base_pred, "_dev": F.col("total_cases") - base_pred})
+    lr = LinearRegression(featuresCol="features", labelCol="_dev", predictionCol="_dev_pred", regParam=20.0,
+                          elasticNetParam=0.0, standardization=True, fitIntercept=False)
+    model = Pipeline(stages=ml.assembled(ANNUAL_FEATURES) + [lr, SQLTransformer(
+        statement="SELECT *, _base + _dev_pred AS prediction FROM __THIS__")]).fit(rows.filter(F.col("split") == "TRAIN"))
     path = _save(model, model_dir(spark, "annual_count", base))
     scored = model.transform(rows)
     test = scored.filter(F.col("split") == "TEST").select("entity_code", F.col("year").cast("int"),
