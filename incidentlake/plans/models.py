@@ -357,8 +357,9 @@ def train_dominant_classifier(spark: SparkSession, root: str, base: str | None =
     train, test = collapsed(train), collapsed(test)
     feats = ["entity_idx", "lag_1", "lag_2", "lag_3", "trailing_mean", "month_sin", "month_cos", "year_f"]
     ent = StringIndexer(inputCol="entity_code", outputCol="entity_idx", handleInvalid="keep")
-    cat_stages, _ = ml.classifier_stages("dominant_category", "cat", num_trees=60, max_depth=12)
-    mea_stages, _ = ml.classifier_stages("means_class", "mea", num_trees=60, max_depth=12)
+    # Shallow forests with large leaves: the labels are noisy, so splits must be backed by many months.
+    cat_stages, _ = ml.classifier_stages("dominant_category", "cat", num_trees=60, max_depth=6, min_instances=20)
+    mea_stages, _ = ml.classifier_stages("means_class", "mea", num_trees=60, max_depth=6, min_instances=20)
     fitted = Pipeline(stages=[ent, ml.as_numeric(["entity_idx"])]
                       + ml.assembled([f for f in feats if f != "entity_idx"], out="_num")
                       + [VectorAssembler(inputCols=["entity_idx_num", "_num"], outputCol="features")]
