@@ -355,14 +355,21 @@ def train_dominant_classifier(spark: SparkSession, root: str, base: str | None =
         return df.join(F.broadcast(keep), df["dominant_means"] == keep["_keep"], "left").withColumn(
             "means_class", F.when(F.col("_keep").isNull(), F.lit("OTROS")).otherwise(F.col("dominant_means"))).drop("_keep")
     train, test = collapsed(train), collapsed(test)
+    # Each entity's most frequent dominant category over the training months only (ties: smallest name).
+    prior = (train.groupBy("entity_code", "dominant_category").agg(F.count(F.lit(1)).alias("_n"))
+             .groupBy("entity_code").agg(F.min(F.struct((-F.col("_n")).alias("neg"), F.col("dominant_category"))).alias("_p"))
+             .select("entity_code", F.col("_p.dominant_category").alias("entity_prior")))
+    train = train.join(prior, "entity_code", "left").fillna({"entity_prior": "NONE"})
+    test = test.join(prior, "entity_code", "left").fillna({"entity_prior": "NONE"})
     feats = ["entity_idx", "lag_1", "lag_2", "lag_3", "trailing_mean", "month_sin", "month_cos", "year_f"]
     ent = StringIndexer(inputCol="entity_code", outputCol="entity_idx", handleInvalid="keep")
     # Shallow forests with large leaves: the labels are noisy, so splits must be backed by many months.
     cat_stages, _ = ml.classifier_stages("dominant_category", "cat", num_trees=60, max_depth=6, min_instances=20)
     mea_stages, _ = ml.classifier_stages("means_class", "mea", num_trees=60, max_depth=6, min_instances=20)
-    fitted = Pipeline(stages=[ent, ml.as_numeric(["entity_idx"])]
+    prior_idx = StringIndexer(inputCol="entity_prior", outputCol="prior_idx", handleInvalid="keep")
+    fitted = Pipeline(stages=[ent, prior_idx, ml.as_numeric(["entity_idx"])]
                       + ml.assembled([f for f in feats if f != "entity_idx"], out="_num")
-                      + [VectorAssembler(inputCols=["entity_idx_num", "_num"], outputCol="features")]
+                      + [VectorAssembler(inputCols=["entity_idx_num", "prior_idx", "_num"], outputCol="features")]
                       + cat_stages + mea_stages).fit(train)
     stages = list(fitted.stages)
     model = PipelineModel(stages=stages + [ml.decoder(ml.label_indexer(fitted, "cat"), "cat"),
