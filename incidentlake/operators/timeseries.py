@@ -89,6 +89,7 @@ def forecaster(horizon: int = 12, mode: str = "multiplicative", n_changepoints:
         last = ds.iloc[n_fit - 1]
         rows = []
         if holdout:
+            end = last
             t_h, m_h = t_all[n_fit:], months_all[n_fit:]
             periods = list(ds.iloc[n_fit:])
         else:
@@ -104,7 +105,7 @@ def forecaster(horizon: int = 12, mode: str = "multiplicative", n_changepoints:
         for i, p in enumerate(periods):
             c, lo, hi = back(pred[i]), back(pred[i] - z * sigma), back(pred[i] + z * sigma)
             c, lo, hi = max(c, 0.0), max(lo, 0.0), max(hi, 0.0)
-            rows.append((key, p.to_timestamp().date(), (p - last).n, c, min(lo, c), max(hi, c), not holdout))
+            rows.append((key, p.to_timestamp().date(), (p - end).n, c, min(lo, c), max(hi, c), not holdout))
         if not holdout:
             for i, p in enumerate(ds.iloc[:n_fit]):
                 c, lo, hi = back(fitted_hist[i]), back(fitted_hist[i] - z * sigma), back(fitted_hist[i] + z * sigma)
@@ -126,8 +127,11 @@ ADF_CRITICAL_CONSTANT = {"1%": (-3.43035, -6.5393, -16.786), "5%": (-2.86154, -2
                          "10%": (-2.56677, -1.5384, -2.809)}
 
 
-def adf_tester(max_lag: int | None = None):
-    """Per-series augmented Dickey-Fuller test (constant, lag by AIC on a common sample)."""
+def adf_tester(max_lag: int | None = None, min_months: int = 36):
+    """Per-series augmented Dickey-Fuller test (constant, lag by AIC on a common sample).
+
+    Constant series and those under ``min_months`` months get a null decision.
+    """
     crit = ADF_CRITICAL_CONSTANT
 
     def test_one(pdf):
@@ -138,7 +142,7 @@ def adf_tester(max_lag: int | None = None):
         y = pdf["y"].astype(float).to_numpy()
         n = len(y)
         cols = ["series", "n_obs", "lags", "statistic", "crit_1", "crit_5", "crit_10", "stationary"]
-        if n < 10 or np.allclose(y, y[0]):
+        if n < max(min_months, 10) or np.allclose(y, y[0]):
             return pd.DataFrame([(key, n, None, None, None, None, None, None)], columns=cols)
         maxlag = max_lag if max_lag is not None else int(np.ceil(12 * (n / 100.0) ** 0.25))
         maxlag = max(0, min(maxlag, n // 2 - 2))

@@ -36,15 +36,17 @@ def stratified(df: DataFrame, label: str, keys: list[str], test: float = 0.2, se
     return df.withColumn("split", F.when(F.row_number().over(w) <= n_test, "TEST").otherwise("TRAIN"))
 
 
-def hash_split(df: DataFrame, keys: list[str], test: float = 0.2, seed: int = 42) -> DataFrame:
-    """TRAIN/TEST split of fact-sized tables by a hash threshold on key and seed.
+def hash_split(df: DataFrame, keys: list[str], label: str, test: float = 0.2, seed: int = 42) -> DataFrame:
+    """TRAIN/TEST split of fact-sized tables, stratified by ``label``: a hash cut-off for each class.
 
-    Every class keeps close to ``test`` of its rows in test (the same hash
-    applies to every row independently), with no window, sort or shuffle - a
-    class holding a third of all rows costs no more than any other.
+    The cut-off is the ``test`` quantile of the class's hashes, found by one
+    aggregate, so a class holding a third of all rows needs no sort in one task.
+    Rows without a label are split as a class of their own.
     """
-    bucket = F.pmod(split_hash(keys, seed), F.lit(1_000_000))
-    return df.withColumn("split", F.when(bucket < int(test * 1_000_000), "TEST").otherwise("TRAIN"))
+    hashed = df.withColumn("_hash", F.pmod(split_hash(keys, seed), F.lit(1_000_000_000)))
+    cuts = hashed.groupBy(F.col(label).alias("_class")).agg(F.percentile_approx("_hash", test, 10_000).alias("_cut"))
+    return (hashed.join(cuts, F.col(label).eqNullSafe(F.col("_class")), "left")
+            .withColumn("split", F.when(F.col("_hash") <= F.col("_cut"), "TEST").otherwise("TRAIN")).drop("_hash", "_class", "_cut"))
 
 
 def split_summary(split: DataFrame, label: str) -> DataFrame:

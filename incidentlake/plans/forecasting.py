@@ -38,9 +38,9 @@ def decompose_regional_series(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stationarity_test(spark: SparkSession, root: str) -> DataFrame:
-    """ADF test of the regional series and of every entity series with at least three years."""
+    """ADF test of the regional series and of every entity series; under three years there is no decision."""
     L = Layers(spark, root)
-    return ts.adf(regional_input(L).unionByName(entity_input(L)))
+    return ts.adf(regional_input(L).unionByName(entity_input(L, min_months=1)))
 
 
 FORECAST_SETTINGS = {"mode": "multiplicative", "trend_prior": 0.05, "season_prior": 10.0}

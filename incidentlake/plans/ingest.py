@@ -22,7 +22,7 @@ from incidentlake.functions.dates import (
 )
 from incidentlake.functions.numbers import clean_coordinate, parse_locale_number, to_number
 from incidentlake.functions.text import NOT_REPORTED, clean_text, normalize_missing, squish
-from incidentlake.sources.tables import read_table, spread
+from incidentlake.sources.tables import read_table
 from incidentlake.sources.workbooks import (
     POLICE_HEADER_ALIASES, category_token, data_rows, detect_headers, extract_fields, file_stem,
     file_year, files_without_header, map_category, with_field_positions,
@@ -175,8 +175,8 @@ def open_data_quarantine(records: DataFrame) -> DataFrame:
 
 def ingest_open_data_records(spark: SparkSession, root: str) -> DataFrame:
     """Regional open-data incident layer."""
-    return open_data_incidents(spread(read_table(spark, root, "open_data_records",
-                                                 ["record_id", "file_name", "loaded_at", "record"])))
+    return open_data_incidents(read_table(spark, root, "open_data_records",
+                                                 ["record_id", "file_name", "loaded_at", "record"]))
 
 
 # ---------------------------------------------------------------- city report feed
@@ -243,13 +243,13 @@ def clean_city_reports(reports: DataFrame, entity_code: str = CAPITAL_CODE) -> D
 
 
 def ingest_city_reports(spark: SparkSession, root: str) -> DataFrame:
-    return clean_city_reports(spread(read_table(spark, root, "city_reports")))
+    return clean_city_reports(read_table(spark, root, "city_reports"))
 
 
 # ---------------------------------------------------------------- population
 
-# Census vintages and the years each one contributes.
-VINTAGE_YEARS = (("censo_2005", 2010, 2017), ("censo_2018", 2018, 9999))
+# Census vintages and the years taken from each; the later census counts whole.
+VINTAGE_YEARS = (("censo_2005", 2010, 2017), ("censo_2018", 0, 9999))
 
 # Age bands by the first number in the label: (lowest age, group).
 AGE_GROUPS = ((0, "MENORES"), (12, "ADOLESCENTES"), (18, "ADULTOS"))

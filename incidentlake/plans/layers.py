@@ -19,7 +19,7 @@ from incidentlake.functions.text import NOT_REPORTED
 from incidentlake.operators.windows import increase_flag, lag_of, ordered, pct_change, rolling, trailing_mean
 from incidentlake.plans import ingest
 from incidentlake.session import checkpoint_dir
-from incidentlake.sources.tables import read_table, spread
+from incidentlake.sources.tables import read_table
 from incidentlake.taxonomy import BACKFILL_RULES, CATEGORIES, CYBER_CATEGORY, RISK_TIERS, suffix
 
 GOLD_COLUMNS = ["origin", "source_id", "entity_code", "incident_date", "year", "month", "day", "category",
@@ -299,7 +299,7 @@ def dashboard_facts(gold: DataFrame, city: DataFrame, open_data: DataFrame, ents
     facts = police.unionByName(cty, allowMissingColumns=True).unionByName(cyber, allowMissingColumns=True)
     pop = ingest.exposure_by_year(expo)
     df = (facts.join(F.broadcast(ents.select("entity_code", "entity_name")), "entity_code", "left")
-          .join(pop, ["entity_code", "year"], "left")
+          .join(F.broadcast(pop), ["entity_code", "year"], "left")
           .join(F.broadcast(targets), "year", "left"))
     return df.select("source", "source_id", "entity_code", "entity_name", "incident_date", "year", "category",
                      F.coalesce(F.col("weight"), F.lit(0.0)).alias("weight"),
@@ -382,7 +382,7 @@ class Layers:
 
     @cached_property
     def records(self) -> DataFrame:
-        return spread(self.table("open_data_records", ["record_id", "file_name", "loaded_at", "record"]))
+        return self.table("open_data_records", ["record_id", "file_name", "loaded_at", "record"])
 
     @cached_property
     def police(self) -> DataFrame:
@@ -394,7 +394,7 @@ class Layers:
 
     @cached_property
     def city(self) -> DataFrame:
-        return ingest.clean_city_reports(spread(self.table("city_reports")))
+        return ingest.clean_city_reports(self.table("city_reports"))
 
     @cached_property
     def exposure(self) -> DataFrame:

@@ -200,13 +200,13 @@ def standard_scaled(df: DataFrame, features: list[str]) -> DataFrame:
     return out.withColumns(cols).select(*[x for x in df.columns if x not in features], *features)
 
 
-def annual_clusters(L: Layers, ks=range(2, 10), min_k: int = 3, restarts: int = 10, search_restarts: int = 5):
-    """Choose k by silhouette (a lighter search), then refit the chosen k with the full restarts."""
+def annual_clusters(L: Layers, ks=range(2, 10), min_k: int = 3, restarts: int = 10):
+    """The clustering whose k has the best silhouette, but at least ``min_k`` clusters."""
     raw, feats = annual_profile_features(L)
     scaled = standard_scaled(raw, feats).cache()
     best = None
     for k in ks:
-        assigned, _, _ = fit_assign(scaled, feats, k, search_restarts)
+        assigned, _, _ = fit_assign(scaled, feats, k, restarts)
         sil = ml.silhouette(assigned, feats).collect()[0]["silhouette"]
         if best is None or sil > best[0]:
             best = (sil, k)
@@ -361,11 +361,12 @@ def train_dominant_classifier(spark: SparkSession, root: str, base: str | None =
              .select("entity_code", F.col("_p.dominant_category").alias("entity_prior")))
     train = train.join(prior, "entity_code", "left").fillna({"entity_prior": "NONE"})
     test = test.join(prior, "entity_code", "left").fillna({"entity_prior": "NONE"})
-    feats = ["entity_idx", "lag_1", "lag_2", "lag_3", "trailing_mean", "month_sin", "month_cos", "year_f"]
+    # The year is no feature: a tree would carry the last training year forward to all later ones.
+    feats = ["entity_idx", "lag_1", "lag_2", "lag_3", "trailing_mean", "month_sin", "month_cos"]
     ent = StringIndexer(inputCol="entity_code", outputCol="entity_idx", handleInvalid="keep")
     # Shallow forests with large leaves: the labels are noisy, so splits must be backed by many months.
-    cat_stages, _ = ml.classifier_stages("dominant_category", "cat", num_trees=60, max_depth=6, min_instances=20)
-    mea_stages, _ = ml.classifier_stages("means_class", "mea", num_trees=60, max_depth=6, min_instances=20)
+    cat_stages, _ = ml.classifier_stages("dominant_category", "cat", num_trees=100, max_depth=6, min_instances=20)
+    mea_stages, _ = ml.classifier_stages("means_class", "mea", num_trees=100, max_depth=6, min_instances=20)
     prior_idx = StringIndexer(inputCol="entity_prior", outputCol="prior_idx", handleInvalid="keep")
     fitted = Pipeline(stages=[ent, prior_idx, ml.as_numeric(["entity_idx"])]
                       + ml.assembled([f for f in feats if f != "entity_idx"], out="_num")
@@ -395,12 +396,12 @@ def train_incident_classifier(spark: SparkSession, root: str, base: str | None =
     cal = L.gold.select("origin", "source_id", F.col("weekday").cast("double"), F.col("is_weekend").cast("double"),
                         F.col("is_holiday").cast("double"))
     rows = ev.join(cal, ["origin", "source_id"]).filter(F.col("month").isNotNull())
-    split = hash_split(rows, ["origin", "source_id"]).cache()
+    split = hash_split(rows, ["origin", "source_id"], "category").cache()
     ent = StringIndexer(inputCol="entity_code", outputCol="entity_idx", handleInvalid="keep")
     mea = StringIndexer(inputCol="means", outputCol="means_idx", handleInvalid="keep")
     num = ["month_sin", "month_cos", "weekday", "is_weekend", "is_holiday", "lag_1_ctx"]
-    cat_stages, _ = ml.classifier_stages("category", "cat", num_trees=30, max_depth=10)
-    pro_stages, _ = ml.classifier_stages("profile", "pro", num_trees=30, max_depth=10)
+    cat_stages, _ = ml.classifier_stages("category", "cat", num_trees=100, max_depth=10)
+    pro_stages, _ = ml.classifier_stages("profile", "pro", num_trees=100, max_depth=10)
     fitted = Pipeline(stages=[ent, mea, ml.as_numeric(["entity_idx", "means_idx"])] + ml.assembled(num, out="_num")
                       + [VectorAssembler(inputCols=["entity_idx_num", "means_idx_num", "_num"], outputCol="features")]
                       + cat_stages + pro_stages).fit(split.filter(F.col("split") == "TRAIN"))
@@ -474,25 +475,44 @@ def annual_model_rows(L: Layers) -> DataFrame:
     return df.filter(F.col("prev_total_1").isNotNull())
 
 
+def annual_expectations(L: Layers) -> DataFrame:
+    """Annual rows with two plain expectations from earlier totals, scaled to the months that each year's data cover."""
+    months = (L.panel.filter(F.col("period").isNotNull()).groupBy("year").agg(F.count_distinct("month").alias("_months")))
+    covered = F.col("_months") / F.coalesce(F.col("_months_before"), F.lit(12))
+    before = months.select((F.col("year") + 1).alias("year"), F.col("_months").alias("_months_before"))
+    return (annual_model_rows(L).join(F.broadcast(months), "year", "left").join(F.broadcast(before), "year", "left")
+            .withColumns({"_by_last": F.coalesce(F.col("prev_total_1") * covered, F.col("prev_total_1")),
+                          "_by_mean": F.coalesce(F.col("prev_mean_2") * covered, F.col("prev_total_1") * covered, F.col("prev_total_1"))}))
+
+
+def annual_pipeline(expected: str, penalty: float) -> Pipeline:
+    """A penalised line on the relative deviation from an expectation; large entities weigh more."""
+    line = LinearRegression(featuresCol="features", labelCol="_dev", predictionCol="_dev_pred", weightCol="_weight", regParam=penalty,
+                            elasticNetParam=0.0, standardization=True, fitIntercept=False)
+    relative = SQLTransformer(statement=f"SELECT *, total_cases / greatest({expected}, 1.0) - 1 AS _dev, greatest({expected}, 1.0) AS _weight FROM __THIS__")
+    back = SQLTransformer(statement=f"SELECT *, greatest({expected} * (1 + _dev_pred), 0.0) AS prediction FROM __THIS__")
+    return Pipeline(stages=ml.assembled(ANNUAL_FEATURES) + [relative, line, back])
+
+
 def train_annual_count_regressor(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:
+    """Annual totals of the last two years; expectation and penalty are chosen on the two years before those."""
     L = Layers(spark, root)
-    rows = annual_model_rows(L).cache()
-    last = rows.agg(F.max("year").alias("_last"))
-    rows = with_scalars(rows, last).withColumn("split", F.when(F.col("year") > F.col("_last") - 2, "TEST").otherwise("TRAIN"))
-    # The model learns the deviation from the mean of the two previous totals (the better of the naive
-    # baselines on validation years), with a strongly penalised line on all features, so it can only
-    # move away from that baseline where the training years support it.
-    base_pred = F.coalesce(F.col("prev_mean_2"), F.col("prev_total_1"))
-    rows = rows.withColumns({"_base": base_pred, "_dev": F.col("total_cases") - base_pred})
-    lr = LinearRegression(featuresCol="features", labelCol="_dev", predictionCol="_dev_pred", regParam=20.0,
-                          elasticNetParam=0.0, standardization=True, fitIntercept=False)
-    model = Pipeline(stages=ml.assembled(ANNUAL_FEATURES) + [lr, SQLTransformer(
-        statement="SELECT *, _base + _dev_pred AS prediction FROM __THIS__")]).fit(rows.filter(F.col("split") == "TRAIN"))
+    rows = annual_expectations(L).cache()
+    last = rows.agg(F.max("year")).first()[0]
+    train = rows.filter(F.col("year") <= last - 2)
+    choices = []
+    for expected in ("_by_last", "_by_mean"):
+        for penalty in (0.1, 1.0, 10.0, 1000.0):
+            fitted = annual_pipeline(expected, penalty).fit(train.filter(F.col("year") <= last - 4))
+            error = fitted.transform(train.filter(F.col("year") > last - 4)).agg(F.avg(F.abs(F.col("total_cases") - F.col("prediction")))).first()[0]
+            choices.append((error, expected, penalty))
+    _, expected, penalty = min(choices)
+    model = annual_pipeline(expected, penalty).fit(train)
     path = _save(model, model_dir(spark, "annual_count", base))
     scored = model.transform(rows)
-    test = scored.filter(F.col("split") == "TEST").select("entity_code", F.col("year").cast("int"),
+    test = scored.filter(F.col("year") > last - 2).select("entity_code", F.col("year").cast("int"),
                                                           F.col("total_cases").alias("actual"), "prediction")
-    train_r2 = regression_report(scored.filter(F.col("split") == "TRAIN").select(
+    train_r2 = regression_report(scored.filter(F.col("year") <= last - 2).select(
         F.col("total_cases").alias("actual"), "prediction")).select(F.col("r2").alias("train_r2"))
     rep = regression_report(test).select("n", "mae", "rmse", "r2", F.col("mape_max1").alias("mape")).crossJoin(train_r2)
     write_metrics(spark, rep.withColumn("overfit", F.when(F.col("train_r2") - F.col("r2") > 0.1, 1).otherwise(0)), path)

@@ -177,17 +177,11 @@ def category_frequency(spark: SparkSession, root: str) -> DataFrame:
 
 
 def crosstab(df: DataFrame, row: str, col: str) -> DataFrame:
-    """Zero-filled row x column counts with row and column percentages and the leading column per row.
-
-    The pivot values are the distinct observed columns (bounded metadata);
-    the zero-filled matrix is then returned in long form.
-    """
-    data = df.filter(F.col(row).isNotNull() & F.col(col).isNotNull())
-    values = [r[0] for r in data.select(col).distinct().orderBy(col).collect()]
-    wide = data.groupBy(row).pivot(col, values).agg(F.count(F.lit(1)))
-    long = wide.select(row, F.inline(F.array(*[
-        F.struct(F.lit(v).alias(col), F.coalesce(F.col(f"`{v}`"), F.lit(0)).cast("long").alias("rows"))
-        for v in values])))
+    """Zero-filled row x column counts with row and column percentages and the leading column per row."""
+    counts = df.filter(F.col(row).isNotNull() & F.col(col).isNotNull()).groupBy(row, col).agg(F.count(F.lit(1)).alias("_n"))
+    observed = counts.agg(F.collect_set(col).alias("_values"))
+    pairs = with_scalars(counts.select(row).distinct(), observed).select(row, F.explode("_values").alias(col))
+    long = pairs.join(counts, [row, col], "left").select(row, col, F.coalesce("_n", F.lit(0)).cast("long").alias("rows"))
     row_tot = F.sum("rows").over(Window.partitionBy(row))
     col_tot = F.sum("rows").over(Window.partitionBy(col))
     lead = F.row_number().over(Window.partitionBy(row).orderBy(F.col("rows").desc(), F.col(col)))

@@ -45,11 +45,14 @@ def build_session(master: str | None = None, app_name: str = "incidentlake",
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder used to cut lineage, as configured on the cluster.
 
-    ``spark.checkpoint.dir`` names a folder every executor can reach.  Only
-    when it is unset (a local run or a test) is a fresh local folder made.
+    ``spark.checkpoint.dir`` names a folder every executor can reach.  Only a
+    local run may leave it unset and gets a fresh local folder; a cluster's
+    executors would each write to their own disk.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not spark.sparkContext.master.split("[")[0] == "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="incidentlake-ckpt-")
         spark.conf.set("spark.checkpoint.dir", configured)
     spark.sparkContext.setCheckpointDir(configured)

@@ -31,16 +31,3 @@ def read_optional(spark: SparkSession, root: str, name: str, columns: list[str]
         return read_table(spark, root, name, columns)
     except FileNotFoundError:
         return None
-
-
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Round-robin a scan that yields fewer partitions than the cluster has cores.
-
-    A table stored as one unsplittable Parquet row group would otherwise be
-    parsed by a single task.  Large inputs already arrive as many splits and
-    pass through untouched, so no shuffle is added where it buys nothing.
-    """
-    cores = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
