@@ -20,6 +20,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from incidentlake.session import checkpoint_dir
+
 LENGTHS = (512, 1024, 2048, 4096)
 #: Pieces are packed in groups of about this many documents, which leaves less than one open sequence in a thousand.
 GROUP_DOCUMENTS = 10_000
@@ -66,7 +68,8 @@ def pack(documents: DataFrame, lengths: Sequence[int] = LENGTHS, cost: Callable[
 
     ``start`` is the piece's first token within its document.
     """
-    longest = max(lengths)
+    checkpoint_dir(documents.sparkSession)
+    documents, longest = documents.select("doc_id", "n_tokens").checkpoint(), max(lengths)
     groups = max(1, -(-documents.count() // GROUP_DOCUMENTS))
     pieces = (documents.where("n_tokens > 0").select("doc_id", F.col("n_tokens").cast("long").alias("total"))
               .select("doc_id", "total", F.explode(F.expr(f"sequence(0L, total - 1, {longest}L)")).alias("start"))
