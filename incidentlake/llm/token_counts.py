@@ -19,10 +19,12 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
-from incidentlake.llm.arrays import map_texts
+from incidentlake.llm.arrays import map_texts, text_offsets
 
 #: Counts of this many distinct pre-tokens are remembered in each task.
-REMEMBERED = 400_000
+REMEMBERED = 1_000_000
+#: Python splits words at these too, but the vocabularies' patterns do not.
+_SEPARATORS = frozenset("\x1c\x1d\x1e\x1f")
 
 
 def byte_symbols() -> list[str]:
@@ -46,6 +48,7 @@ class TokenCounter:
         self.words = regex.compile(split["pattern"]["Regex"])
         special = [t["content"] for t in spec["added_tokens"]]
         self.special = regex.compile("|".join(map(regex.escape, sorted(special, key=len, reverse=True)))) if special else None
+        self.stretches = regex.compile(r"\S+")
         ids, end = model["vocab"], model["end_of_word_suffix"] or ""
         symbols = byte_symbols()
         self.inner = np.array([ids[s] for s in symbols], np.int64)
@@ -103,24 +106,28 @@ class TokenCounter:
             ranks[near] = self.rank(symbols[near], symbols[near + 1])
         return counts
 
-    def pre_tokens(self, text: str) -> tuple[list[str], int]:
-        """Pre-tokens of a text, and how many special tokens stand between them."""
-        parts = self.special.split(text) if self.special else [text]
-        found: list[str] = []
-        for part in parts:
-            lowered = unicodedata.normalize("NFC", part).replace("Σ", "σ").lower()
-            found += self.words.findall(lowered)
-        return found, len(parts) - 1
+    def pre_tokens(self, text: str) -> list[str]:
+        """Pre-tokens of a text without special tokens."""
+        return self.words.findall(unicodedata.normalize("NFC", text).replace("Σ", "σ").lower())
 
     def count(self, texts: list[str | None]) -> list[int]:
-        split = [self.pre_tokens(text or "") for text in texts]
+        """Tokens of each text.  No pre-token spans white space, so distinct stretches between it are counted once."""
+        split = []
+        for text in texts:
+            parts = self.special.split(text or "") if self.special else [text or ""]
+            words = parts[0].split() if len(parts) == 1 and not any(c in parts[0] for c in _SEPARATORS) else [w for p in parts for w in self.stretches.findall(p)]
+            split.append((words, len(parts) - 1))
         if len(self.known) > REMEMBERED:
             self.known.clear()
-        new = list({w for words, _ in split for w in words if w not in self.known})
+        known = self.known
+        new = list({w for words, _ in split for w in words if w not in known})
         if new:
-            self.known.update(zip(new, self.merge(new).tolist()))
-        number = self.known.__getitem__
-        return [sum(map(number, words)) + special for words, special in split]
+            pieces = [self.pre_tokens(w) for w in new]
+            unseen = list({p for word in pieces for p in word if p not in known})
+            if unseen:
+                known.update(zip(unseen, self.merge(unseen).tolist()))
+            known.update((w, sum([known[p] for p in word])) for w, word in zip(new, pieces))
+        return [sum(map(known.__getitem__, words)) + special for words, special in split]
 
 
 _counters: dict[str, TokenCounter] = {}
@@ -134,8 +141,8 @@ def counter(path: str) -> TokenCounter:
 
 
 def count_tokens(documents: DataFrame, vocabulary: str) -> DataFrame:
-    """(doc_id, n_tokens) for every document; ``vocabulary`` is a path that all executors can read."""
+    """(doc_id, n_bytes, n_tokens) for every document; ``vocabulary`` is a path that all executors can read."""
     return map_texts(documents.select("doc_id", "text"), "doc_id long, n_bytes long, n_tokens long", lambda part: {
         "doc_id": part.column("doc_id"),
-        "n_bytes": [len((t or "").encode("utf-8")) for t in part.column("text").to_pylist()],
+        "n_bytes": np.diff(text_offsets(part.column("text"))[1]),
         "n_tokens": counter(vocabulary).count(part.column("text").to_pylist())})
