@@ -1,13 +1,14 @@
 """MLlib building blocks: feature pipelines, best-of-n k-means, cluster quality, PCA.
 
 Everything trains with MLlib estimators on DataFrames.  The only Python in
-tasks is the exact Euclidean silhouette, computed per partition of points
-against a broadcast copy of a bounded matrix (one row per entity) - it never
-materialises point pairs as rows.
+tasks is the exact Euclidean silhouette, computed for pairs of blocks of points;
+it never materialises point pairs as rows.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.clustering import KMeans
@@ -17,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from incidentlake.operators.stats import with_scalars
+from incidentlake.session import checkpoint_dir
 
 
 def assembled(features: list[str], impute: bool = True, out: str = "features") -> list:
@@ -144,52 +146,48 @@ def cluster_quality(df: DataFrame, features: list[str], cluster: str = "cluster"
                       "davies_bouldin")
 
 
-# Largest point set for the exact silhouette (its broadcast matrix is points x features doubles).
-MAX_SILHOUETTE_POINTS = 50000
+#: Points in a block of the silhouette; a task holds two blocks and their distances.
+BLOCK_POINTS = 2048
 
 
-def silhouette(df: DataFrame, features: list[str], cluster: str = "cluster",
-               max_points: int = MAX_SILHOUETTE_POINTS) -> DataFrame:
-    """Exact mean Euclidean silhouette (one row).
+def _block_distances(pair: pd.DataFrame) -> pd.DataFrame:
+    """Sum of distances from each point of the first block to the points of each cluster in the second."""
+    left, right = (pair[pair["second"] == side].reset_index(drop=True) for side in (False, True))
+    if left.empty or right.empty:
+        return pd.DataFrame({"point": [], "own": [], "other": [], "total": [], "n": []})
+    a, b = (np.array(side["x"].tolist(), float) for side in (left, right))
+    distance = np.sqrt(sum((a[:, None, f] - b[None, :, f]) ** 2 for f in range(a.shape[1])))
+    parts = []
+    for name, members in right.groupby("cluster").indices.items():
+        parts.append(pd.DataFrame({"point": left["point"], "own": left["cluster"], "other": name,
+                                   "total": distance[:, members].sum(axis=1), "n": len(members)}))
+    return pd.concat(parts)
 
-    The point matrix is one row per clustered entity - a dimension whose size
-    is fixed by the geography, not by incident volume.  Its size is checked
-    against ``max_points`` before it is broadcast; each task then scores its
-    share of the points with NumPy, so no point pairs become rows.
+
+def silhouette(df: DataFrame, features: list[str], cluster: str = "cluster") -> DataFrame:
+    """Exact mean Euclidean silhouette (one row), for any number of points.
+
+    Points lie in blocks, and each pair of blocks is a task of its own that
+    returns sums by cluster, so memory stays bounded.  The work grows with the
+    square of the points, as the exact index asks.  A point alone in its
+    cluster scores 0, and so do all points of a single cluster.
     """
-    spark = df.sparkSession
-    n = df.count()
-    if n > max_points:
-        raise ValueError(f"exact silhouette needs a bounded point set; got {n} > {max_points} points")
-    pdf = df.select(cluster, *features).toPandas()
-    points = pdf[features].to_numpy(dtype=float)
-    labels = pdf[cluster].to_numpy()
-    bc = spark.sparkContext.broadcast((points, labels))
-    ids = spark.range(len(pdf)).repartition(max(1, min(len(pdf), spark.sparkContext.defaultParallelism)))
-
-    def score(batches):
-        # Self-contained so executors need only NumPy and pandas.
-        import numpy as np
-        import pandas as pd
-        pts, labs = bc.value
-        clusters = np.unique(labs)
-        for b in batches:
-            out = []
-            for i in b["id"].to_numpy():
-                d = np.sqrt(((pts - pts[i]) ** 2).sum(axis=1))
-                own = labs == labs[i]
-                n_own = own.sum()
-                if n_own <= 1 or len(clusters) < 2:
-                    out.append(0.0)
-                    continue
-                a = d[own].sum() / (n_own - 1)
-                b_min = min(d[labs == c].mean() for c in clusters if c != labs[i])
-                m = max(a, b_min)
-                out.append((b_min - a) / m if m > 0 else 0.0)
-            yield pd.DataFrame({"s": np.asarray(out, dtype=float)})
-
-    scored = ids.mapInPandas(score, "s double")
-    return scored.agg(F.avg("s").alias("silhouette"))
+    checkpoint_dir(df.sparkSession)
+    points = df.select(F.monotonically_increasing_id().alias("point"), F.col(cluster).cast("string").alias("cluster"),
+                       F.array(*[F.col(c).cast("double") for c in features]).alias("x")).checkpoint()
+    blocks = max(1, -(-points.count() // BLOCK_POINTS))
+    placed = points.select("*", F.pmod(F.xxhash64("point"), F.lit(blocks)).cast("int").alias("block"),
+                           F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("partner"))
+    pairs = placed.withColumn("second", F.lit(False)).unionByName(
+        placed.select("point", "cluster", "x", F.col("partner").alias("block"), F.col("block").alias("partner"), F.lit(True).alias("second")))
+    sums = pairs.groupBy("block", "partner").applyInPandas(
+        _block_distances, "point long, own string, other string, total double, n long")
+    means = sums.groupBy("point", "own", "other").agg(F.sum("total").alias("total"), F.sum("n").alias("n"))
+    inside, outside = F.col("own") == F.col("other"), F.col("own") != F.col("other")
+    per_point = means.groupBy("point").agg(F.max(F.when(inside & (F.col("n") > 1), F.col("total") / (F.col("n") - 1))).alias("a"),
+                                           F.min(F.when(outside, F.col("total") / F.col("n"))).alias("b"))
+    defined = F.col("a").isNotNull() & F.col("b").isNotNull() & (F.greatest("a", "b") > 0)
+    return per_point.agg(F.avg(F.when(defined, (F.col("b") - F.col("a")) / F.greatest("a", "b")).otherwise(0.0)).alias("silhouette"))
 
 
 def renumber_by(df: DataFrame, cluster: str, key: str) -> DataFrame:

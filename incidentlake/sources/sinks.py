@@ -1,52 +1,64 @@
 """Sinks: versioned layer tables, JSON-lines and report exports.
 
-A layer is written as a new version folder beside the earlier ones and then
-published by atomically replacing a small ``_current`` pointer file, so a
-failed or interrupted run leaves the previous version readable and nothing
-that a reader may still use is ever deleted.
+A layer is a folder of versions, each written by one Spark job.  A version
+counts from the moment its job has put down the ``_SUCCESS`` mark, so there is
+nothing to publish afterwards: an interrupted run leaves the earlier versions as
+they were.  All access goes through Spark and its Hadoop file system, which
+makes layers work on any storage that the cluster can reach.
 """
 
 from __future__ import annotations
 
-import os
-import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def _local(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
+def versions(spark: SparkSession, base: str, name: str) -> dict[int, str]:
+    """Number and folder of every finished version of a layer, oldest first.
+
+    Of several versions with one number (a batch that was run again) the last by name counts.
+    """
+    context = spark.sparkContext
+    new_path = context._jvm.org.apache.hadoop.fs.Path
+    layer = new_path(f"{base}/{name}")
+    files = layer.getFileSystem(context._jsc.hadoopConfiguration())
+    if not files.exists(layer):
+        return {}
+    folders = [f.getPath() for f in files.listStatus(layer)]
+    done = sorted(f.toString() for f in folders if f.getName().startswith("version=") and files.exists(new_path(f, "_SUCCESS")))
+    return {int(f.rsplit("version=", 1)[1].split("-")[0]): f for f in done}
 
 
-def write_layer(df: DataFrame, base: str, name: str, partition_by: tuple[str, ...] | list[str] = ()) -> str:
-    """Write ``df`` as a new Parquet version of layer ``name`` under ``base`` and publish it.
+def write_layer(df: DataFrame, base: str, name: str, partition_by: tuple[str, ...] | list[str] = (),
+                number: int | None = None) -> str:
+    """Write ``df`` as a new Parquet version of layer ``name`` under ``base`` and return its folder.
 
-    Returns the version folder.  The pointer is replaced with ``os.replace``
-    (atomic on POSIX filesystems and mounted shared storage).
+    ``number`` defaults to one more than the last version's; streams pass their batch number.
     """
-    layer_dir = os.path.join(_local(base), name)
-    version = f"version={time.strftime('%Y%m%dT%H%M%S')}-{uuid.uuid4().hex[:8]}"
-    target = os.path.join(layer_dir, version)
+    if number is None:
+        number = max(versions(df.sparkSession, base, name), default=-1) + 1
+    target = f"{base}/{name}/version={number:012d}-{uuid.uuid4().hex[:8]}"
     w = df.write.mode("error")
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(target)
-    os.makedirs(layer_dir, exist_ok=True)
-    tmp = os.path.join(layer_dir, f"._current-{uuid.uuid4().hex[:8]}")
-    with open(tmp, "w") as fh:
-        fh.write(version)
-    os.replace(tmp, os.path.join(layer_dir, "_current"))
     return target
 
 
 def read_layer(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """Read the published version of layer ``name``."""
-    layer_dir = os.path.join(_local(base), name)
-    with open(os.path.join(layer_dir, "_current")) as fh:
-        version = fh.read().strip()
-    return spark.read.parquet(os.path.join(layer_dir, version))
+    """Read the last finished version of layer ``name``."""
+    found = versions(spark, base, name)
+    if not found:
+        raise FileNotFoundError(f"layer {name!r} has no finished version under {base}")
+    return spark.read.parquet(found[max(found)])
+
+
+def read_parts(spark: SparkSession, base: str, name: str, schema: str) -> DataFrame:
+    """Read all versions of a layer whose versions add to each other; an absent layer has no rows."""
+    found = versions(spark, base, name)
+    return spark.read.schema(schema).parquet(*found.values()) if found else spark.createDataFrame([], schema)
 
 
 def write_json_lines(df: DataFrame, column: str, path: str) -> str:

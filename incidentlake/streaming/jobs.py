@@ -16,7 +16,6 @@ resumes from its checkpoint without losing or double-counting input.
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,7 +26,7 @@ from pyspark.sql.types import (
 
 from incidentlake.plans import ingest, layers
 from incidentlake.session import checkpoint_dir
-from incidentlake.sources.sinks import read_layer, write_layer
+from incidentlake.sources.sinks import read_layer, read_parts, versions, write_layer
 
 OPEN_DATA_SCHEMA = StructType([
     StructField("record_id", LongType()), StructField("file_name", StringType()),
@@ -36,30 +35,22 @@ OPEN_DATA_SCHEMA = StructType([
 MONTHLY_KEYS = ["entity_code", "year", "month", "category"]
 
 
-def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    if os.path.exists(os.path.join(path, "_current")):
-        with open(os.path.join(path, "_current")) as fh:
-            return spark.read.parquet(os.path.join(path, fh.read().strip()))
-    return spark.createDataFrame([], schema)
+def _read_or_empty(spark: SparkSession, base: str, name: str, schema: str) -> DataFrame:
+    return read_layer(spark, base, name) if versions(spark, base, name) else spark.createDataFrame([], schema)
 
 
-def _publish(df: DataFrame, path: str, epoch: int) -> None:
-    """Publish a new version of the target and record the micro-batch it includes."""
-    base, name = os.path.split(path.rstrip("/"))
-    write_layer(df, base, name)
-    tmp = os.path.join(path, f"._epoch-{uuid.uuid4().hex[:8]}")
-    with open(tmp, "w") as fh:
-        fh.write(str(epoch))
-    os.replace(tmp, os.path.join(path, "_epoch"))
+def add_batch(delta: DataFrame, keys: list[str], base: str, name: str, schema: str, epoch: int) -> None:
+    """Add a micro-batch's sums to the totals in layer ``name``, once.
 
-
-def _applied(path: str, epoch: int) -> bool:
-    """True when a replayed micro-batch was already folded into the target (exactly-once upserts)."""
-    marker = os.path.join(path, "_epoch")
-    if not os.path.exists(marker):
-        return False
-    with open(marker) as fh:
-        return int(fh.read().strip()) >= epoch
+    The version's number is the batch's, so totals and progress are published
+    in one step, and a batch that is replayed after a stop is known by it.
+    """
+    spark = delta.sparkSession
+    if max(versions(spark, base, name), default=-1) >= epoch:
+        return
+    merged = _read_or_empty(spark, base, name, schema).unionByName(delta).groupBy(*keys).agg(
+        *[F.sum(c).alias(c) for c in delta.columns if c not in keys])
+    write_layer(merged, base, name, number=epoch)
 
 
 MONTHLY_SCHEMA = "entity_code string, year int, month int, category string, cases double, records long"
@@ -78,33 +69,27 @@ def open_data_monthly_stream(spark: SparkSession, source_dir: str, work_dir: str
     checkpoint_dir(spark)
     stream = (spark.readStream.schema(OPEN_DATA_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger)
               .parquet(source_dir))
-    parsed = ingest.parse_records(stream).withColumn("record_key", F.sha2(F.col("record"), 256))
-    target = os.path.join(work_dir, "monthly")
-    quarantine = os.path.join(work_dir, "quarantine")
+    # Unparseable records are told apart by their number, so that each one reaches the quarantine.
+    parsed = ingest.parse_records(stream).withColumn("record_key", F.sha2(F.concat_ws(
+        "\n", F.col("record"), F.when(F.col("fields").isNull(), F.col("record_id").cast("string"))), 256))
 
     def upsert(batch: DataFrame, epoch: int) -> None:
-        if _applied(target, epoch):
-            return
         bad = batch.filter(F.col("fields").isNull()).select("record_id", "file_name", "loaded_at", "record")
-        # One folder per micro-batch: a replayed batch rewrites its own folder instead of appending twice.
-        bad.write.mode("overwrite").parquet(os.path.join(quarantine, f"epoch={epoch}"))
+        write_layer(bad, work_dir, "quarantine", number=epoch)
         good = batch.filter(F.col("fields").isNotNull()).dropDuplicates(["record_key"])
         rows = ingest.conform_open_data(good).filter(F.col("incident_date").isNotNull()) \
             .withColumn("month", F.month("incident_date")).withColumn("year", F.col("year").cast("int"))
         delta = rows.groupBy(*MONTHLY_KEYS).agg(F.sum("weight").alias("cases"), F.count(F.lit(1)).alias("records"))
-        current = _read_or_empty(spark, target, MONTHLY_SCHEMA)
-        merged = current.unionByName(delta).groupBy(*MONTHLY_KEYS).agg(
-            F.sum("cases").alias("cases"), F.sum("records").alias("records"))
-        _publish(merged.checkpoint(eager=True), target, epoch)
+        add_batch(delta, MONTHLY_KEYS, work_dir, "monthly", MONTHLY_SCHEMA, epoch)
 
     # Republications are removed before the batch reaches the sink: the
     # streaming deduplication keeps every key seen so far in its state.
     deduped = parsed.dropDuplicates(["record_key"])
     q = (deduped.writeStream.foreachBatch(upsert)
-         .option("checkpointLocation", os.path.join(work_dir, "checkpoint"))
+         .option("checkpointLocation", f"{work_dir}/checkpoint")
          .trigger(availableNow=True).start())
     q.awaitTermination()
-    return _read_or_empty(spark, target, MONTHLY_SCHEMA)
+    return _read_or_empty(spark, work_dir, "monthly", MONTHLY_SCHEMA)
 
 
 CITY_DAILY_SCHEMA = "incident_date date, category_raw string, reports long, cases double"
@@ -124,26 +109,18 @@ def city_daily_stream(spark: SparkSession, source_dir: str, work_dir: str, schem
     cols = [f.name for f in schema.fields]
     keyed = stream.withColumn("_row_key", F.sha2(F.to_json(F.struct(*cols), {"ignoreNullFields": "false"}), 256))
     deduped = keyed.dropDuplicates(["_row_key"]).drop("_row_key")
-    target = os.path.join(work_dir, "daily")
-    cleaned_path = os.path.join(work_dir, "city_incidents")
 
     def upsert(batch: DataFrame, epoch: int) -> None:
-        if _applied(target, epoch):
-            return
-        clean = ingest.clean_city_reports(batch).checkpoint(eager=True)
-        clean.write.mode("overwrite").parquet(os.path.join(cleaned_path, f"epoch={epoch}"))
+        clean = spark.read.parquet(write_layer(ingest.clean_city_reports(batch), work_dir, "city_incidents", number=epoch))
         delta = clean.filter(F.col("incident_date").isNotNull()).groupBy("incident_date", "category_raw").agg(
             F.count(F.lit(1)).alias("reports"), F.sum("weight").alias("cases"))
-        current = _read_or_empty(spark, target, CITY_DAILY_SCHEMA)
-        merged = current.unionByName(delta).groupBy("incident_date", "category_raw").agg(
-            F.sum("reports").alias("reports"), F.sum("cases").alias("cases"))
-        _publish(merged.checkpoint(eager=True), target, epoch)
+        add_batch(delta, ["incident_date", "category_raw"], work_dir, "daily", CITY_DAILY_SCHEMA, epoch)
 
     q = (deduped.writeStream.foreachBatch(upsert)
-         .option("checkpointLocation", os.path.join(work_dir, "checkpoint"))
+         .option("checkpointLocation", f"{work_dir}/checkpoint")
          .trigger(availableNow=True).start())
     q.awaitTermination()
-    return _read_or_empty(spark, target, CITY_DAILY_SCHEMA)
+    return _read_or_empty(spark, work_dir, "daily", CITY_DAILY_SCHEMA)
 
 
 # ---------------------------------------------------------------- incremental police ingestion
@@ -151,44 +128,34 @@ def city_daily_stream(spark: SparkSession, source_dir: str, work_dir: str, schem
 INCREMENTAL_COLUMNS = ["file_name", "row_idx", "entity_code", "incident_date", "file_year", "category", "weight"]
 
 
-def loaded_files(spark: SparkSession, target: str) -> DataFrame:
-    """File names already published in the target (its file_name partition folders)."""
-    if not os.path.isdir(target):
-        return spark.createDataFrame([], "file_name string")
-    names = [d.split("=", 1)[1] for d in os.listdir(target) if d.startswith("file_name=")]
-    return spark.createDataFrame([(n,) for n in names], "file_name string")
+INCREMENTAL_SCHEMA = "file_name string, row_idx long, entity_code string, incident_date date, file_year int, category string, weight double"
+
+
+def _loaded(spark: SparkSession, target: str) -> DataFrame:
+    return read_parts(spark, *target.rstrip("/").rsplit("/", 1), INCREMENTAL_SCHEMA)
 
 
 def ingest_new_workbooks(cells: DataFrame, target: str, files: list[str] | None = None) -> int:
-    """Conform the workbooks absent from ``target`` and publish each one whole.
+    """Conform the workbooks absent from ``target`` and add them in one step.
 
-    Rows are written to a private staging folder partitioned by file name;
-    each complete file folder is then moved into the target with one atomic
-    rename, which is also the record that the file is loaded.  A run stopped
-    midway leaves only whole files behind and is simply run again.  Returns
-    the number of files published.
+    Each workbook also leaves a row with nothing but its name, which records it
+    as loaded even if none of its rows was kept.  A stopped run adds nothing
+    and is simply run again.  Returns the number of workbooks added.
     """
-    spark = cells.sparkSession
-    done = loaded_files(spark, target)
-    todo = cells.join(F.broadcast(done), "file_name", "left_anti")
+    todo = cells.where("file_name is not null").join(_loaded(cells.sparkSession, target).select("file_name").distinct(), "file_name", "left_anti")
     if files is not None:
         todo = todo.filter(F.col("file_name").isin(list(files)))
-    rows = ingest.police_incidents(todo).select(*INCREMENTAL_COLUMNS)
-    staging = f"{target.rstrip('/')}.staging-{uuid.uuid4().hex[:8]}"
-    rows.write.mode("error").partitionBy("file_name").parquet(staging)
-    os.makedirs(target, exist_ok=True)
-    published = 0
-    for d in sorted(os.listdir(staging)):
-        if d.startswith("file_name="):
-            dest = os.path.join(target, d)
-            if not os.path.exists(dest):
-                os.rename(os.path.join(staging, d), dest)
-                published += 1
-    return published
+    names = todo.select("file_name").distinct()
+    added = names.count()
+    if added:
+        rows = ingest.police_incidents(todo).select(*INCREMENTAL_COLUMNS)
+        write_layer(rows.unionByName(names, allowMissingColumns=True), *target.rstrip("/").rsplit("/", 1))
+    return added
 
 
 def read_incremental(spark: SparkSession, target: str) -> DataFrame:
-    return spark.read.parquet(target).select(*INCREMENTAL_COLUMNS)
+    """Incidents of all workbooks loaded so far."""
+    return _loaded(spark, target).where("row_idx is not null")
 
 
 # ---------------------------------------------------------------- batch refresh
