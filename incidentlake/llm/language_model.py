@@ -1,15 +1,17 @@
-"""A language model over words that spells the rare ones, trained and applied at any corpus size.
+"""A language model over word pairs that spells the rare words, trained and applied at any corpus size.
 
 A text is its words, then an end mark.  A word's probability mixes its share
-among training tokens with the probability of its spelling, by Witten-Bell
-smoothing.  Spelling follows a trie of byte n-grams within words: a level for
-each context length, each with Elias-Fano coded contexts and pointers and
-quantised smoothed probabilities.
+among the successors of the word before it with its probability anywhere, and
+that one mixes its share among training tokens with the probability of its
+spelling, by Witten-Bell smoothing.  Spelling follows a trie of byte n-grams
+within words: a level for each context length, each with Elias-Fano coded
+contexts and pointers and quantised smoothed probabilities.
 
 Neither word counts nor n-grams fit one machine when the corpus is large, so the
 model lies in shards.  Texts are encoded in chunks; a chunk asks the shards only
-for the words and n-grams that it holds, each once, and the answers come back in
-the order asked.
+for the words, pairs and n-grams that it holds, each once, and the answers come
+back in the order asked.  A pair's shard is chosen by both words, so the many
+successors of a frequent word are spread out.
 
 Null and empty texts are a lone end mark.  Without training documents all
 counts are zero and every byte is equally likely.
@@ -33,8 +35,13 @@ from incidentlake.session import scratch_path
 
 #: Longest context in bytes, and bytes of text in a chunk.
 CONTEXT = 5
-CHUNK_BYTES = 8 << 20
+CHUNK_BYTES = 16 << 20
+#: How many tokens after a word the probabilities without context count for.
+PRIOR_TOKENS = 500
 _BEGIN, _END = 10, 32
+#: Levels of questions: words, n-grams with 0 to ``CONTEXT`` bytes of context, word pairs.
+_WORDS, _PAIRS = 0, CONTEXT + 2
+_KEY_BYTES = 5
 
 
 def encode(batches):
@@ -98,20 +105,42 @@ def questions(words: bytes, shards: int) -> list[tuple[np.ndarray, np.ndarray, n
     return [(keys, np.argsort(by % np.uint64(shards), kind="stable"), place) for keys, by, place in asked]
 
 
+def word_pairs(words: np.ndarray, tokens: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(keys, order, place, previous): distinct pairs of neighbours, the order that sorts them by shard, each token's pair and the word before it.
+
+    ``words`` holds the key of each distinct word; number 0 is the end mark, which also comes before a text.
+    """
+    previous = np.concatenate((np.zeros(1, tokens.dtype), tokens[:-1]))
+    keys, place = np.unique(words[previous] * np.uint64(0x9E3779B97F4A7C15) ^ words[tokens], return_inverse=True)
+    return keys, np.argsort(keys % np.uint64(shards), kind="stable"), place, previous
+
+
+def pack_keys(keys: np.ndarray) -> bytes:
+    """The highest ``_KEY_BYTES`` bytes of ascending keys, byte by byte, which compresses well; enough to tell apart the pairs of one shard."""
+    return keys.astype(">u8").view(np.uint8).reshape(-1, 8)[:, :_KEY_BYTES].T.tobytes()
+
+
+def unpack_keys(packed: bytes) -> np.ndarray:
+    keys = np.zeros((len(packed) // _KEY_BYTES, 8), np.uint8)
+    keys[:, -_KEY_BYTES:] = np.frombuffer(packed, np.uint8).reshape(_KEY_BYTES, -1).T
+    return keys.view(">u8")[:, 0].astype(np.uint64)
+
+
 def _shard_of(level: int, keys: np.ndarray, shards: int) -> np.ndarray:
-    by = keys if level == 0 else ((keys >> np.uint64(8)) + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(20)
+    by = keys if level in (_WORDS, _PAIRS) else ((keys >> np.uint64(8)) + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(20)
     return (by % np.uint64(shards)).astype(np.int64)
 
 
 def answer(rows: pd.DataFrame) -> pd.DataFrame:
     """Build one shard of one level from the counts of all chunks, and answer each chunk's keys in their order."""
-    keys = [np.frombuffer(k, np.uint64) for k in rows["keys"]]
+    kind = rows["level"].iloc[0]
+    keys = [unpack_keys(k) if kind == _PAIRS else np.frombuffer(k, np.uint64) for k in rows["keys"]]
     counts = np.concatenate([np.frombuffer(c, np.uint32) for c in rows["counts"]]).astype(np.int64)
     every = np.concatenate(keys)
     trained = counts > 0
     known, place = np.unique(every[trained], return_inverse=True)
     total = np.bincount(place, counts[trained], len(known)).astype(np.int64)
-    if rows["level"].iloc[0] == 0:
+    if kind in (_WORDS, _PAIRS):
         index = EliasFano(known)
         answers = []
         for k in keys:
@@ -121,7 +150,7 @@ def answer(rows: pd.DataFrame) -> pd.DataFrame:
         level = Level(known, total)
         answers = [np.concatenate(level.ask(k)).tobytes() for k in keys]
     return pd.DataFrame({"chunk": rows["chunk"], "level": rows["level"], "shard": rows["shard"], "answer": answers,
-                         "kinds": [len(known) * (rows["level"].iloc[0] == 0), *[0] * (len(rows) - 1)]})
+                         "kinds": [len(known) * (kind == _WORDS), *[0] * (len(rows) - 1)]})
 
 
 def ask(shards: int):
@@ -129,33 +158,37 @@ def ask(shards: int):
 
     def run(batches):
         for batch in batches:
-            for chunk, words, counts in zip(*(batch.column(c).to_pylist() for c in ("chunk", "words", "counts"))):
-                counts = np.frombuffer(counts, np.uint32)
+            for row in batch.to_pylist():
+                chunk, words, counts = row["chunk"], row["words"], np.frombuffer(row["counts"], np.uint32)
                 grams, place, word = spellings(words)
                 seen = np.bincount(place, counts[word] > 0, len(grams))
-                rows = []
-                for level, (keys, order, of_gram) in enumerate(questions(words, shards)):
-                    held = counts if level == 0 else np.bincount(of_gram, seen, len(keys)).astype(np.uint32)
+                rows, asked = [], questions(words, shards)
+                pairs, by_shard, of_token, _ = word_pairs(asked[_WORDS][0], np.frombuffer(row["tokens"], np.uint32), shards)
+                trained = np.bincount(of_token[np.repeat(row["training"], row["sizes"])], minlength=len(pairs)).astype(np.uint32)
+                for level, (keys, order, of_gram) in enumerate([*asked, (pairs, by_shard, None)]):
+                    held = counts if level == _WORDS else trained if level == _PAIRS else np.bincount(of_gram, seen, len(keys)).astype(np.uint32)
                     keys, held = keys[order], held[order]
                     cuts = np.searchsorted(_shard_of(level, keys, shards), np.arange(shards + 1))
-                    rows += [(chunk, level, s, keys[a:b].tobytes(), held[a:b].tobytes()) for s, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if b > a]
+                    pack = pack_keys if level == _PAIRS else np.ndarray.tobytes
+                    rows += [(chunk, level, s, pack(keys[a:b]), held[a:b].tobytes()) for s, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if b > a]
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int32(), pa.int32(), pa.binary(), pa.binary()))],
                                                  ["chunk", "level", "shard", "keys", "counts"])
 
     return run
 
 
-def word_scores(words: bytes, answers: list[tuple[int, int, bytes]], shards: int, kinds: int, tokens: int) -> tuple[np.ndarray, np.ndarray]:
-    """Training count and log10 probability of each distinct word of a chunk."""
+def token_scores(words: bytes, tokens: np.ndarray, answers: list[tuple[int, int, bytes]], shards: int, kinds: int, total: int) -> tuple[np.ndarray, np.ndarray]:
+    """Training count of each distinct word of a chunk, and log10 probability of each token; ``total`` counts training tokens."""
     by_level: dict[int, list[bytes]] = {}
     for level, _, blob in sorted(answers, key=lambda a: a[:2]):
         by_level.setdefault(level, []).append(blob)
+    asked = questions(words, shards)
     grams, place, word = spellings(words)
     chance = np.full(len(grams), 1 / 256)
-    for level, (keys, order, of_gram) in enumerate(questions(words, shards)):
-        if level == 0:
+    for level, (keys, order, of_gram) in enumerate(asked):
+        if level == _WORDS:
             counts = np.zeros(len(keys), np.int64)
-            counts[order] = np.concatenate([np.frombuffer(b, np.uint32) for b in by_level[0]])
+            counts[order] = np.concatenate([np.frombuffer(b, np.uint32) for b in by_level[level]])
             continue
         parts = [np.frombuffer(b, np.uint16).reshape(2, -1) for b in by_level[level]]
         share, rest = np.zeros((2, len(keys)))
@@ -165,8 +198,16 @@ def word_scores(words: bytes, answers: list[tuple[int, int, bytes]], shards: int
         chance = share[of_gram] + rest[of_gram] * chance
     spelled = np.bincount(word, np.log10(chance)[place], len(counts))
     kinds = max(kinds, 1)
-    mixed = np.log10(np.maximum(counts, 1) + kinds * 10.0 ** spelled)
-    return counts, np.where(counts > 0, mixed, np.log10(kinds) + spelled) - np.log10(tokens + kinds)
+    anywhere = _mixed(counts, kinds, spelled) - np.log10(total + kinds)
+    pairs, order, place, previous = word_pairs(asked[_WORDS][0], tokens, shards)
+    together = np.zeros(len(pairs), np.int64)
+    together[order] = np.concatenate([np.frombuffer(b, np.uint32) for b in by_level[_PAIRS]])
+    return counts, _mixed(together[place], PRIOR_TOKENS, anywhere[tokens]) - np.log10(counts + PRIOR_TOKENS)[previous]
+
+
+def _mixed(counts: np.ndarray, weight: float, logs: np.ndarray) -> np.ndarray:
+    """log10(counts + weight * 10 ** logs), also where the power is too small for a float."""
+    return np.where(counts > 0, np.log10(np.maximum(counts, 1) + weight * 10.0 ** logs), np.log10(weight) + logs)
 
 
 def score_texts(documents: DataFrame) -> DataFrame:
@@ -184,7 +225,7 @@ def score_texts(documents: DataFrame) -> DataFrame:
      .mapInArrow(encode, "chunk long, documents array<long>, training array<boolean>, sizes array<int>, tokens binary, words binary, counts binary")
      .write.option("compression", "zstd").parquet(chunk_path))
     chunks = spark.read.parquet(chunk_path)
-    asked = chunks.select("chunk", "words", "counts").mapInArrow(ask(shards), "chunk long, level int, shard int, keys binary, counts binary")
+    asked = chunks.drop("documents").mapInArrow(ask(shards), "chunk long, level int, shard int, keys binary, counts binary")
     (asked.groupBy("level", "shard").applyInPandas(answer, "chunk long, level int, shard int, answer binary, kinds long")
      .write.option("compression", "zstd").parquet(answer_path))
     answers = spark.read.parquet(answer_path)
@@ -194,14 +235,14 @@ def score_texts(documents: DataFrame) -> DataFrame:
     def score(batches):
         for batch in batches:
             for row in batch.to_pylist():
-                counts, logs = word_scores(row["words"], [(a["level"], a["shard"], a["answer"]) for a in row["answers"]], shards, kinds, tokens)
                 index, sizes = np.frombuffer(row["tokens"], np.uint32), np.array(row["sizes"])
+                counts, logs = token_scores(row["words"], index, [(a["level"], a["shard"], a["answer"]) for a in row["answers"]], shards, kinds, tokens)
                 starts = np.cumsum(sizes) - sizes
                 base = np.log10((counts + 0.1) / (tokens + 0.1 * (kinds + 1)))
                 yield pa.RecordBatch.from_arrays([
                     pa.array(row["documents"], pa.int64()), pa.array(row["training"], pa.bool_()), pa.array(sizes, pa.int64()),
                     pa.array(np.add.reduceat((counts > 0)[index].astype(np.int64), starts)), pa.array(np.full(len(sizes), tokens, np.int64)),
-                    pa.array(np.add.reduceat(base[index], starts)), pa.array(np.add.reduceat(logs[index], starts))],
+                    pa.array(np.add.reduceat(base[index], starts)), pa.array(np.add.reduceat(logs, starts))],
                     ["doc_id", "training", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
     gathered = answers.groupBy("chunk").agg(F.collect_list(F.struct("level", "shard", "answer")).alias("answers"))

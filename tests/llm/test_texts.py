@@ -19,7 +19,7 @@ from incidentlake.llm.elias_fano import EliasFano, Level
 from incidentlake.llm.fingerprints import fingerprint, likeness, passages
 from incidentlake.llm.following import with_next_text
 from incidentlake.llm.language_id import identify_languages, learn_languages
-from incidentlake.llm.language_model import score_texts
+from incidentlake.llm.language_model import pack_keys, score_texts, unpack_keys
 from incidentlake.llm.near_copies import anchors, fingerprints, keep_one_copy, near_copies
 from incidentlake.llm.packing import best_fit, pack
 from incidentlake.llm.personal_data import KINDS, find_personal_data, redact
@@ -155,6 +155,17 @@ def test_language_model_counts_and_orders_texts(spark):
     assert score_texts(docs.selectExpr("doc_id", "text", "false as training")).where("n_known = 0 and score < 0").count() == len(texts)
 
 
+def test_language_model_learns_which_words_follow(spark):
+    rng = random.Random(9)
+    verse = words(12, 80).split()
+    texts = [" ".join(verse[k:] + verse[:k]) for k in range(0, 80, 2)] + [" ".join(verse), " ".join(rng.sample(verse, len(verse)))]
+    docs = documents(spark, texts).selectExpr("doc_id", "text", "doc_id < 40 as training")
+    rows = {r["doc_id"]: r for r in score_texts(docs).collect()}
+    assert rows[40]["score"] > rows[40]["base_score"] and rows[40]["score"] > rows[41]["score"] + 1
+    keys = np.sort(np.random.default_rng(1).integers(0, 2 ** 63, 500).astype(np.uint64))
+    assert (unpack_keys(pack_keys(keys)) == keys >> np.uint64(24)).all() and len(unpack_keys(pack_keys(keys[:0]))) == 0
+
+
 def test_anchors_meet_within_the_threshold():
     rng = np.random.default_rng(4)
     for bits in range(3):
