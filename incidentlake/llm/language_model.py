@@ -35,7 +35,7 @@ from incidentlake.session import scratch_path
 
 #: Longest context in bytes, and bytes of text in a chunk.
 CONTEXT = 5
-CHUNK_BYTES = 16 << 20
+CHUNK_BYTES = 8 << 20
 #: How many tokens after a word the probabilities without context count for.
 PRIOR_TOKENS = 500
 _BEGIN, _END = 10, 32
@@ -72,6 +72,13 @@ def encode(batches):
             number += 1
 
 
+def _rows(batches):
+    """Rows one by one, so that only one chunk is unpacked at a time."""
+    for batch in batches:
+        for k in range(batch.num_rows):
+            yield batch.slice(k, 1).to_pylist()[0]
+
+
 def spellings(words: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(n-grams, place, word): distinct n-grams of the longest context, which one each byte has, and its word."""
     data = np.frombuffer(words + b"\n", np.uint8)
@@ -157,20 +164,19 @@ def ask(shards: int):
     """Rows (chunk, level, shard, keys, counts) of every chunk; spelling is learnt from its distinct training words."""
 
     def run(batches):
-        for batch in batches:
-            for row in batch.to_pylist():
-                chunk, words, counts = row["chunk"], row["words"], np.frombuffer(row["counts"], np.uint32)
-                grams, place, word = spellings(words)
-                seen = np.bincount(place, counts[word] > 0, len(grams))
-                rows, asked = [], questions(words, shards)
-                pairs, by_shard, of_token, _ = word_pairs(asked[_WORDS][0], np.frombuffer(row["tokens"], np.uint32), shards)
-                trained = np.bincount(of_token[np.repeat(row["training"], row["sizes"])], minlength=len(pairs)).astype(np.uint32)
-                for level, (keys, order, of_gram) in enumerate([*asked, (pairs, by_shard, None)]):
-                    held = counts if level == _WORDS else trained if level == _PAIRS else np.bincount(of_gram, seen, len(keys)).astype(np.uint32)
-                    keys, held = keys[order], held[order]
-                    cuts = np.searchsorted(_shard_of(level, keys, shards), np.arange(shards + 1))
-                    pack = pack_keys if level == _PAIRS else np.ndarray.tobytes
-                    rows += [(chunk, level, s, pack(keys[a:b]), held[a:b].tobytes()) for s, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if b > a]
+        for row in _rows(batches):
+            chunk, words, counts = row["chunk"], row["words"], np.frombuffer(row["counts"], np.uint32)
+            grams, place, word = spellings(words)
+            seen = np.bincount(place, counts[word] > 0, len(grams))
+            asked = questions(words, shards)
+            pairs, by_shard, of_token, _ = word_pairs(asked[_WORDS][0], np.frombuffer(row["tokens"], np.uint32), shards)
+            trained = np.bincount(of_token[np.repeat(row["training"], row["sizes"])], minlength=len(pairs)).astype(np.uint32)
+            for level, (keys, order, of_gram) in enumerate([*asked, (pairs, by_shard, None)]):
+                held = counts if level == _WORDS else trained if level == _PAIRS else np.bincount(of_gram, seen, len(keys)).astype(np.uint32)
+                keys, held = keys[order], held[order]
+                cuts = np.searchsorted(_shard_of(level, keys, shards), np.arange(shards + 1))
+                pack = pack_keys if level == _PAIRS else np.ndarray.tobytes
+                rows = [(chunk, level, s, pack(keys[a:b]), held[a:b].tobytes()) for s, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if b > a]
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int32(), pa.int32(), pa.binary(), pa.binary()))],
                                                  ["chunk", "level", "shard", "keys", "counts"])
 
@@ -233,17 +239,16 @@ def score_texts(documents: DataFrame) -> DataFrame:
     tokens = chunks.select(F.explode(F.arrays_zip("training", "sizes")).alias("d")).where("d.training").agg(F.sum("d.sizes")).first()[0] or 0
 
     def score(batches):
-        for batch in batches:
-            for row in batch.to_pylist():
-                index, sizes = np.frombuffer(row["tokens"], np.uint32), np.array(row["sizes"])
-                counts, logs = token_scores(row["words"], index, [(a["level"], a["shard"], a["answer"]) for a in row["answers"]], shards, kinds, tokens)
-                starts = np.cumsum(sizes) - sizes
-                base = np.log10((counts + 0.1) / (tokens + 0.1 * (kinds + 1)))
-                yield pa.RecordBatch.from_arrays([
-                    pa.array(row["documents"], pa.int64()), pa.array(row["training"], pa.bool_()), pa.array(sizes, pa.int64()),
-                    pa.array(np.add.reduceat((counts > 0)[index].astype(np.int64), starts)), pa.array(np.full(len(sizes), tokens, np.int64)),
-                    pa.array(np.add.reduceat(base[index], starts)), pa.array(np.add.reduceat(logs, starts))],
-                    ["doc_id", "training", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
+        for row in _rows(batches):
+            index, sizes = np.frombuffer(row["tokens"], np.uint32), np.array(row["sizes"])
+            counts, logs = token_scores(row["words"], index, [(a["level"], a["shard"], a["answer"]) for a in row["answers"]], shards, kinds, tokens)
+            starts = np.cumsum(sizes) - sizes
+            base = np.log10((counts + 0.1) / (tokens + 0.1 * (kinds + 1)))
+            yield pa.RecordBatch.from_arrays([
+                pa.array(row["documents"], pa.int64()), pa.array(row["training"], pa.bool_()), pa.array(sizes, pa.int64()),
+                pa.array(np.add.reduceat((counts > 0)[index].astype(np.int64), starts)), pa.array(np.full(len(sizes), tokens, np.int64)),
+                pa.array(np.add.reduceat(base[index], starts)), pa.array(np.add.reduceat(logs, starts))],
+                ["doc_id", "training", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
     gathered = answers.groupBy("chunk").agg(F.collect_list(F.struct("level", "shard", "answer")).alias("answers"))
     return chunks.drop("counts").join(gathered, "chunk").mapInArrow(
