@@ -91,7 +91,7 @@ def impute_features(spark: SparkSession, root: str) -> DataFrame:
 
 def collapse_rare(df: DataFrame, col: str, min_count: int = 100, other: str = "OTROS", out: str | None = None):
     counts = df.groupBy(col).agg(F.count(F.lit(1)).alias("_n"))
-    joined = df.join(F.broadcast(counts), df[col].eqNullSafe(counts[col]), "left").drop(counts[col])
+    joined = df.join(counts, df[col].eqNullSafe(counts[col]), "left").drop(counts[col])
     return joined.withColumn(out or col, F.when(F.col("_n") < min_count, F.lit(other)).otherwise(F.col(col))).drop("_n")
 
 

@@ -23,11 +23,3 @@ def read_table(spark: SparkSession, root: str, name: str, columns: list[str] | N
         raise FileNotFoundError(f"required table {name!r} not found under {root}")
     df = spark.read.parquet(path)
     return df.select(*columns) if columns else df
-
-
-def read_optional(spark: SparkSession, root: str, name: str, columns: list[str] | None = None) -> DataFrame | None:
-    """Like ``read_table`` but returns None for an absent table."""
-    try:
-        return read_table(spark, root, name, columns)
-    except FileNotFoundError:
-        return None
