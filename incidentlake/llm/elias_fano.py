@@ -1,4 +1,4 @@
-"""Elias-Fano sequences and the letter trie built from them, in numpy."""
+"""Elias-Fano sequences and the n-gram trie built from them, in numpy."""
 
 from __future__ import annotations
 
@@ -71,24 +71,27 @@ class EliasFano:
 
 
 class Level:
-    """One level of a trie of byte n-grams: contexts, pointers to their successors, and quantised weights.
+    """One level of a trie of n-grams: contexts, pointers to their successors, and quantised weights.
 
-    A successor's weight is its share under Witten-Bell smoothing; a context's
-    weight is what it leaves to the next shorter context.  Both are logarithms
+    A successor's weight is its smoothed share; a context's weight is what it
+    leaves to the next shorter context.  That counts for ``prior`` occurrences,
+    or by Witten-Bell smoothing for as many as the context has successors.  Both are logarithms
     in steps of 1/1024 bit.  All arrays lie in one memory map.
     """
 
     ABSENT = 65_535
 
-    def __init__(self, grams: np.ndarray, counts: np.ndarray):
-        """``grams`` ascend; the lowest byte is the successor, the rest its context."""
-        contexts, starts = np.unique(grams >> np.uint64(8), return_index=True)
+    def __init__(self, grams: np.ndarray, counts: np.ndarray, bits: int = 8, prior: int | None = None):
+        """``grams`` ascend; the lowest ``bits`` (at most 32) are the successor, the rest its context."""
+        self.bits = bits
+        contexts, starts = np.unique(grams >> np.uint64(bits), return_index=True)
         bounds = np.append(starts, len(grams)).astype(np.int64)
         kinds = np.diff(bounds)
         total = np.add.reduceat(counts, starts) if len(starts) else np.zeros(0, np.int64)
+        left = kinds if prior is None else np.full(len(kinds), prior)
         self.contexts, self.pointers = EliasFano(contexts), EliasFano(bounds)
-        arrays = [self.contexts.high, self.contexts.low, self.pointers.high, self.pointers.low, (grams & np.uint64(255)).astype(np.uint8),
-                  self.quantise(counts / np.repeat(total + kinds, kinds)), self.quantise(kinds / np.maximum(total + kinds, 1))]
+        arrays = [self.contexts.high, self.contexts.low, self.pointers.high, self.pointers.low, self._successor(grams),
+                  self.quantise(counts / np.repeat(total + left, kinds)), self.quantise(left / np.maximum(total + left, 1))]
         places = np.cumsum([0, *((a.nbytes + 7) // 8 * 8 for a in arrays)])
         memory = mmap.mmap(-1, max(int(places[-1]), 8))
         mapped = []
@@ -98,6 +101,9 @@ class Level:
             mapped.append(view)
         (self.contexts.high, self.contexts.low, self.pointers.high, self.pointers.low, self.successors, self.shares, self.rests) = mapped
 
+    def _successor(self, grams: np.ndarray) -> np.ndarray:
+        return (grams & ((_ONE << np.uint64(self.bits)) - _ONE)).astype(np.uint8 if self.bits <= 8 else np.uint32)
+
     @staticmethod
     def quantise(weights: np.ndarray) -> np.ndarray:
         return np.minimum(np.rint(-1024 * np.log2(weights)), Level.ABSENT - 1).astype(np.uint16)
@@ -105,16 +111,17 @@ class Level:
     def ask(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Quantised (share, rest) of each n-gram: ``ABSENT`` for an unknown successor, rest 0 (all of it) for an unknown context."""
         shares, rests = np.full(len(grams), self.ABSENT, np.uint16), np.zeros(len(grams), np.uint16)
-        context = self.contexts.find(grams >> np.uint64(8))
+        context = self.contexts.find(grams >> np.uint64(self.bits))
         known = np.flatnonzero(context >= 0)
-        context, byte = context[known], (grams[known] & np.uint64(255)).astype(np.uint8)
+        context, successor = context[known], self._successor(grams[known])
         rests[known] = self.rests[context]
-        low, end = (self.pointers[context + k].astype(np.int64) for k in (0, 1))
-        high = end.copy()
-        for _ in range(9):  # a context has at most 256 successors
+        low, high = (self.pointers[context + k].astype(np.int64) for k in (0, 1))
+        while len(known):
             middle = (low + high) // 2
-            less = (low < high) & (self.successors[np.minimum(middle, len(self.successors) - 1)] < byte)
-            low, high = np.where(less, middle + 1, low), np.where(less, high, np.minimum(middle, high))
-        hit = (low < end) & (self.successors[np.minimum(low, len(self.successors) - 1)] == byte)
-        shares[known[hit]] = self.shares[low[hit]]
+            here = self.successors[middle]
+            hit, less = here == successor, here < successor
+            shares[known[hit]] = self.shares[middle[hit]]
+            low, high = np.where(less, middle + 1, low), np.where(less, high, middle)
+            onward = ~hit & (low < high)
+            known, successor, low, high = known[onward], successor[onward], low[onward], high[onward]
         return shares, rests

@@ -1,17 +1,19 @@
-"""A language model over word pairs that spells the rare words, trained and applied at any corpus size.
+"""A language model over word triples that spells the rare words, trained and applied at any corpus size.
 
 A text is its words, then an end mark.  A word's probability mixes its share
-among the successors of the word before it with its probability anywhere, and
-that one mixes its share among training tokens with the probability of its
-spelling, by Witten-Bell smoothing.  Spelling follows a trie of byte n-grams
-within words: a level for each context length, each with Elias-Fano coded
-contexts and pointers and quantised smoothed probabilities.
+among the successors of the two words before it with its share among those of
+the last one, then with its probability anywhere, and that one mixes its share
+among training tokens with the probability of its spelling, by Witten-Bell
+smoothing.  Triples and spelling follow tries, of words and of bytes within
+words: a level for each context length, with Elias-Fano coded contexts and
+pointers and quantised smoothed probabilities.
 
 Neither word counts nor n-grams fit one machine when the corpus is large, so the
 model lies in shards.  Texts are encoded in chunks; a chunk asks the shards only
 for the words, pairs and n-grams that it holds, each once, and the answers come
 back in the order asked.  A pair's shard is chosen by both words, so the many
-successors of a frequent word are spread out.
+successors of a frequent word are spread out; what follows a pair lies in its
+shard, and is sent as pointers from the pair and a short key of the successor.
 
 Null and empty texts are a lone end mark.  Without training documents all
 counts are zero and every byte is equally likely.
@@ -19,6 +21,8 @@ counts are zero and every byte is equally likely.
 
 from __future__ import annotations
 
+from collections import defaultdict
+from itertools import count
 from uuid import uuid4
 
 import numpy as np
@@ -38,10 +42,25 @@ CONTEXT = 5
 CHUNK_BYTES = 8 << 20
 #: How many tokens after a word the probabilities without context count for.
 PRIOR_TOKENS = 500
+#: The same for two words, and the shorter context.
+PRIOR_AFTER_PAIR = 10
 _BEGIN, _END = 10, 32
-#: Levels of questions: words, n-grams with 0 to ``CONTEXT`` bytes of context, word pairs.
-_WORDS, _PAIRS = 0, CONTEXT + 2
-_KEY_BYTES = 5
+#: Levels of questions: words, n-grams with 0 to ``CONTEXT`` bytes of context, word pairs, word triples.
+_WORDS, _PAIRS, _TRIPLES = 0, CONTEXT + 2, CONTEXT + 3
+#: A triple's key: this many bytes of its pair's key, then bits of the successor's.
+_KEY_BYTES, _SUCCESSOR_BITS = 5, 24
+
+
+def squeeze(numbers: np.ndarray) -> bytes:
+    """Numbers byte by byte and compressed, after their size in bytes."""
+    data = numbers.view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes()
+    return len(data).to_bytes(8, "little") + pa.compress(data, "zstd", asbytes=True)
+
+
+def unsqueeze(packed: bytes) -> np.ndarray:
+    """The 32-bit numbers that ``squeeze`` packed."""
+    data = pa.decompress(packed[8:], int.from_bytes(packed[:8], "little"), "zstd", asbytes=True)
+    return np.frombuffer(data, np.uint8).reshape(4, -1).T.copy().view(np.uint32)[:, 0]
 
 
 def encode(batches):
@@ -51,11 +70,12 @@ def encode(batches):
         for part in slices(batch, "text", CHUNK_BYTES):
             data, offsets = text_offsets(part.column("text"))
             data = data.tobytes().lower()
-            codes: dict[bytes, int] = {b"": 0}
+            codes = defaultdict(count().__next__)
+            codes[b""]
             tokens, sizes = [], []
             for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist()):
                 words = data[a:b].split()
-                tokens.append(np.fromiter((codes.setdefault(w, len(codes)) for w in words), np.uint32, len(words)))
+                tokens.append(np.fromiter(map(codes.__getitem__, words), np.uint32, len(words)))
                 tokens.append(np.zeros(1, np.uint32))
                 sizes.append(len(words) + 1)
             tokens, sizes = np.concatenate(tokens), np.array(sizes)
@@ -66,7 +86,7 @@ def encode(batches):
                 "documents": pa.array([part.column("doc_id").to_pylist()], pa.list_(pa.int64())),
                 "training": pa.array([training.tolist()], pa.list_(pa.bool_())),
                 "sizes": pa.array([sizes.tolist()], pa.list_(pa.int32())),
-                "tokens": pa.array([tokens.tobytes()], pa.binary()),
+                "tokens": pa.array([squeeze(tokens)], pa.binary()),
                 "words": pa.array([b"\n".join(codes)], pa.binary()),
                 "counts": pa.array([counts.tobytes()], pa.binary())})
             number += 1
@@ -97,14 +117,13 @@ def spellings(words: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return grams, place, word
 
 
-def questions(words: bytes, shards: int) -> list[tuple[np.ndarray, np.ndarray, np.ndarray | None]]:
-    """For words and then for each context length: keys, the order that sorts them by shard, and the key of each longest n-gram.
+def questions(words: bytes, grams: np.ndarray, shards: int) -> list[tuple[np.ndarray, np.ndarray, np.ndarray | None]]:
+    """For words and then for each context length: keys, the order that sorts them by shard, and the key of each longest n-gram (``grams``).
 
     An n-gram's shard is chosen by its context, so all successors lie together.
     """
     keys = np.fromiter(map(xxh3_64_intdigest, words.split(b"\n")), np.uint64)
     asked = [(keys, keys, None)]
-    grams, _, _ = spellings(words)
     for context in range(CONTEXT + 1):
         level, place = np.unique(grams & np.uint64((1 << 8 * (context + 1)) - 1), return_inverse=True)
         mixed = ((level >> np.uint64(8)) + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
@@ -122,6 +141,20 @@ def word_pairs(words: np.ndarray, tokens: np.ndarray, shards: int) -> tuple[np.n
     return keys, np.argsort(keys % np.uint64(shards), kind="stable"), place, previous
 
 
+def word_triples(words: np.ndarray, tokens: np.ndarray, order: np.ndarray, place: np.ndarray, previous: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(triples, place, inside): distinct triples, the triple of each token that is not the first of its text, and where those tokens are.
+
+    A triple is the rank of its first two words among the pairs sorted by
+    shard (``order``), then the successor's key.  An end mark comes before a text.
+    """
+    rank = np.empty(len(order), np.uint64)
+    rank[order] = np.arange(len(order), dtype=np.uint64)
+    inside = np.flatnonzero(previous)
+    successor = words[tokens[inside]] >> np.uint64(64 - _SUCCESSOR_BITS)
+    triples, of_token = np.unique(rank[place[inside - 1]] << np.uint64(_SUCCESSOR_BITS) | successor, return_inverse=True)
+    return triples, of_token, inside
+
+
 def pack_keys(keys: np.ndarray) -> bytes:
     """The highest ``_KEY_BYTES`` bytes of ascending keys, byte by byte, which compresses well; enough to tell apart the pairs of one shard."""
     return keys.astype(">u8").view(np.uint8).reshape(-1, 8)[:, :_KEY_BYTES].T.tobytes()
@@ -138,21 +171,31 @@ def _shard_of(level: int, keys: np.ndarray, shards: int) -> np.ndarray:
     return (by % np.uint64(shards)).astype(np.int64)
 
 
+def _trained(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys seen in training, ascending, and how often."""
+    counts = np.concatenate(counts)
+    seen = counts > 0
+    known, place = np.unique(np.concatenate(keys)[seen], return_inverse=True)
+    return known, np.bincount(place, counts[seen], len(known)).astype(np.int64)
+
+
+def _count_of(keys: list[np.ndarray], known: np.ndarray, total: np.ndarray) -> list[np.ndarray]:
+    index, total = EliasFano(known), np.append(total, 0).astype(np.uint32)
+    return [total[index.find(k)] for k in keys]
+
+
 def answer(rows: pd.DataFrame) -> pd.DataFrame:
-    """Build one shard of one level from the counts of all chunks, and answer each chunk's keys in their order."""
+    """Build one shard of one level from the counts of all chunks, and answer each chunk's keys in their order.
+
+    The shard of word pairs answers for triples too.
+    """
     kind = rows["level"].iloc[0]
-    keys = [unpack_keys(k) if kind == _PAIRS else np.frombuffer(k, np.uint64) for k in rows["keys"]]
-    counts = np.concatenate([np.frombuffer(c, np.uint32) for c in rows["counts"]]).astype(np.int64)
-    every = np.concatenate(keys)
-    trained = counts > 0
-    known, place = np.unique(every[trained], return_inverse=True)
-    total = np.bincount(place, counts[trained], len(known)).astype(np.int64)
-    if kind in (_WORDS, _PAIRS):
-        index = EliasFano(known)
-        answers = []
-        for k in keys:
-            at = index.find(k)
-            answers.append(np.where(at >= 0, np.append(total, 0)[at], 0).astype(np.uint32).tobytes())
+    if kind == _PAIRS:
+        return _answer_pairs(rows)
+    keys = [np.frombuffer(k, np.uint64) for k in rows["keys"]]
+    known, total = _trained(keys, [np.frombuffer(c, np.uint32) for c in rows["counts"]])
+    if kind == _WORDS:
+        answers = [n.tobytes() for n in _count_of(keys, known, total)]
     else:
         level = Level(known, total)
         answers = [np.concatenate(level.ask(k)).tobytes() for k in keys]
@@ -160,36 +203,70 @@ def answer(rows: pd.DataFrame) -> pd.DataFrame:
                          "kinds": [len(known) * (kind == _WORDS), *[0] * (len(rows) - 1)]})
 
 
+def _answer_pairs(rows: pd.DataFrame) -> pd.DataFrame:
+    """Counts of word pairs, and quantised shares of what follows them."""
+    pairs = [unpack_keys(k) for k in rows["keys"]]
+    counts = _count_of(pairs, *_trained(pairs, [unsqueeze(c) for c in rows["counts"]]))
+    triples, held = [], []
+    for keys, packed in zip(pairs, rows["successors"]):
+        numbers = unsqueeze(packed)
+        pointers, successors, trained = np.split(numbers, [len(keys), (len(keys) + len(numbers)) // 2])
+        triples.append(np.repeat(keys, pointers) << np.uint64(_SUCCESSOR_BITS) | successors)
+        held.append(trained)
+    level = Level(*_trained(triples, held), _SUCCESSOR_BITS, PRIOR_AFTER_PAIR)
+    shares = [level.ask(t)[0].astype(np.uint32) for t in triples]
+    return pd.concat([pd.DataFrame({"chunk": rows["chunk"], "level": kind, "shard": rows["shard"], "answer": [squeeze(a) for a in answers], "kinds": 0})
+                      for kind, answers in ((_PAIRS, counts), (_TRIPLES, shares))])
+
+
 def ask(shards: int):
-    """Rows (chunk, level, shard, keys, counts) of every chunk; spelling is learnt from its distinct training words."""
+    """Rows (chunk, level, shard, keys, counts, successors) of every chunk; spelling is learnt from its distinct training words.
+
+    ``successors`` holds, for word pairs alone, how many triples begin with each
+    pair, their successors and their counts.
+    """
 
     def run(batches):
         for row in _rows(batches):
             chunk, words, counts = row["chunk"], row["words"], np.frombuffer(row["counts"], np.uint32)
             grams, place, word = spellings(words)
             seen = np.bincount(place, counts[word] > 0, len(grams))
-            asked = questions(words, shards)
-            pairs, by_shard, of_token, _ = word_pairs(asked[_WORDS][0], np.frombuffer(row["tokens"], np.uint32), shards)
-            trained = np.bincount(of_token[np.repeat(row["training"], row["sizes"])], minlength=len(pairs)).astype(np.uint32)
-            for level, (keys, order, of_gram) in enumerate([*asked, (pairs, by_shard, None)]):
-                held = counts if level == _WORDS else trained if level == _PAIRS else np.bincount(of_gram, seen, len(keys)).astype(np.uint32)
+            asked = questions(words, grams, shards)
+            for level, (keys, order, of_gram) in enumerate(asked):
+                held = counts if level == _WORDS else np.bincount(of_gram, seen, len(keys)).astype(np.uint32)
                 keys, held = keys[order], held[order]
                 cuts = np.searchsorted(_shard_of(level, keys, shards), np.arange(shards + 1))
-                pack = pack_keys if level == _PAIRS else np.ndarray.tobytes
-                rows = [(chunk, level, s, pack(keys[a:b]), held[a:b].tobytes()) for s, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if b > a]
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int32(), pa.int32(), pa.binary(), pa.binary()))],
-                                                 ["chunk", "level", "shard", "keys", "counts"])
+                yield _questions_batch([(chunk, level, s, keys[a:b].tobytes(), held[a:b].tobytes(), None)
+                                        for s, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if b > a])
+            tokens, training = unsqueeze(row["tokens"]), np.repeat(row["training"], row["sizes"])
+            pairs, order, of_token, previous = word_pairs(asked[_WORDS][0], tokens, shards)
+            triples, of_triple, inside = word_triples(asked[_WORDS][0], tokens, order, of_token, previous)
+            held = np.bincount(of_token[training], minlength=len(pairs)).astype(np.uint32)[order]
+            after = np.bincount(of_triple[training[inside]], minlength=len(triples)).astype(np.uint32)
+            first = (triples >> np.uint64(_SUCCESSOR_BITS)).astype(np.int64)
+            pointers = np.bincount(first, minlength=len(pairs)).astype(np.uint32)
+            successors = (triples & np.uint64((1 << _SUCCESSOR_BITS) - 1)).astype(np.uint32)
+            pairs = pairs[order]
+            cuts = np.searchsorted(_shard_of(_PAIRS, pairs, shards), np.arange(shards + 1))
+            ends = np.searchsorted(first, cuts)
+            yield _questions_batch([(chunk, _PAIRS, s, pack_keys(pairs[a:b]), squeeze(held[a:b]), squeeze(np.concatenate((pointers[a:b], successors[c:d], after[c:d]))))
+                                    for s, (a, b, c, d) in enumerate(zip(cuts[:-1], cuts[1:], ends[:-1], ends[1:])) if b > a])
 
     return run
 
 
+def _questions_batch(rows: list[tuple]) -> pa.RecordBatch:
+    kinds = pa.int64(), pa.int32(), pa.int32(), pa.binary(), pa.binary(), pa.binary()
+    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), kinds)], ["chunk", "level", "shard", "keys", "counts", "successors"])
+
+
 def token_scores(words: bytes, tokens: np.ndarray, answers: list[tuple[int, int, bytes]], shards: int, kinds: int, total: int) -> tuple[np.ndarray, np.ndarray]:
     """Training count of each distinct word of a chunk, and log10 probability of each token; ``total`` counts training tokens."""
     by_level: dict[int, list[bytes]] = {}
     for level, _, blob in sorted(answers, key=lambda a: a[:2]):
         by_level.setdefault(level, []).append(blob)
-    asked = questions(words, shards)
     grams, place, word = spellings(words)
+    asked = questions(words, grams, shards)
     chance = np.full(len(grams), 1 / 256)
     for level, (keys, order, of_gram) in enumerate(asked):
         if level == _WORDS:
@@ -207,13 +284,18 @@ def token_scores(words: bytes, tokens: np.ndarray, answers: list[tuple[int, int,
     anywhere = _mixed(counts, kinds, spelled) - np.log10(total + kinds)
     pairs, order, place, previous = word_pairs(asked[_WORDS][0], tokens, shards)
     together = np.zeros(len(pairs), np.int64)
-    together[order] = np.concatenate([np.frombuffer(b, np.uint32) for b in by_level[_PAIRS]])
-    return counts, _mixed(together[place], PRIOR_TOKENS, anywhere[tokens]) - np.log10(counts + PRIOR_TOKENS)[previous]
+    together[order] = np.concatenate([unsqueeze(b) for b in by_level[_PAIRS]])
+    logs = _mixed(together[place], PRIOR_TOKENS, anywhere[tokens]) - np.log10(counts + PRIOR_TOKENS)[previous]
+    _, of_triple, inside = word_triples(asked[_WORDS][0], tokens, order, place, previous)
+    codes = np.concatenate([unsqueeze(b) for b in by_level[_TRIPLES]])
+    shares = np.where(codes == Level.ABSENT, 0, 2.0 ** (codes / -1024))[of_triple]
+    logs[inside] = _mixed(shares, PRIOR_AFTER_PAIR / (together[place[inside - 1]] + PRIOR_AFTER_PAIR), logs[inside])
+    return counts, logs
 
 
-def _mixed(counts: np.ndarray, weight: float, logs: np.ndarray) -> np.ndarray:
+def _mixed(counts: np.ndarray, weight: float | np.ndarray, logs: np.ndarray) -> np.ndarray:
     """log10(counts + weight * 10 ** logs), also where the power is too small for a float."""
-    return np.where(counts > 0, np.log10(np.maximum(counts, 1) + weight * 10.0 ** logs), np.log10(weight) + logs)
+    return np.where(counts > 0, np.log10(np.where(counts > 0, counts, 1) + weight * 10.0 ** logs), np.log10(weight) + logs)
 
 
 def score_texts(documents: DataFrame) -> DataFrame:
@@ -231,7 +313,7 @@ def score_texts(documents: DataFrame) -> DataFrame:
      .mapInArrow(encode, "chunk long, documents array<long>, training array<boolean>, sizes array<int>, tokens binary, words binary, counts binary")
      .write.option("compression", "zstd").parquet(chunk_path))
     chunks = spark.read.parquet(chunk_path)
-    asked = chunks.drop("documents").mapInArrow(ask(shards), "chunk long, level int, shard int, keys binary, counts binary")
+    asked = chunks.drop("documents").mapInArrow(ask(shards), "chunk long, level int, shard int, keys binary, counts binary, successors binary")
     (asked.groupBy("level", "shard").applyInPandas(answer, "chunk long, level int, shard int, answer binary, kinds long")
      .write.option("compression", "zstd").parquet(answer_path))
     answers = spark.read.parquet(answer_path)
@@ -240,7 +322,7 @@ def score_texts(documents: DataFrame) -> DataFrame:
 
     def score(batches):
         for row in _rows(batches):
-            index, sizes = np.frombuffer(row["tokens"], np.uint32), np.array(row["sizes"])
+            index, sizes = unsqueeze(row["tokens"]), np.array(row["sizes"])
             counts, logs = token_scores(row["words"], index, [(a["level"], a["shard"], a["answer"]) for a in row["answers"]], shards, kinds, tokens)
             starts = np.cumsum(sizes) - sizes
             base = np.log10((counts + 0.1) / (tokens + 0.1 * (kinds + 1)))

@@ -166,6 +166,13 @@ def test_language_model_learns_which_words_follow(spark):
     assert (unpack_keys(pack_keys(keys)) == keys >> np.uint64(24)).all() and len(unpack_keys(pack_keys(keys[:0]))) == 0
 
 
+def test_language_model_looks_back_two_words(spark):
+    texts = ["red mill wheat", "old mill stone"] * 20 + ["red mill wheat", "red mill stone"]
+    docs = documents(spark, texts).selectExpr("doc_id", "text", "doc_id < 40 as training")
+    scores = {r["doc_id"]: r["score"] for r in score_texts(docs).collect()}
+    assert scores[40] > scores[41] + 0.7
+
+
 def test_anchors_meet_within_the_threshold():
     rng = np.random.default_rng(4)
     for bits in range(3):
