@@ -229,6 +229,19 @@ def test_contamination_equals_brute_force(spark):
         assert (row["n_words"], row["n_hit"], row["items"]) == (len(own), len(hit), sorted(held))
 
 
+def test_contamination_holds_one_block_of_items_at_a_time(spark, monkeypatch):
+    items = [words(k, 12, "lmnop") for k in range(4)]
+    texts = [f"{items[0]} and {items[3]}", items[1], items[1], f"{words(7, 30)} {items[2]}", f"{items[2]} {items[1]}", None, "", "plain"]
+    docs, benchmark = documents(spark, texts), spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    result = lambda: contamination(docs, benchmark).withColumn("n_hit", covered_words(F.col("ranges"))).drop("ranges")
+    whole = sorted(result().collect())
+    monkeypatch.setattr("incidentlake.llm.decontamination.BLOCK_CHARS", 60)
+    cut = result()
+    assert sorted(cut.collect()) == whole and [r["items"] for r in whole] == [[0, 3], [1], [1], [2], [1, 2], [], [], []]
+    assert cut._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 1
+    assert cut._jdf.queryExecution().analyzed().toString().count("run(text") == 1
+
+
 def test_packing_holds_every_token_once(spark):
     rng = random.Random(3)
     sizes = {k: rng.choice((0, 1, 40, 600, 5_000, 9_000)) for k in range(200)}
