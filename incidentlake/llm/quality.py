@@ -7,7 +7,9 @@ non-negative unbiased risk: the loss on unlabelled text taken as bad, less the
 share that good text must contribute to it, which may not fall below zero.
 
 Null and empty texts have a shape of zeros and get its score.  Equal texts get
-equal scores.  Without trusted documents every score is the class prior.
+equal scores.  Without trusted documents every score is the class prior.  Where
+labels leave fewer documents unlabelled than are trusted, all documents stand in
+for unlabelled text, whatever their labels.
 """
 
 from __future__ import annotations
@@ -121,13 +123,18 @@ def fit_quality(documents: DataFrame, labels: DataFrame, prior: float | None = N
         seen = labels.where("quality in (0, 1)").agg(F.avg("quality").alias("share"), F.count("*").alias("n")).first()
         prior = ((seen["share"] or 0.0) * seen["n"] + 1) / (seen["n"] + 2)
     trusted = labelled_sample(labels.where("quality = 1"), "quality", per_class)
-    unlabelled = labelled_sample(
-        documents.select("doc_id", F.lit(0).alias("quality")).join(labels.select("doc_id"), "doc_id", "left_anti"), "quality", per_class)
-    sample = map_texts(
-        texts_of(documents, trusted.unionByName(unlabelled)), "label int, shape array<float>",
-        lambda part: {"label": part.column("label"), "shape": pa.array(list(text_shape(part.column("text"))))}).toPandas()
-    good = np.array(sample["shape"][sample["label"] == 1].tolist(), float).reshape(-1, WIDTH)
-    rest = np.array(sample["shape"][sample["label"] == 0].tolist(), float).reshape(-1, WIDTH)
+    every = documents.select("doc_id", F.lit(0).alias("quality"))
+    unlabelled = labelled_sample(every.join(labels.select("doc_id"), "doc_id", "left_anti"), "quality", per_class)
+
+    def shapes(sample: DataFrame) -> list[np.ndarray]:
+        found = map_texts(
+            texts_of(documents, sample), "label int, shape array<float>",
+            lambda part: {"label": part.column("label"), "shape": pa.array(list(text_shape(part.column("text"))))}).toPandas()
+        return [np.array(found["shape"][found["label"] == c].tolist(), float).reshape(-1, WIDTH) for c in (0, 1)]
+
+    rest, good = shapes(trusted.unionByName(unlabelled))
+    if len(rest) < min(len(good), per_class):
+        rest, _ = shapes(labelled_sample(every, "quality", per_class))
     if not len(good) or not len(rest):
         return QualityModel(prior, np.zeros(WIDTH), np.ones(WIDTH), np.zeros(WIDTH), float(np.log(prior / (1 - prior))))
     mean, spread = rest.mean(0), rest.std(0) + 1e-3

@@ -116,6 +116,13 @@ def test_classifiers_tell_unseen_documents_apart(spark):
     assert score_quality(odd, fit_quality(odd, none.withColumnRenamed("label", "quality"))).count() == len(ODD)
 
 
+def test_quality_learns_where_every_document_has_a_label(spark):
+    docs, _ = labelled(spark, lambda k: words(k, 60) + ".", lambda k: words(k, 60).upper().replace(" ", "!! "))
+    labels = docs.selectExpr("doc_id", "int(doc_id < 150) as quality")
+    rows = score_quality(docs, fit_quality(docs, labels)).collect()
+    assert min(r["score"] for r in rows if r["doc_id"] < 150) > max(r["score"] for r in rows if r["doc_id"] >= 150)
+
+
 def test_languages(spark):
     rows = [(k, words(k, 40, of), name, None, 0) for k in range(40) for of, name in [("aeioukl", "xx") if k % 2 else ("strmnzü", "yy")]]
     profiles = learn_languages(spark.createDataFrame(rows, SCHEMA))
