@@ -40,6 +40,8 @@ from incidentlake.session import scratch_path
 #: Longest context in bytes, and bytes of text in a chunk.
 CONTEXT = 5
 CHUNK_BYTES = 8 << 20
+#: At most about so many tokens' questions go to one shard of a level.
+SHARD_TOKENS = 2_000_000
 #: How many tokens after a word the probabilities without context count for.
 PRIOR_TOKENS = 500
 #: The same for two words, and the shorter context.
@@ -306,19 +308,21 @@ def score_texts(documents: DataFrame) -> DataFrame:
     with 0.1 added to each; ``score`` is the model's.
     """
     spark = documents.sparkSession
-    shards = int(spark.conf.get("spark.sql.shuffle.partitions"))
     run = uuid4().hex
     chunk_path, answer_path = (scratch_path(spark, f"{name}-{run}") for name in ("encoded-texts", "model-answers"))
     (documents.select("doc_id", "text", F.coalesce("training", F.lit(False)).alias("training"))
      .mapInArrow(encode, "chunk long, documents array<long>, training array<boolean>, sizes array<int>, tokens binary, words binary, counts binary")
      .write.option("compression", "zstd").parquet(chunk_path))
     chunks = spark.read.parquet(chunk_path)
+    sizes = chunks.select(F.explode(F.arrays_zip("training", "sizes")).alias("d")).agg(
+        F.sum("d.sizes"), F.sum(F.when(F.col("d.training"), F.col("d.sizes")))).first()
+    every, tokens = (n or 0 for n in sizes)
+    shards = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-every // SHARD_TOKENS))
     asked = chunks.drop("documents").mapInArrow(ask(shards), "chunk long, level int, shard int, keys binary, counts binary, successors binary")
     (asked.groupBy("level", "shard").applyInPandas(answer, "chunk long, level int, shard int, answer binary, kinds long")
      .write.option("compression", "zstd").parquet(answer_path))
     answers = spark.read.parquet(answer_path)
     kinds = answers.agg(F.sum("kinds")).first()[0] or 0
-    tokens = chunks.select(F.explode(F.arrays_zip("training", "sizes")).alias("d")).where("d.training").agg(F.sum("d.sizes")).first()[0] or 0
 
     def score(batches):
         for row in _rows(batches):

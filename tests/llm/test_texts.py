@@ -180,6 +180,18 @@ def test_language_model_looks_back_two_words(spark):
     assert scores[40] > scores[41] + 0.7
 
 
+def test_language_model_has_more_shards_for_more_tokens(spark, monkeypatch):
+    from incidentlake.llm import language_model
+
+    docs = documents(spark, [words(k % 7, 50) for k in range(40)]).selectExpr("doc_id", "text", "doc_id % 4 > 0 as training")
+    used, ask = [], language_model.ask
+    monkeypatch.setattr(language_model, "ask", lambda shards: used.append(shards) or ask(shards))
+    few = {r["doc_id"]: r["score"] for r in score_texts(docs).collect()}
+    monkeypatch.setattr(language_model, "SHARD_TOKENS", 100)
+    many = {r["doc_id"]: r["score"] for r in score_texts(docs).collect()}
+    assert used == [int(spark.conf.get("spark.sql.shuffle.partitions")), 21] and many == pytest.approx(few)
+
+
 def test_anchors_meet_within_the_threshold():
     rng = np.random.default_rng(4)
     for bits in range(3):
