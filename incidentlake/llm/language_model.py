@@ -11,7 +11,8 @@ pointers and quantised smoothed probabilities.
 Neither word counts nor n-grams fit one machine when the corpus is large, so the
 model lies in shards.  Texts are encoded in chunks; a chunk asks the shards only
 for the words, pairs and n-grams that it holds, each once, and the answers come
-back in the order asked.  A pair's shard is chosen by both words, so the many
+back in the order asked.  Spelling is learnt from each distinct training word of
+the whole corpus once, however texts are cut into chunks.  A pair's shard is chosen by both words, so the many
 successors of a frequent word are spread out; what follows a pair lies in its
 shard, and is sent as pointers from the pair and a short key of the successor.
 
@@ -22,7 +23,7 @@ counts are zero and every byte is equally likely.
 from __future__ import annotations
 
 from collections import defaultdict
-from itertools import count
+from itertools import chain, count
 from uuid import uuid4
 
 import numpy as np
@@ -199,10 +200,11 @@ def answer(rows: pd.DataFrame) -> pd.DataFrame:
     if kind == _WORDS:
         answers = [n.tobytes() for n in _count_of(keys, known, total)]
     else:
-        level = Level(known, total)
-        answers = [np.concatenate(level.ask(k)).tobytes() for k in keys]
+        level, asking = Level(known, total), rows["chunk"] >= 0
+        answers = [np.concatenate(level.ask(k)).tobytes() for k, own in zip(keys, asking) if own]
+        rows = rows[asking]
     return pd.DataFrame({"chunk": rows["chunk"], "level": rows["level"], "shard": rows["shard"], "answer": answers,
-                         "kinds": [len(known) * (kind == _WORDS), *[0] * (len(rows) - 1)]})
+                         "kinds": [len(known) * (kind == _WORDS and k == 0) for k in range(len(rows))]})
 
 
 def _answer_pairs(rows: pd.DataFrame) -> pd.DataFrame:
@@ -221,8 +223,41 @@ def _answer_pairs(rows: pd.DataFrame) -> pd.DataFrame:
                       for kind, answers in ((_PAIRS, counts), (_TRIPLES, shares))])
 
 
+def training_words(batches):
+    """The distinct training words of each chunk; the end mark is an empty one."""
+    for row in _rows(batches):
+        counts, words = np.frombuffer(row["counts"], np.uint32), row["words"].split(b"\n")
+        yield pa.RecordBatch.from_pydict({"word": pa.array([words[k] for k in np.flatnonzero(counts).tolist()], pa.binary())})
+
+
+def learn_spelling(shards: int):
+    """Rows as ``ask`` gives them, with chunk -1, which gets no answer: how many of the given words hold each n-gram, at each place once."""
+
+    def run(batches):
+        held, size = [], 0
+        for batch in chain(batches, [None]):
+            if held and (batch is None or size > CHUNK_BYTES):
+                words = b"\n".join(held)
+                grams, place, _ = spellings(words)
+                seen = np.bincount(place, minlength=len(grams))
+                for level, (keys, order, of_gram) in enumerate(questions(words, grams, shards)):
+                    if level != _WORDS:
+                        yield _by_shard(-1, level, keys[order], np.bincount(of_gram, seen, len(keys)).astype(np.uint32)[order], shards)
+                held, size = [], 0
+            if batch is not None:
+                held += batch.column(0).to_pylist()
+                size += batch.nbytes
+
+    return run
+
+
+def _by_shard(chunk: int, level: int, keys: np.ndarray, held: np.ndarray, shards: int) -> pa.RecordBatch:
+    cuts = np.searchsorted(_shard_of(level, keys, shards), np.arange(shards + 1))
+    return _questions_batch([(chunk, level, s, keys[a:b].tobytes(), held[a:b].tobytes(), None) for s, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if b > a])
+
+
 def ask(shards: int):
-    """Rows (chunk, level, shard, keys, counts, successors) of every chunk; spelling is learnt from its distinct training words.
+    """Rows (chunk, level, shard, keys, counts, successors) of every chunk; n-grams within words are asked for without counts.
 
     ``successors`` holds, for word pairs alone, how many triples begin with each
     pair, their successors and their counts.
@@ -231,15 +266,10 @@ def ask(shards: int):
     def run(batches):
         for row in _rows(batches):
             chunk, words, counts = row["chunk"], row["words"], np.frombuffer(row["counts"], np.uint32)
-            grams, place, word = spellings(words)
-            seen = np.bincount(place, counts[word] > 0, len(grams))
+            grams, _, _ = spellings(words)
             asked = questions(words, grams, shards)
-            for level, (keys, order, of_gram) in enumerate(asked):
-                held = counts if level == _WORDS else np.bincount(of_gram, seen, len(keys)).astype(np.uint32)
-                keys, held = keys[order], held[order]
-                cuts = np.searchsorted(_shard_of(level, keys, shards), np.arange(shards + 1))
-                yield _questions_batch([(chunk, level, s, keys[a:b].tobytes(), held[a:b].tobytes(), None)
-                                        for s, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if b > a])
+            for level, (keys, order, _) in enumerate(asked):
+                yield _by_shard(chunk, level, keys[order], counts[order] if level == _WORDS else np.zeros(len(keys), np.uint32), shards)
             tokens, training = unsqueeze(row["tokens"]), np.repeat(row["training"], row["sizes"])
             pairs, order, of_token, previous = word_pairs(asked[_WORDS][0], tokens, shards)
             triples, of_triple, inside = word_triples(asked[_WORDS][0], tokens, order, of_token, previous)
@@ -318,7 +348,9 @@ def score_texts(documents: DataFrame) -> DataFrame:
         F.sum("d.sizes"), F.sum(F.when(F.col("d.training"), F.col("d.sizes")))).first()
     every, tokens = (n or 0 for n in sizes)
     shards = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-every // SHARD_TOKENS))
-    asked = chunks.drop("documents").mapInArrow(ask(shards), "chunk long, level int, shard int, keys binary, counts binary, successors binary")
+    shape = "chunk long, level int, shard int, keys binary, counts binary, successors binary"
+    spelled = chunks.select("words", "counts").mapInArrow(training_words, "word binary").distinct().mapInArrow(learn_spelling(shards), shape)
+    asked = chunks.drop("documents").mapInArrow(ask(shards), shape).unionByName(spelled)
     (asked.groupBy("level", "shard").applyInPandas(answer, "chunk long, level int, shard int, answer binary, kinds long")
      .write.option("compression", "zstd").parquet(answer_path))
     answers = spark.read.parquet(answer_path)

@@ -192,6 +192,12 @@ def test_language_model_has_more_shards_for_more_tokens(spark, monkeypatch):
     assert used == [int(spark.conf.get("spark.sql.shuffle.partitions")), 21] and many == pytest.approx(few)
 
 
+def test_language_model_scores_do_not_depend_on_partitions(spark):
+    docs = documents(spark, [words(k % 7, 50) for k in range(40)] + ["zebra quilt"]).selectExpr("doc_id", "text", "doc_id < 40 as training")
+    one, many = ({r["doc_id"]: r["score"] for r in score_texts(docs.repartition(n)).collect()} for n in (1, 9))
+    assert one == pytest.approx(many)
+
+
 def test_anchors_meet_within_the_threshold():
     rng = np.random.default_rng(4)
     for bits in range(3):
