@@ -3,7 +3,8 @@
 Every document is the set of its character n-grams.  For each n-gram the
 log-count ratio r says how much more often toxic documents hold it than clean
 ones; a logistic regression is then fitted on features whose value is r instead
-of 1.  Only n-grams whose ratio differs clearly from zero take part.
+of 1.  Only n-grams whose ratio differs clearly from zero take part; where labels
+are too few for any to do so, the clearest ones do.
 
 Null and empty texts get the score of a text without any known n-gram.  Equal
 texts get equal scores.  With labels of one class only (or none) every score is
@@ -106,11 +107,12 @@ def _logistic(rows: np.ndarray, columns: np.ndarray, values: np.ndarray, labels:
 
 
 def fit_toxicity(documents: DataFrame, labels: DataFrame, per_class: int = 6_000, min_z: float = 4.0,
-                 max_features: int = 20_000) -> ToxicityModel:
+                 max_features: int = 20_000, least_features: int = 500) -> ToxicityModel:
     """Fit on at most ``per_class`` labelled documents (doc_id, toxic) of each class.
 
     N-gram counts are aggregated by Spark; the driver gets the ``max_features``
-    clearest n-grams and which of them each sampled document holds.
+    clearest n-grams and which of them each sampled document holds.  Where none
+    reaches ``min_z``, the ``least_features`` clearest ones are taken.
     """
     shares = labels.where("toxic in (0, 1)").groupBy("toxic").count().collect()
     totals = {int(r["toxic"]): r["count"] for r in shares}
@@ -133,8 +135,10 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, per_class: int = 6_000
         F.sum("toxic").alias("p"), (F.sum("held") - F.sum("toxic")).alias("q"))
     ratio = F.log((F.col("p") + 1) / (n1 + 2)) - F.log((F.col("q") + 1) / (n0 + 2))
     error = F.sqrt(1 / (F.col("p") + 1) + 1 / (F.col("q") + 1))
-    chosen = (counts.select("feature", ratio.alias("r"), F.abs(ratio / error).alias("z")).where(F.col("z") >= min_z)
-              .orderBy(F.desc("z"), "feature").limit(max_features).toPandas())
+    ranked = counts.select("feature", ratio.alias("r"), F.abs(ratio / error).alias("z")).orderBy(F.desc("z"), "feature")
+    chosen = ranked.where(F.col("z") >= min_z).limit(max_features).toPandas()
+    if chosen.empty:
+        chosen = ranked.limit(least_features).toPandas()
     features = chosen["feature"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(features)
     features, ratios = features[order], chosen["r"].to_numpy(float)[order]

@@ -123,6 +123,14 @@ def test_quality_learns_where_every_document_has_a_label(spark):
     assert min(r["score"] for r in rows if r["doc_id"] < 150) > max(r["score"] for r in rows if r["doc_id"] >= 150)
 
 
+def test_toxicity_learns_from_few_labels(spark):
+    texts = [words(k, 12) + " you grumblefink" * (k % 5 == 0) for k in range(40)]
+    docs = documents(spark, texts)
+    model = fit_toxicity(docs, docs.where("doc_id < 20").selectExpr("doc_id", "int(doc_id % 5 = 0) as toxic"))
+    scores = {r["doc_id"]: r["score"] for r in score_toxicity(docs, model).collect()}
+    assert min(scores[k] for k in range(20, 40, 5)) > max(s for k, s in scores.items() if k % 5)
+
+
 def test_languages(spark):
     rows = [(k, words(k, 40, of), name, None, 0) for k in range(40) for of, name in [("aeioukl", "xx") if k % 2 else ("strmnzü", "yy")]]
     profiles = learn_languages(spark.createDataFrame(rows, SCHEMA))
