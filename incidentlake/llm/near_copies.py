@@ -132,10 +132,10 @@ def near_copies(documents: DataFrame, shingle_words: int = 3, max_bits: int = MA
     prints = documents.select("doc_id", F.xxhash64("text").alias("text_hash"), text_column(
         lambda texts: fingerprints(texts, shingle_words).view(np.int64), "long").alias("fingerprint")).checkpoint()
     first = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first")).checkpoint()
-    pairs = links(first, max_bits)
-    named = (pairs.join(first.toDF("a", "u"), "a").join(first.toDF("b", "v"), "b").where("u is not null and v is not null").select("u", "v"))
-    component = first.join(connected_components(named), F.col("first") == F.col("node"), "left").select(
-        "fingerprint", F.coalesce("component", "first").alias("component_id"))
+    linked = connected_components(links(first, max_bits).toDF("u", "v"))
+    groups = first.join(linked, F.col("fingerprint") == F.col("node"), "left").select(
+        "fingerprint", "first", F.coalesce("component", "fingerprint").alias("group"))
+    component = groups.join(groups.groupBy("group").agg(F.min("first").alias("component_id")), "group").select("fingerprint", "component_id")
     return prints.join(component, "fingerprint").select("doc_id", "text_hash", "fingerprint", "component_id")
 
 

@@ -243,6 +243,18 @@ def test_near_copies_equal_brute_force(spark):
     assert keep_one_copy(twice).count() == 2 and keep_one_copy(documents(spark, [])).count() == 0
 
 
+def test_near_copies_link_through_missing_and_shared_ids(spark):
+    base = words(1, 400).split()
+    texts = [" ".join([*base[:k], f"edit{k}", *base[k + 1:]]) for k in range(300)]
+    prints = [int(p) for p in fingerprints(pa.array(texts))]
+    near = lambda a, b: (prints[a] ^ prints[b]).bit_count() <= 2
+    a, b, c = next((a, b, c) for b in range(300) for a in range(300) if near(a, b) for c in range(a) if near(b, c) and not near(a, c))
+    rows = near_copies(documents(spark, [texts[a], texts[b], texts[c]], [1, None, 2])).collect()
+    assert [r["component_id"] for r in rows] == [1, 1, 1]
+    shared = documents(spark, [texts[a], texts[b], words(77, 100)], [1, 5, 5])
+    assert sorted(r["text"] for r in keep_one_copy(shared).collect()) == sorted([texts[a], words(77, 100)])
+
+
 def test_contamination_equals_brute_force(spark):
     item = words(8, 14, "lmnop")
     texts = [f"{words(1, 20)} {item.upper()} {words(2, 20)}", " ".join(item.split()[3:12]), words(4, 30), f"so Short-Item ends {item} {item}", *ODD]
