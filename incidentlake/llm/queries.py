@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from incidentlake.llm.arrays import map_texts
+from incidentlake.llm.collocations import collocations
 from incidentlake.llm.decontamination import contamination, covered_words
 from incidentlake.llm.fingerprints import fingerprint, likeness, passages
 from incidentlake.llm.following import with_next_text
@@ -115,3 +116,8 @@ def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
     return found.select(
         "doc_id", *(F.expr(f"cast(size(filter(plain, m -> m.kind = '{k}')) as long)").alias(f"n_{k}") for k in KINDS),
         F.sha2(F.expr(listed.format("plain")).cast("binary"), 256).alias("base_sha256"), F.expr(listed.format("spans")).alias("spans"))
+
+
+def phrase_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The 2,000 best phrases of two to five words of every language, from all documents."""
+    return collocations(_table(spark, root, "documents"), longest=5, least=100, top=2_000)
