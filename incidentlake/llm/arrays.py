@@ -48,6 +48,17 @@ def slices(batch: pa.RecordBatch, text: str, max_bytes: int) -> Iterator[pa.Reco
         start = end
 
 
+def pieces(text: str, size: int) -> Iterator[str]:
+    """Cut a text into pieces of at most ``size`` characters, behind the last space or line end of each if it has one."""
+    start = 0
+    while len(text) - start > size:
+        end = max(text.rfind(" ", start, start + size), text.rfind("\n", start, start + size)) + 1
+        end = end if end > start else start + size
+        yield text[start:end]
+        start = end
+    yield text[start:]
+
+
 def text_column(function: Callable[[pa.Array], pa.Array], kind: str, text: str = "text", max_bytes: int = 4 << 20) -> Column:
     """A column of type ``kind`` that ``function`` computes from slices of a text column; other columns stay with their rows."""
     from pyspark.sql.pandas.types import to_arrow_type

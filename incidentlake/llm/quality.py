@@ -7,9 +7,8 @@ non-negative unbiased risk: the loss on unlabelled text taken as bad, less the
 share that good text must contribute to it, which may not fall below zero.
 
 Null and empty texts have a shape of zeros and get its score.  Equal texts get
-equal scores.  Without trusted documents every score is the class prior.  Where
-labels leave fewer documents unlabelled than are trusted, all documents stand in
-for unlabelled text, whatever their labels.
+equal scores.  Without trusted documents every score is the class prior.
+Unlabelled text is drawn from all documents, whatever their labels.
 """
 
 from __future__ import annotations
@@ -21,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from incidentlake.llm.arrays import code_points, map_texts, row_of, text_column
+from incidentlake.llm.arrays import code_points, map_texts, pieces, row_of, slices, text_column
 from incidentlake.llm.samples import labelled_sample, texts_of
 
 #: Kinds of characters: other letter or sign, lower case, upper case, digit, space, line end, sentence mark, symbol.
@@ -34,45 +33,52 @@ for _c in range(0x3000):
 WIDTH = 64 + 5
 
 
-def text_shape(text: pa.Array) -> np.ndarray:
-    """One row of features per text: square roots of shares of kind pairs, and word statistics."""
+def _counts(text: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """For each text: pairs of kinds; characters, letters, words and repeated words; hashes of distinct words and whose they are."""
     codes, offsets = code_points(text)
-    n, sizes = len(text), np.diff(offsets)
-    shape = np.zeros((n, WIDTH))
-    if not len(codes):
-        return shape
-    rows = row_of(offsets)
-    kinds = _KIND[np.minimum(codes, len(_KIND) - 1)].astype(np.int64)
+    n, rows = len(text), row_of(offsets).astype(np.int32)
+    kinds = _KIND[np.minimum(codes, len(_KIND) - 1)]
     same = rows[1:] == rows[:-1]
     pairs = np.bincount((rows[1:] * 64 + kinds[:-1] * 8 + kinds[1:])[same], minlength=n * 64).reshape(n, 64)
-    shape[:, :64] = np.sqrt(pairs / np.maximum(sizes, 1)[:, None])
-
     inside = (kinds != SPACE) & (kinds != LINE)
     begins = inside.copy()
     begins[1:] &= ~(inside[:-1] & same)
     starts = np.flatnonzero(begins)
     if not len(starts):
-        return shape
-    place = np.arange(len(codes))
-    place[starts[0]:] -= np.repeat(starts, np.diff(np.append(starts, len(codes))))
-    mixed = (codes.astype(np.uint64) + np.uint64(1)) * (2 * place.astype(np.uint64) + np.uint64(0x9E3779B97F4A7C15))
+        return pairs, np.column_stack((np.diff(offsets), np.zeros((n, 3), int))), np.zeros(0, np.uint64), np.zeros(0, np.int32)
+    place = np.arange(len(codes), dtype=np.uint64)
+    place[starts[0]:] -= np.repeat(starts, np.diff(np.append(starts, len(codes)))).astype(np.uint64)
+    mixed = (codes.astype(np.uint64) + np.uint64(1)) * (np.uint64(2) * place + np.uint64(0x9E3779B97F4A7C15))
     mixed = (mixed ^ (mixed >> np.uint64(31))) * inside
-    words = np.add.reduceat(mixed, starts)
-    owner = rows[starts]
-    count = np.bincount(owner, minlength=n)
-    some = np.maximum(count, 1)
-    repeated = np.bincount(owner[1:][(words[1:] == words[:-1]) & (owner[1:] == owner[:-1])], minlength=n)
+    words, owner = np.add.reduceat(mixed, starts), rows[starts]
+    again = owner[1:][(words[1:] == words[:-1]) & (owner[1:] == owner[:-1])]
     order = np.lexsort((words, owner))
     new = np.ones(len(order), bool)
     new[1:] = (words[order][1:] != words[order][:-1]) | (owner[order][1:] != owner[order][:-1])
-    distinct = np.bincount(owner[order][new], minlength=n)
-    letters = np.bincount(rows[inside], minlength=n)
-    shape[:, 64] = np.sqrt(repeated / some)
-    shape[:, 65] = distinct / some
-    shape[:, 66] = np.log1p(letters / some)
-    shape[:, 67] = np.log1p(count) / 10
-    shape[:, 68] = count > 0
-    return shape
+    sums = np.column_stack((np.diff(offsets), *(np.bincount(x, minlength=n) for x in (rows[inside], owner, again))))
+    return pairs, sums, words[order][new], owner[order][new]
+
+
+def text_shape(text: pa.Array, max_bytes: int = 1 << 20) -> np.ndarray:
+    """One row of features per text: square roots of shares of kind pairs, and word statistics.
+
+    A text of more than ``max_bytes`` is counted in pieces cut behind a space, and in the
+    middle of a word only if that word is as long as a piece.
+    """
+    shapes = [np.zeros((0, WIDTH))]
+    for part in slices(pa.RecordBatch.from_arrays([text], ["text"]), "text", max_bytes):
+        if part.num_rows == 1:
+            found = [_counts(pa.array([piece])) for piece in pieces(part.column(0)[0].as_py() or "", max_bytes)]
+            pairs, sums = (sum(f[i] for f in found) for i in (0, 1))
+            distinct = np.array([len(np.unique(np.concatenate([f[2] for f in found])))])
+        else:
+            pairs, sums, _, owner = _counts(part.column(0))
+            distinct = np.bincount(owner, minlength=part.num_rows)
+        size, letters, count, repeated = sums.T
+        some = np.maximum(count, 1)
+        shapes.append(np.column_stack((np.sqrt(pairs / np.maximum(size, 1)[:, None]), np.sqrt(repeated / some), distinct / some,
+                                       np.log1p(letters / some), np.log1p(count) / 10, count > 0)))
+    return np.concatenate(shapes)
 
 
 @dataclass
@@ -123,8 +129,7 @@ def fit_quality(documents: DataFrame, labels: DataFrame, prior: float | None = N
         seen = labels.where("quality in (0, 1)").agg(F.avg("quality").alias("share"), F.count("*").alias("n")).first()
         prior = ((seen["share"] or 0.0) * seen["n"] + 1) / (seen["n"] + 2)
     trusted = labelled_sample(labels.where("quality = 1"), "quality", per_class)
-    every = documents.select("doc_id", F.lit(0).alias("quality"))
-    unlabelled = labelled_sample(every.join(labels.select("doc_id"), "doc_id", "left_anti"), "quality", per_class)
+    unlabelled = labelled_sample(documents.select("doc_id", F.lit(0).alias("quality")), "quality", per_class)
 
     def shapes(sample: DataFrame) -> list[np.ndarray]:
         found = map_texts(
@@ -133,8 +138,6 @@ def fit_quality(documents: DataFrame, labels: DataFrame, prior: float | None = N
         return [np.array(found["shape"][found["label"] == c].tolist(), float).reshape(-1, WIDTH) for c in (0, 1)]
 
     rest, good = shapes(trusted.unionByName(unlabelled))
-    if len(rest) < min(len(good), per_class):
-        rest, _ = shapes(labelled_sample(every, "quality", per_class))
     if not len(good) or not len(rest):
         return QualityModel(prior, np.zeros(WIDTH), np.ones(WIDTH), np.zeros(WIDTH), float(np.log(prior / (1 - prior))))
     mean, spread = rest.mean(0), rest.std(0) + 1e-3
