@@ -114,7 +114,7 @@ def matches(documents: DataFrame, block: list[tuple], window: int) -> tuple[F.Co
         for text in _rows(texts):
             words = words_of(text)
             ranges, items = find_windows(words, *model.value)
-            result.append({"n_words": len(words), "ranges": [{"start": a, "end": b} for a, b in ranges], "items": sorted(items)})
+            result.append({"n_words": len(words), "ranges": [{"start": a, "end": b} for a, b in ranges], "items": sorted(i for i in items if i is not None)})
         return result
 
     return text_column(match, "struct<n_words:long,ranges:array<struct<start:int,end:int>>,items:array<long>>"), model
@@ -124,7 +124,7 @@ def contamination(documents: DataFrame, benchmark: DataFrame, window: int = 10)
     """``documents`` with ``n_words``, ``ranges`` and ``items``.
 
     ``ranges`` are the stretches of words (start, end) that lie inside windows
-    of benchmark items; ``items`` are the sorted ids of those items.  Columns of
+    of benchmark items; ``items`` are the sorted ids of those items, nulls left out.  Columns of
     these names are replaced.  The last block of items is matched when the
     result is read; each one before it takes a pass over the documents, whose
     hits go to the shared checkpoint folder.
@@ -135,7 +135,7 @@ def contamination(documents: DataFrame, benchmark: DataFrame, window: int = 10)
     for following in blocks:
         found, model = matches(documents, block, window)
         written.append(scratch_path(spark, f"benchmark-hits-{uuid4().hex}"))
-        (documents.select("text", found.alias("_found")).where(F.size("_found.items") > 0)
+        (documents.select("text", found.alias("_found")).where(F.size("_found.ranges") > 0)
          .select(F.sha2("text", 256).alias("_text"), "_found.ranges", "_found.items").write.parquet(written[-1]))
         model.destroy()
         block = following

@@ -22,10 +22,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from incidentlake.llm.arrays import code_points, map_texts, row_of
+from incidentlake.llm.arrays import code_points, map_texts, pieces, row_of, slices
 
 DIMENSIONS = 512
 ORDER = 3
+#: Documents times kinds of n-grams that are counted in one table; more documents are halved.
+TABLE = 1 << 21
 UNKNOWN = "und"
 
 
@@ -38,8 +40,25 @@ def letter_vectors(letters: np.ndarray) -> np.ndarray:
     return np.unpackbits(words.view(np.uint8), axis=1).astype(np.float32) * 2 - 1
 
 
-def text_vectors(text: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Unit vectors of texts, and whether each has a letter (else its vector is zero)."""
+def text_vectors(text: pa.Array, max_bytes: int = 1 << 20) -> tuple[np.ndarray, np.ndarray]:
+    """Unit vectors of texts, and whether each has a letter (else its vector is zero).
+
+    The n-grams of a text of more than ``max_bytes`` are added up piece by piece.
+    """
+    vectors, has_letter = [np.zeros((0, DIMENSIONS), np.float32)], [np.zeros(0, bool)]
+    for part in slices(pa.RecordBatch.from_arrays([text], ["text"]), "text", max_bytes):
+        if part.num_rows == 1:
+            found = [_bundles(pa.array([piece])) for piece in pieces(part.column(0)[0].as_py() or "", max_bytes)]
+            found = sum(v for v, _ in found), np.any([h for _, h in found], axis=0)
+        else:
+            found = _bundles(part.column(0))
+        vectors.append(found[0] / np.maximum(np.linalg.norm(found[0], axis=1, keepdims=True), 1e-9))
+        has_letter.append(found[1])
+    return np.concatenate(vectors), np.concatenate(has_letter)
+
+
+def _bundles(text: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Sums of the n-gram vectors of each text, and whether it has a letter."""
     codes, offsets = code_points(pc.utf8_lower(pc.fill_null(text, "")))
     n, rows = len(text), row_of(offsets)
     present = np.unique(codes)
@@ -60,13 +79,18 @@ def text_vectors(text: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         grams = grams * base + codes[k:len(codes) - ORDER + 1 + k]
     whole = owner == rows[ORDER - 1:]
     index, kinds = pd.factorize(grams[whole])
+    if n > 1 and n * len(kinds) > TABLE:
+        halves = _bundles(text.slice(0, n // 2)), _bundles(text.slice(n // 2))
+        return np.concatenate([v for v, _ in halves]), has_letter
     letters = letter_vectors(np.concatenate(([32], present)))
-    bound = np.ones((len(kinds), DIMENSIONS), np.float32)
-    for k in range(ORDER):
-        bound *= np.roll(letters, ORDER - 1 - k, axis=1)[kinds // base ** (ORDER - 1 - k) % base]
     counts = np.bincount(owner[whole] * len(kinds) + index, minlength=n * len(kinds)).reshape(n, len(kinds)).astype(np.float32)
-    vectors = counts @ bound
-    return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9), has_letter
+    for start in range(0, len(kinds), 1 << 13):
+        some = kinds[start:start + (1 << 13)]
+        bound = np.ones((len(some), DIMENSIONS), np.float32)
+        for k in range(ORDER):
+            bound *= np.roll(letters, ORDER - 1 - k, axis=1)[some // base ** (ORDER - 1 - k) % base]
+        vectors += counts[:, start:start + len(some)] @ bound
+    return vectors, has_letter
 
 
 @dataclass

@@ -19,6 +19,8 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from incidentlake.llm.expressions import running_sums
+
 KINDS = ("email", "ip", "card", "phone")
 
 #: Plain forms.  Possessive repeats and the checks before a match keep the search linear in long runs.
@@ -67,18 +69,19 @@ def matches(text: str, pattern: str, kind: str) -> Column:
 
     The lengths of the matches and of the gaps between them give the positions.
     """
-    quoted, needed = (p.replace("\\", "\\\\") for p in (pattern, _NEEDS[kind]))
-    return F.expr(f"""
-        if({text} rlike '{needed}',
-           aggregate(
-             arrays_zip(split({text}, '{quoted}', -1), regexp_extract_all({text}, '{quoted}', 0)),
-             named_struct('at', 0, 'found', cast(array() as array<struct<kind:string,start:int,end:int,text:string>>)),
-             (s, p) -> named_struct(
-               'at', s.at + length(p['0']) + coalesce(length(p['1']), 0),
-               'found', if(p['1'] is null, s.found, array_append(s.found, named_struct(
-                   'kind', '{kind}', 'start', s.at + length(p['0']), 'end', s.at + length(p['0']) + length(p['1']), 'text', p['1'])))),
-             s -> s.found),
-           cast(array() as array<struct<kind:string,start:int,end:int,text:string>>))""")
+    kinds = "array<struct<kind:string,start:int,end:int,text:string>>"
+    column, hit = F.col(text), lambda p: p["1"]
+    pairs = F.arrays_zip(F.split(column, pattern, -1).alias("0"), F.regexp_extract_all(column, F.lit(pattern), F.lit(0)).alias("1"))
+
+    def placed(pairs: Column) -> Column:
+        before = running_sums(F.transform(pairs, lambda p: F.length(p["0"]) + F.coalesce(F.length(hit(p)), F.lit(0))))
+        found = F.zip_with(pairs, F.slice(before, 1, F.size(pairs)), lambda p, at: F.struct(
+            F.lit(kind).alias("kind"), (at + F.length(p["0"])).cast("int").alias("start"),
+            (at + F.length(p["0"]) + F.length(hit(p))).cast("int").alias("end"), hit(p).alias("text")))
+        return F.filter(found, lambda m: m["text"].isNotNull())
+
+    bound = F.transform(F.array(pairs), placed)[0]  # the patterns run once
+    return F.when(column.rlike(_NEEDS[kind]), bound.cast(kinds)).otherwise(F.array().cast(kinds))
 
 
 def _features(text: str) -> str:

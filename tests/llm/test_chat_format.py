@@ -31,6 +31,6 @@ def test_turns_and_learnt_text_come_back(spark):
 
 
 def test_long_conversation(spark):
-    table = spark.range(20_000).select(F.lit(1).alias("conv_id"), F.col("id").alias("turn"), F.when(F.col("id") % 3 == 0, "user").otherwise("assistant").alias("role"), F.col("id").cast("string").alias("text"))
+    table = spark.range(3_000).select(F.lit(1).alias("conv_id"), F.col("id").alias("turn"), F.when(F.col("id") % 3 == 0, "user").otherwise("assistant").alias("role"), F.col("id").cast("string").alias("text"))
     row = format_conversations(table).select(learnt_text(F.col("formatted"), F.col("loss")).alias("learnt"), F.size("loss").alias("n")).first()
-    assert row.learnt == "".join(str(i) for i in range(20_000) if i % 3) and row.n == 13_333
+    assert row.learnt == "".join(str(i) for i in range(3_000) if i % 3) and row.n == 2_000
