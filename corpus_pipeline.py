@@ -35,7 +35,7 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def clean_of_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold ten consecutive words of a benchmark item."""
     found = contamination(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), window=10)
-    return found.where(F.size("items") == 0).select(docs.columns)
+    return found.where(F.size("ranges") == 0).select(docs.columns)
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
