@@ -97,6 +97,28 @@ def regression_report(scored: DataFrame, label: str = "actual", prediction: str
                       "mape_plus1", "mape_max1", "mape_y", "residual_mean", "residual_std")
 
 
+def regression_scores(scored: DataFrame, by: list[str], label: str = "actual", prediction: str = "prediction") -> DataFrame:
+    """n, MAE, RMSE and R2 (null when the labels are constant) of each group of rows."""
+    y, p = F.col(label).cast("double"), F.col(prediction).cast("double")
+    agg = scored.groupBy(*by).agg(F.count(F.lit(1)).alias("n"), F.avg(F.abs(y - p)).alias("mae"), F.avg((y - p) * (y - p)).alias("_mse"), F.var_pop(y).alias("_var"))
+    return agg.select(*by, "n", "mae", F.sqrt("_mse").alias("rmse"), F.when(F.col("_var") > 0, 1 - F.col("_mse") / F.col("_var")).alias("r2"))
+
+
+def weighted_scores(scored: DataFrame, by: list[str], label: str = "label", prediction: str = "prediction") -> DataFrame:
+    """n, accuracy, and F1 weighted by support and averaged over classes, for each group of rows.
+
+    The F1 of a class that is never predicted is 0.
+    """
+    pairs = scored.groupBy(*by, F.col(label).alias("l"), F.col(prediction).alias("p")).agg(F.count(F.lit(1)).alias("c"))
+    hit = F.when(F.col("l") == F.col("p"), F.col("c")).otherwise(0)
+    sides = pairs.select(*by, F.col("l").alias("class"), F.col("c").alias("support"), F.lit(0).alias("predicted"), hit.alias("hits")).unionByName(
+        pairs.select(*by, F.col("p").alias("class"), F.lit(0).alias("support"), F.col("c").alias("predicted"), F.lit(0).alias("hits")))
+    classes = sides.groupBy(*by, "class").agg(*(F.sum(c).alias(c) for c in ("support", "predicted", "hits")))
+    f1 = 2 * F.col("hits") / (F.col("support") + F.col("predicted"))
+    return classes.groupBy(*by).agg(F.sum("support").alias("n"), (F.sum("hits") / F.sum("support")).alias("accuracy"),
+                                    (F.sum(f1 * F.col("support")) / F.sum("support")).alias("weighted_f1"), F.avg(f1).alias("macro_f1"))
+
+
 def leaderboard(scored_long: DataFrame, model: str = "model", label: str = "actual",
                 prediction: str = "prediction") -> DataFrame:
     """MAE, RMSE and R2 per model over a long table of (model, actual, prediction); rank 1 = lowest MAE."""

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-FORECAST_SCHEMA = ("series string, ds date, horizon int, yhat double, yhat_lower double, yhat_upper double, "
+FORECAST_SCHEMA = ("series string, origin date, ds date, horizon int, yhat double, yhat_lower double, yhat_upper double, "
                    "is_future boolean")
 
 
@@ -37,88 +37,82 @@ def decompose(series: DataFrame, value: str = "total_cases", period_col: str = "
 
 
 def forecaster(horizon: int = 12, mode: str = "multiplicative", n_changepoints: int = 10, fourier_order: int = 3,
-               trend_prior: float = 0.05, season_prior: float = 10.0, interval: float = 0.8,
-               holdout: int = 0, end_ds=None):
+               trend_prior: float = 0.05, season_prior: float = 10.0, interval: float = 0.8, holdout: int = 0):
     """Build the per-series fitting function for ``applyInPandas``.
 
     The model is y ~ intercept + slope*t + sum of changepoint hinges + yearly
     Fourier terms, fitted by least squares with ridge penalties 1/prior on the
     hinge and Fourier coefficients (loose analogues of trend and season
-    priors).  ``multiplicative`` fits log(1 + y).  The interval is the
-    residual spread times the normal quantile of ``interval``.  With
-    ``holdout > 0`` the last ``holdout`` months are left out of the fit and
-    returned as scored rows (is_future false, horizon = months after the fit
-    end).  ``end_ds`` moves the first forecast month past the series' own end.
+    priors).  ``multiplicative`` fits log(1 + y).
+
+    The interval is calibrated on the past: the model is refitted as of up to
+    eight earlier months, half a year apart, and its errors there set how far
+    off the forecast may be.  It is never narrower than the spread of the
+    residuals asks.  With ``holdout > 0`` the last ``holdout`` months take no
+    part in any fit and are returned as scored rows (is_future false).
+
+    Columns ``mode``, ``trend_prior`` and ``season_prior`` of a series override
+    the arguments, and ``end`` moves the last known month past the series' own.
     """
     from statistics import NormalDist
     z = NormalDist().inv_cdf(0.5 + interval / 2)
+    defaults = {"mode": mode, "trend_prior": trend_prior, "season_prior": season_prior}
+    columns = ["series", "origin", "ds", "horizon", "yhat", "yhat_lower", "yhat_upper", "is_future"]
 
     def fit_one(pdf):
         import numpy as np
         import pandas as pd
         pdf = pdf.sort_values("ds")
-        key = str(pdf["series"].iloc[0])
-        ds = pd.to_datetime(pdf["ds"]).dt.to_period("M")
-        y_all = pdf["y"].astype(float).to_numpy()
-        n_fit = len(y_all) - holdout
-        if n_fit < 3:
-            return pd.DataFrame(columns=["series", "ds", "horizon", "yhat", "yhat_lower", "yhat_upper", "is_future"])
-        start = ds.iloc[0]
-        t_all = np.array([(p - start).n for p in ds], dtype=float)
-        scale = max(t_all[n_fit - 1], 1.0)
-
-        def design(t, months):
-            tt = t / scale
-            cps = np.linspace(0, 0.8, n_changepoints + 2)[1:-1]
-            cols = [np.ones_like(tt), tt] + [np.maximum(tt - c, 0) for c in cps]
-            for k in range(1, fourier_order + 1):
-                cols += [np.sin(2 * np.pi * k * months / 12), np.cos(2 * np.pi * k * months / 12)]
-            return np.column_stack(cols)
-
-        months_all = np.array([p.month for p in ds], dtype=float)
-        X = design(t_all[:n_fit], months_all[:n_fit])
-        y = y_all[:n_fit]
-        target = np.log1p(np.maximum(y, 0)) if mode == "multiplicative" else y
-        pen = np.zeros(X.shape[1])
-        pen[2:2 + n_changepoints] = 1.0 / trend_prior
-        pen[2 + n_changepoints:] = 1.0 / season_prior
-        A = X.T @ X + np.diag(pen)
-        beta = np.linalg.solve(A + 1e-9 * np.eye(len(pen)), X.T @ target)
-        resid = target - X @ beta
-        sigma = float(np.sqrt(np.sum(resid ** 2) / max(len(resid) - 1, 1)))
-        last = ds.iloc[n_fit - 1]
-        rows = []
-        if holdout:
-            end = last
-            t_h, m_h = t_all[n_fit:], months_all[n_fit:]
-            periods = list(ds.iloc[n_fit:])
-        else:
-            end = pd.Period(end_ds, freq="M") if end_ds is not None else ds.iloc[-1]
-            periods = [end + h for h in range(1, horizon + 1)]
-            t_h = np.array([(p - start).n for p in periods], dtype=float)
-            m_h = np.array([p.month for p in periods], dtype=float)
-        fitted_hist = X @ beta
-        Xh = design(t_h, m_h)
-        pred = Xh @ beta
-        def back(v):
-            return np.expm1(v) if mode == "multiplicative" else v
-        for i, p in enumerate(periods):
-            c, lo, hi = back(pred[i]), back(pred[i] - z * sigma), back(pred[i] + z * sigma)
-            c, lo, hi = max(c, 0.0), max(lo, 0.0), max(hi, 0.0)
-            rows.append((key, p.to_timestamp().date(), (p - end).n, c, min(lo, c), max(hi, c), not holdout))
-        if not holdout:
-            for i, p in enumerate(ds.iloc[:n_fit]):
-                c, lo, hi = back(fitted_hist[i]), back(fitted_hist[i] - z * sigma), back(fitted_hist[i] + z * sigma)
-                rows.append((key, p.to_timestamp().date(), (p - last).n, max(c, 0.0), max(min(lo, c), 0.0),
-                             max(hi, c, 0.0), False))
-        return pd.DataFrame(rows, columns=["series", "ds", "horizon", "yhat", "yhat_lower", "yhat_upper", "is_future"])
+        setting = {k: pdf[k].iloc[0] if k in pdf else v for k, v in defaults.items()}
+        number = lambda dates: (lambda d: d.dt.year * 12 + d.dt.month - 1)(pd.to_datetime(dates)).to_numpy()
+        month, y = number(pdf["ds"]), pdf["y"].astype(float).to_numpy()
+        known = len(y) - holdout
+        if known < 3:
+            return pd.DataFrame(columns=columns)
+        logs = setting["mode"] == "multiplicative"
+        target = np.log1p(np.maximum(y, 0)) if logs else y
+        penalty = np.concatenate(([0, 0], np.full(n_changepoints, 1 / setting["trend_prior"]), np.full(2 * fourier_order, 1 / setting["season_prior"])))
+
+        def design(at, n):
+            t = (at - month[0]) / max(month[n - 1] - month[0], 1)
+            bends = np.linspace(0, 0.8, n_changepoints + 2)[1:-1]
+            waves = 2 * np.pi * np.arange(1, fourier_order + 1) * (at[:, None] % 12 + 1) / 12
+            return np.column_stack((np.ones_like(t), t, np.maximum(t[:, None] - bends, 0), np.sin(waves), np.cos(waves)))
+
+        def predict(n, at):
+            """The target at some months, from the first n months of the series."""
+            x = design(month[:n], n)
+            return design(at, n) @ np.linalg.solve(x.T @ x + np.diag(penalty + 1e-9), x.T @ target[:n])
+
+        fitted = predict(known, month[:known])
+        spread = z * float(np.sqrt(np.sum((target[:known] - fitted) ** 2) / max(known - 1, 1)))
+        last = number(pdf["end"].iloc[:1])[0] if "end" in pdf else month[known - 1]
+        ahead = month[known:] if holdout else last + np.arange(1, horizon + 1)
+
+        steps, errors = [np.zeros(0)], [np.zeros(0)]
+        for n in range(known - 6, max(known - 49, 35), -6):
+            later = slice(n, min(n + 24, known))
+            steps.append(month[later] - month[n - 1])
+            errors.append(np.abs(target[later] - predict(n, month[later])))
+        steps, errors = np.concatenate(steps), np.concatenate(errors)
+        near, far = (np.quantile(e, interval) if len(e) else 0.0 for e in (errors[steps <= 12], errors))
+        width = np.maximum(np.where(ahead - month[known - 1] <= 12, near, max(near, far)), spread)
+
+        def rows(at, centre, width, future):
+            bounds = [np.maximum(np.expm1(v) if logs else v, 0.0) for v in (centre, centre - width, centre + width)]
+            date = lambda m: pd.to_datetime({"year": m // 12, "month": m % 12 + 1, "day": 1}).dt.date
+            return pd.DataFrame({"series": str(pdf["series"].iloc[0]), "origin": date(np.full(len(at), last)), "ds": date(at), "horizon": at - last,
+                                 "yhat": bounds[0], "yhat_lower": bounds[1], "yhat_upper": bounds[2], "is_future": future})
+
+        out = rows(ahead, predict(known, ahead), width, not holdout)
+        return out if holdout else pd.concat((out, rows(month[:known], fitted, spread, False)))
 
     return fit_one
 
 
-def fit_forecasts(series: DataFrame, **kwargs) -> DataFrame:
+def fit_forecasts(series: DataFrame, by=("series",), **kwargs) -> DataFrame:
     """Forecast rows (future and in-sample) for every series of (series, ds, y)."""
-    return series.groupBy("series").applyInPandas(forecaster(**kwargs), FORECAST_SCHEMA)
+    return series.groupBy(*by).applyInPandas(forecaster(**kwargs), FORECAST_SCHEMA)
 
 
 # MacKinnon (2010) response-surface coefficients for the Dickey-Fuller test with a constant:

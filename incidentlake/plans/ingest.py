@@ -25,7 +25,7 @@ from incidentlake.functions.text import NOT_REPORTED, clean_text, normalize_miss
 from incidentlake.sources.tables import read_table
 from incidentlake.sources.workbooks import (
     POLICE_HEADER_ALIASES, category_token, data_rows, detect_headers, extract_fields, file_stem,
-    file_year, files_without_header, map_category, with_field_positions,
+    file_year, map_category, with_field_positions,
 )
 from incidentlake.taxonomy import CAPITAL_CODE, REGION_CODE, REGION_NAME
 
@@ -47,7 +47,8 @@ def police_candidates(cells: DataFrame, headers: DataFrame | None = None) -> Dat
     rows = data_rows(cells, headers)
     v = extract_fields(rows, POLICE_HEADER_ALIASES)
     # Raw fields and date parts are materialised first so each cell is read once.
-    raw = rows.select("file_name", "row_idx", "file_year", "category", *[c.alias(f"raw_{k}") for k, c in v.items()])
+    named = F.exists(F.arrays_zip("cells", "header"), lambda x: x["cells"].isNotNull() & x["header"].isNotNull())
+    raw = rows.select("file_name", "row_idx", "file_year", "category", named.alias("in_named_column"), *[c.alias(f"raw_{k}") for k, c in v.items()])
     raw = raw.withColumn("date_parts", date_parts(F.col("raw_date")))
     return raw.select(
         "file_name", "row_idx",
@@ -60,6 +61,7 @@ def police_candidates(cells: DataFrame, headers: DataFrame | None = None) -> Dat
         clean_text(F.col("raw_gender")).alias("gender"),
         normalize_missing(F.col("raw_age_group"), empty_is_missing=True).alias("age_group"),
         to_number(F.col("raw_weight")).alias("weight"),
+        "in_named_column",
     )
 
 
@@ -84,25 +86,22 @@ def police_incidents(cells: DataFrame, region_name: str | None = REGION_NAME,
     return df.select(*cols)
 
 
-def police_rejections(cells: DataFrame, region_name: str | None = REGION_NAME) -> DataFrame:
-    """Rows removed by each rule, applied in order (department, age, gender, weight)."""
-    df = police_candidates(cells)
-    dept_ok = F.lit(True) if region_name is None else (F.col("department") == region_name.upper()).eqNullSafe(True)
-    age_ok = F.col("age_group") != NOT_REPORTED
-    gender_ok = F.col("gender").isNotNull()
-    weight_ok = F.col("weight").isNotNull()
-    return df.agg(
-        F.count_if(~dept_ok).alias("other_department"),
-        F.count_if(dept_ok & ~age_ok).alias("age_not_reported"),
-        F.count_if(dept_ok & age_ok & ~gender_ok).alias("gender_null"),
-        F.count_if(dept_ok & age_ok & gender_ok & ~weight_ok).alias("weight_unparseable"),
-        F.count_if(dept_ok & age_ok & gender_ok & weight_ok).alias("kept"),
-    )
-
+def police_rejections(cells: DataFrame, region_name: str = REGION_NAME) -> DataFrame:
+    """Data rows of each workbook by the first rule that removes them, in the order department, age, gender, weight.
 
-def police_files_without_header(cells: DataFrame) -> DataFrame:
-    cells = cells.select("file_name", "row_idx", "cells")
-    return files_without_header(cells, detect_headers(cells))
+    Workbooks without a header row, or that lose every row, have a row too.
+    """
+    keeps = {"department": F.col("department") == region_name.upper(), "age": F.col("age_group") != NOT_REPORTED,
+             "gender": F.col("gender").isNotNull(), "weight": F.col("weight").isNotNull()}
+    fate = F.lit("kept")
+    for rule, passes in reversed(keeps.items()):
+        fate = F.when(F.coalesce(passes, F.lit(False)), fate).otherwise(F.lit(f"removed_{rule}"))
+    fates = [*(f"removed_{rule}" for rule in keeps), "kept"]
+    headers = detect_headers(cells.select("file_name", "row_idx", "cells"))
+    counts = (police_candidates(cells, headers).where("in_named_column").groupBy("file_name")
+              .agg(F.count(F.lit(1)).alias("data_rows"), *(F.count_if(fate == f).alias(f) for f in fates)))
+    found = cells.groupBy("file_name").agg(F.lit(1)).select("file_name").join(headers.select("file_name", F.lit(1).alias("has_header")), "file_name", "left")
+    return found.join(counts, "file_name", "left").fillna(0).select("file_name", "has_header", "data_rows", *fates)
 
 
 def ingest_police_workbooks(spark: SparkSession, root: str) -> DataFrame:
@@ -297,6 +296,17 @@ def exposure_by_year(expo: DataFrame) -> DataFrame:
     return expo.groupBy("entity_code", "year").agg(F.sum("population").alias("population"))
 
 
+def population_structure(expo: DataFrame) -> DataFrame:
+    """One row per entity and year: population by gender and age group, totals, and the share of each age group."""
+    groups = [name for _, name in AGE_GROUPS]
+    cells = {f"{g}_{a}".lower(): F.coalesce(F.sum(F.when((F.col("gender") == g) & (F.col("age_group") == a), F.col("population"))), F.lit(0)).cast("long")
+             for g in ("FEMENINO", "MASCULINO") for a in groups}
+    by_age = {f"population_{a}".lower(): F.col(f"femenino_{a.lower()}") + F.col(f"masculino_{a.lower()}") for a in groups}
+    df = expo.groupBy("entity_code", "year").agg(*(c.alias(n) for n, c in cells.items())).withColumns(by_age)
+    df = df.withColumn("population", sum((F.col(c) for c in by_age), F.lit(0)).cast("long"))
+    return df.withColumns({f"share_{a}".lower(): F.when(F.col("population") != 0, F.col(f"population_{a}".lower()) / F.col("population")) for a in groups})
+
+
 def ingest_population(spark: SparkSession, root: str) -> DataFrame:
     return exposure(read_table(spark, root, "population_rows"))
 
@@ -339,6 +349,15 @@ def polygon_parts(municipalities: DataFrame, region_code: str = REGION_CODE) ->
     )
 
 
+def outer_rings(municipalities: DataFrame, region_code: str = REGION_CODE) -> DataFrame:
+    """(entity_code, part, ring): the outer ring of each polygon part as text, with its numbers as they were written."""
+    coordinates = F.regexp_extract(F.regexp_replace("geometry", r"\s+", ""), r'"coordinates":([\[\]0-9eE+.,-]*\])', 1)
+    points = F.regexp_replace(coordinates, r"\[([^\[\]]*)\]", "($1)")  # brackets are left for rings and polygons only
+    rings = F.regexp_extract_all(points, F.lit(r"(?<=\[)\[\([^\[\]]*\]"), F.lit(0))  # a hole follows a comma
+    return (municipalities.where((F.col("dpto_ccdgo") == region_code) & F.col("geometry").isNotNull())
+            .select(F.col("mpio_ccnct").alias("entity_code"), F.posexplode(rings).alias("part", "ring")).withColumn("ring", F.translate("ring", "()", "[]")))
+
+
 def ingest_geography(spark: SparkSession, root: str) -> DataFrame:
     return entities(read_table(spark, root, "municipalities"))
 

@@ -65,17 +65,17 @@ def backfill(police: DataFrame, open_data: DataFrame, rules=BACKFILL_RULES) -> D
     return kept.drop("_y").unionByName(slices.drop("_y", "mode"))
 
 
-def backfill_report(police: DataFrame, open_data: DataFrame, rules=BACKFILL_RULES) -> DataFrame:
-    """Rows appended and police rows replaced by each rule."""
-    spark = police.sparkSession
-    p, o = _as_facts(police, open_data)
-    r = _rules_frame(spark, rules)
-    sec = (o.groupBy("category", F.year("incident_date").alias("year")).agg(F.count(F.lit(1)).alias("appended")))
-    pri = (p.groupBy("category", F.year("incident_date").alias("year")).agg(F.count(F.lit(1)).alias("police_rows")))
-    out = r.join(sec, ["category", "year"], "left").join(pri, ["category", "year"], "left")
-    appended = F.coalesce(F.col("appended"), F.lit(0))
-    replaced = F.when((F.col("mode") == "replace") & (appended > 0), F.coalesce(F.col("police_rows"), F.lit(0))).otherwise(0)
-    return out.select("category", "year", "mode", appended.alias("appended"), replaced.alias("replaced"))
+def backfill_effects(police: DataFrame, open_data: DataFrame, rules=BACKFILL_RULES) -> DataFrame:
+    """Rows and cases of the police slice of each rule, of what open data adds, and of what that replaces."""
+    slices = _rules_frame(police.sparkSession, rules).withColumn("mode", F.upper("mode"))
+    for side, facts in (("police", police), ("appended", open_data)):
+        sums = facts.groupBy("category", F.year("incident_date").alias("year")).agg(
+            F.count(F.lit(1)).alias(f"{side}_rows"), F.sum("weight").alias(f"{side}_cases"))
+        slices = slices.join(sums, ["category", "year"], "left")
+    slices = slices.fillna(0)
+    replaced = lambda c: F.when((F.col("mode") == "REPLACE") & (F.col("appended_rows") > 0), F.col(c)).otherwise(F.lit(0))
+    return slices.select("category", "year", "mode", "police_rows", "police_cases", F.col("appended_rows").alias("rows_appended"),
+                         F.col("appended_cases").alias("cases_appended"), replaced("police_rows").alias("rows_replaced"), replaced("police_cases").alias("cases_replaced"))
 
 
 def with_calendar(facts: DataFrame, holidays: DataFrame) -> DataFrame:
@@ -98,21 +98,20 @@ def monthly_panel(gold: DataFrame, ents: DataFrame, expo: DataFrame, settlements
                   categories=CATEGORIES) -> DataFrame:
     """Entity x month panel over every entity of the dimension.
 
-    One aggregate computes the totals, the category pivot and the day-type
-    counts in a single pass (partial aggregation absorbs hot entities).  An
-    entity without incidents keeps one row with null period and zero counts.
+    Incidents are summed by category first (partial aggregation absorbs hot
+    entities); the small result is then turned into columns.  An entity without
+    incidents keeps one row with null period and zero counts.
     """
     dim = F.broadcast(ents.select("entity_code", "entity_name", "area_km2"))
     inc = gold.filter(F.col("incident_date").isNotNull()).join(dim.select("entity_code"), "entity_code", "left_semi")
-    w = F.col("weight")
-    aggs = [F.sum(w).alias("total_cases")]
-    aggs += [F.sum(F.when(F.col("category") == c, w).otherwise(F.lit(0.0))).alias(f"cases_{suffix(c)}")
-             for c in categories]
-    aggs += [F.sum(1 - F.col("is_weekend")).cast("long").alias("weekday_rows"),
-             F.sum("is_weekend").cast("long").alias("weekend_rows"),
-             F.sum("is_holiday").cast("long").alias("holiday_rows"),
-             F.sum("is_working_day").cast("long").alias("working_day_rows")]
-    agg = inc.groupBy("entity_code", "year", "month").agg(*aggs)
+    keys, days = ["entity_code", "year", "month"], ["weekend_rows", "holiday_rows", "working_day_rows"]
+    by_category = inc.groupBy(*keys, "category").agg(
+        F.sum("weight").alias("cases"), F.count(F.lit(1)).alias("rows"),
+        F.sum("is_weekend").alias("weekend_rows"), F.sum("is_holiday").alias("holiday_rows"), F.sum("is_working_day").alias("working_day_rows"))
+    agg = by_category.groupBy(*keys).agg(
+        F.sum("cases").alias("total_cases"),
+        *[F.sum(F.when(F.col("category") == c, F.col("cases")).otherwise(0.0)).alias(f"cases_{suffix(c)}") for c in categories],
+        F.sum(F.col("rows") - F.col("weekend_rows")).alias("weekday_rows"), *[F.sum(c).alias(c) for c in days])
     panel = agg.join(dim, "entity_code", "right")
     zero = {c: F.coalesce(F.col(c), F.lit(0.0)) for c in ["total_cases"] + [f"cases_{suffix(c)}" for c in categories]}
     zero.update({c: F.coalesce(F.col(c), F.lit(0)).cast("long")
@@ -400,6 +399,10 @@ class Layers:
     def exposure(self) -> DataFrame:
         return ingest.exposure(self.table("population_rows"))
 
+    @cached_property
+    def structure(self) -> DataFrame:
+        return ingest.population_structure(self.exposure)
+
     @cached_property
     def entities(self) -> DataFrame:
         return ingest.entities(self.table("municipalities"))

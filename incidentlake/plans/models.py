@@ -21,13 +21,13 @@ from pyspark.ml.regression import LinearRegression, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from incidentlake.functions.numbers import finite_or_null
+from incidentlake.functions.numbers import finite_or_null, rate_per
 from incidentlake.operators import ml
 from incidentlake.operators.evaluation import classification_report, regression_report, roc_points
-from incidentlake.operators.stats import with_scalars
+from incidentlake.operators.stats import unpivot, with_scalars
 from incidentlake.plans.analysis import PANEL_KEYS, hash_split, stratified
 from incidentlake.plans.layers import Layers, dominant_trailing
-from incidentlake.plans.reports import trends
+from incidentlake.plans.reports import composition, trends
 from incidentlake.session import scratch_path
 from incidentlake.taxonomy import CATEGORIES, suffix
 
@@ -46,26 +46,40 @@ def write_metrics(spark: SparkSession, metrics: DataFrame, path: str) -> None:
 
 # ---------------------------------------------------------------- clustering inputs
 
-ENTITY_CLUSTER_FEATURES = ["total_cases", "rate_total", "cases_per_km2", "settlements_per_km2", "share_hurtos",
-                           "share_lesiones", "share_violencia_intrafamiliar", "log_population", "log_density",
-                           "log_area", "log_total"]
+CLUSTER_RATES = ("HURTOS", "LESIONES", "VIOLENCIA INTRAFAMILIAR", "HOMICIDIOS", "AMENAZAS")
+AGE_SHARES = ["share_menores", "share_adolescentes", "share_adultos"]
+ENTITY_CLUSTER_FEATURES = ["rate_total", *(f"rate_{suffix(c)}" for c in CLUSTER_RATES), "log_density", "log_area", "settlements_per_km2", *AGE_SHARES]
 
 
-def robust_scaled(df: DataFrame, features: list[str]) -> DataFrame:
-    """Median-filled (also for +/-inf) and robust-scaled features: (x - median) / IQR, IQR 0 as 1."""
+def median_filled(df: DataFrame, features: list[str]) -> DataFrame:
+    """Features with their column's median in place of null and infinite values."""
     clean = df.withColumns({c: finite_or_null(F.col(c).cast("double")) for c in features})
-    med = clean.agg(*[F.percentile(c, [0.25, 0.5, 0.75]).alias(f"_q_{c}") for c in features])
-    out = with_scalars(clean, med)
-    cols = {}
-    for c in features:
-        q = F.col(f"_q_{c}")
-        iqr = q[2] - q[0]
-        cols[c] = (F.coalesce(F.col(c), q[1]) - q[1]) / F.when((iqr == 0) | iqr.isNull(), F.lit(1.0)).otherwise(iqr)
-    return out.withColumns(cols).drop(*[f"_q_{c}" for c in features])
+    medians = clean.agg(*[F.median(c).alias(f"_m_{c}") for c in features])
+    return with_scalars(clean, medians).withColumns({c: F.coalesce(F.col(c), F.col(f"_m_{c}")) for c in features}).drop(*[f"_m_{c}" for c in features])
+
+
+def quartiles(df: DataFrame, features: list[str]) -> DataFrame:
+    """One row with the interpolated quartiles of each feature."""
+    return df.agg(*[F.percentile(c, [0.25, 0.5, 0.75]).alias(f"q_{c}") for c in features])
+
+
+def robust_scaled(df: DataFrame, features: list[str]) -> DataFrame:
+    """(x - median) / IQR of features without gaps; an IQR of 0 counts as 1."""
+    spread = lambda q: F.when(q[2] == q[0], F.lit(1.0)).otherwise(q[2] - q[0])
+    return with_scalars(df, quartiles(df, features)).withColumns(
+        {c: (F.col(c) - F.col(f"q_{c}")[1]) / spread(F.col(f"q_{c}")) for c in features}).drop(*[f"q_{c}" for c in features])
+
+
+def entity_cluster_features(L: Layers) -> DataFrame:
+    """Twelve features of each entity, gaps filled: crime rates, density, area, settlements and age structure."""
+    shares = L.panel.select("entity_code", "year").join(L.structure, ["entity_code", "year"], "left").groupBy("entity_code").agg(*[F.avg(c).alias(c) for c in AGE_SHARES])
+    rates = {f"rate_{suffix(c)}": rate_per(F.col(f"cases_{suffix(c)}"), F.col("population")) for c in CLUSTER_RATES}
+    df = L.features.withColumns(rates).join(shares, "entity_code", "left").select("entity_code", "log_total", *ENTITY_CLUSTER_FEATURES)
+    return median_filled(df, ENTITY_CLUSTER_FEATURES)
 
 
 def entity_cluster_input(L: Layers) -> DataFrame:
-    return robust_scaled(L.features.select("entity_code", *ENTITY_CLUSTER_FEATURES), ENTITY_CLUSTER_FEATURES)
+    return robust_scaled(entity_cluster_features(L), ENTITY_CLUSTER_FEATURES)
 
 
 def fit_assign(df: DataFrame, features: list[str], k: int, restarts: int = 10, seed: int = 42):
@@ -77,15 +91,46 @@ def fit_assign(df: DataFrame, features: list[str], k: int, restarts: int = 10, s
 
 
 def entity_clusters(L: Layers, k: int = 4, restarts: int = 10) -> DataFrame:
-    df = entity_cluster_input(L)
-    assigned, _, _ = fit_assign(df, ENTITY_CLUSTER_FEATURES, k, restarts)
-    raw = L.features.select("entity_code", "log_total")
-    return ml.renumber_by(assigned.join(raw.withColumnRenamed("log_total", "_lt"), "entity_code"), "cluster", "_lt") \
-        .drop("_lt")
+    """Scaled features and cluster of each entity; clusters are numbered by their mean ``log_total``."""
+    assigned, _, _ = fit_assign(entity_cluster_input(L), ENTITY_CLUSTER_FEATURES, k, restarts)
+    return ml.renumber_by(assigned, "cluster", "log_total").drop("log_total")
+
 
+def cluster_entities(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:
+    """Geographic profile of each entity; writes assignments with their features, centroids and scaling."""
+    L, path = Layers(spark, root), model_dir(spark, "entity_clusters", base)
+    clusters, features = entity_clusters(L).cache(), entity_cluster_features(L)
+    features.join(clusters.select("entity_code", "cluster"), "entity_code").write.parquet(os.path.join(path, "assignments"))
+    clusters.groupBy("cluster").agg(*[F.avg(c).alias(c) for c in ENTITY_CLUSTER_FEATURES]).coalesce(1).write.json(os.path.join(path, "centroids"))
+    quartiles(features, ENTITY_CLUSTER_FEATURES).write.json(os.path.join(path, "scaling"))
+    return clusters.select("entity_code", F.col("cluster").cast("int"))
 
-def cluster_entities(spark: SparkSession, root: str) -> DataFrame:
-    return entity_clusters(Layers(spark, root)).select("entity_code", F.col("cluster").cast("int"))
+
+def cluster_profile(assigned: DataFrame, features: DataFrame, labels: dict[str, DataFrame]) -> DataFrame:
+    """What sets clusters apart, in one long table: (cluster, kind, item, value, z_score).
+
+    FEATURE rows hold a cluster's mean of each feature and its z-score among the
+    clusters, which weigh the same whatever their size.  ``labels`` names tables of
+    (entity_code, label); their rows count a cluster's entities with each label.
+    """
+    assigned = assigned.select("entity_code", F.col("cluster").cast("int").alias("cluster"))
+    names = [c for c in features.columns if c != "entity_code"]
+    means = unpivot(assigned.join(features, "entity_code").groupBy("cluster").agg(*[F.avg(c).alias(c) for c in names]), ["cluster"], names, "item")
+    among = Window.partitionBy("item")
+    spread = F.stddev_samp("value").over(among)
+    out = means.select("cluster", F.lit("FEATURE").alias("kind"), "item", "value",
+                       F.when(spread > 0, (F.col("value") - F.avg("value").over(among)) / spread).alias("z_score"))
+    for kind, of in labels.items():
+        counts = assigned.join(of.where(F.col("label").isNotNull()), "entity_code").groupBy("cluster", F.col("label").alias("item")).agg(F.count(F.lit(1)).cast("double").alias("value"))
+        out = out.unionByName(counts.withColumns({"kind": F.lit(kind), "z_score": F.lit(None).cast("double")}))
+    return out
+
+
+def profile_cluster_features(spark: SparkSession, root: str) -> DataFrame:
+    L = Layers(spark, root)
+    return cluster_profile(entity_clusters(L), entity_cluster_features(L).drop("log_total"), {
+        "TREND": trends(L.annual).select("entity_code", F.col("trend").alias("label")),
+        "DOMINANT_CATEGORY": composition(L.annual).select("entity_code", F.col("dominant").alias("label"))})
 
 
 def cluster_quality_job(spark: SparkSession, root: str) -> DataFrame:
@@ -424,10 +469,14 @@ COUNT_FEATURES = ["lag_1", "lag_3", "lag_12", "prev_roll_mean_3", "prev_roll_std
                   "prev_roll_std_12", "month_sin", "month_cos", "population", "population_density", "area_km2"]
 
 
-def monthly_count_model(L: Layers, num_trees: int = 60):
-    rows = model_rows(L)
-    n = rows.groupBy("entity_code").agg(F.count(F.lit(1)).alias("_rows"))
-    rows = rows.join(n.filter(F.col("_rows") >= 12).select("entity_code"), "entity_code", "left_semi").cache()
+def count_rows(L: Layers, min_months: int = 12) -> DataFrame:
+    """Rows of count models: entities with at least ``min_months`` observed months, each month but their first."""
+    enough = L.analytics.groupBy("entity_code").agg(F.count(F.lit(1)).alias("_rows")).filter(F.col("_rows") >= min_months)
+    return model_rows(L).join(enough.select("entity_code"), "entity_code", "left_semi")
+
+
+def monthly_count_model(L: Layers, num_trees: int = 100):
+    rows = count_rows(L).cache()
     train = rows.filter(F.col("year") < 2023)
     rf = RandomForestRegressor(featuresCol="features", labelCol="total_cases", numTrees=num_trees, maxDepth=10,
                                seed=42, predictionCol="prediction")

@@ -40,8 +40,7 @@ def detect_headers(cells: DataFrame, lo: int = 9, hi: int = 12, file_col: str =
     """Per file, the row in ``lo..hi`` with most non-null cells (lowest row on ties).
 
     Returns ``(file_col, header_row, header)`` with ``header`` the normalised
-    names; files whose band is missing or entirely empty are absent (see
-    ``files_without_header``).  Only the band rows are inspected.
+    names; files whose band is missing or entirely empty are absent.  Only the band rows are inspected.
     """
     band = (cells.filter(F.col("row_idx").between(lo, hi))
             .select(file_col, "row_idx", "cells", non_null_count(F.col("cells")).alias("nn"))
@@ -55,11 +54,6 @@ def detect_headers(cells: DataFrame, lo: int = 9, hi: int = 12, file_col: str =
     )
 
 
-def files_without_header(cells: DataFrame, headers: DataFrame, file_col: str = "file_name") -> DataFrame:
-    """Files present in the cell grid for which no header row was found."""
-    return cells.select(file_col).distinct().join(headers.select(file_col), file_col, "left_anti")
-
-
 def _pos_col(field: str, i: int) -> str:
     return f"_pos_{field}_{i}"
 

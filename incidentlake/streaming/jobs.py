@@ -162,9 +162,11 @@ def read_incremental(spark: SparkSession, target: str) -> DataFrame:
 
 LAYER_ORDER = [
     ("ingest_police_workbooks", lambda L: L.police),
+    ("ingest_police_national", lambda L: ingest.police_incidents(L.cells, national=True)),
     ("ingest_open_data_records", lambda L: L.open_data),
     ("ingest_city_reports", lambda L: L.city),
     ("ingest_population", lambda L: L.exposure),
+    ("build_population_structure", lambda L: L.structure),
     ("ingest_geography", lambda L: L.entities),
     ("ingest_settlements", lambda L: L.settlements),
     ("ingest_targets", lambda L: L.targets),
@@ -180,17 +182,16 @@ LAYER_ORDER = [
 
 
 # Layers written partitioned, so year filters prune whole folders.
-LAYER_PARTITIONS = {"ingest_police_workbooks": ("file_year",), "build_gold_incidents": ("year",)}
+LAYER_PARTITIONS = {"ingest_police_workbooks": ("file_year",), "ingest_police_national": ("file_year",), "build_gold_incidents": ("year",)}
 
 
 def write_quality_reports(spark: SparkSession, root: str, out: str) -> None:
-    """Rows removed per police rejection rule, workbooks without a header row, and backfill effects."""
+    """Rows that each police workbook loses, backfill effects, unreadable records and boundary parts."""
     L = layers.Layers(spark, root, materialize=False)
     write_layer(ingest.police_rejections(L.cells), out, "report_police_rejections")
-    write_layer(ingest.police_files_without_header(L.cells), out, "report_files_without_header")
-    write_layer(layers.backfill_report(L.police, L.open_data), out, "report_backfill")
+    write_layer(layers.backfill_effects(L.police, L.open_data), out, "report_backfill")
     write_layer(ingest.open_data_quarantine(L.records), out, "report_open_data_quarantine")
-    write_layer(ingest.polygon_parts(L.table("municipalities")), out, "polygon_parts")
+    write_layer(ingest.outer_rings(L.table("municipalities")), out, "polygon_rings")
 
 
 def refresh(spark: SparkSession, root: str, out: str) -> DataFrame:

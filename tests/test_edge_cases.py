@@ -49,7 +49,7 @@ def test_short_series_have_no_stationarity_decision(spark):
 
 def test_horizons_count_from_the_common_end(spark):
     series = spark.createDataFrame(months("full", 60) + months("early", 50), "series string, ds date, y double")
-    future = ts.fit_forecasts(series, horizon=12, end_ds=dt.date(2019, 12, 1)).where("is_future")
+    future = ts.fit_forecasts(series.withColumn("end", F.lit(dt.date(2019, 12, 1))), horizon=12).where("is_future")
     for name in ("full", "early"):
         rows = future.where(F.col("series") == name).orderBy("ds").collect()
         assert [r["horizon"] for r in rows] == list(range(1, 13)) and rows[0]["ds"] == dt.date(2020, 1, 1)
