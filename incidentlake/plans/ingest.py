@@ -241,6 +241,12 @@ def clean_city_reports(reports: DataFrame, entity_code: str = CAPITAL_CODE) -> D
     )
 
 
+def city_duplicates(reports: DataFrame) -> DataFrame:
+    """One row: reports delivered, and reports left without exact copies."""
+    copies = reports.groupBy(*reports.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    return copies.agg(F.coalesce(F.sum("_copies"), F.lit(0)).alias("rows_before"), F.count(F.lit(1)).alias("rows_after"))
+
+
 def ingest_city_reports(spark: SparkSession, root: str) -> DataFrame:
     return clean_city_reports(read_table(spark, root, "city_reports"))
 

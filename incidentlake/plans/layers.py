@@ -19,6 +19,7 @@ from incidentlake.functions.text import NOT_REPORTED
 from incidentlake.operators.windows import increase_flag, lag_of, ordered, pct_change, rolling, trailing_mean
 from incidentlake.plans import ingest
 from incidentlake.session import checkpoint_dir
+from incidentlake.sources.sinks import read_layer, versions
 from incidentlake.sources.tables import read_table
 from incidentlake.taxonomy import BACKFILL_RULES, CATEGORIES, CYBER_CATEGORY, RISK_TIERS, suffix
 
@@ -358,6 +359,10 @@ class Layers:
     time they are needed: every report that reads them in several branches
     then scans the written layer instead of re-running ingestion per branch.
     With ``materialize=False`` everything stays a lazy plan.
+
+    ``root`` may also be a folder of published layers (see the layer refresh).
+    They are then read as they are, with column pruning and filters down to the
+    files, and no raw table is touched.
     """
 
     def __init__(self, spark: SparkSession, root: str, materialize: bool = True):
@@ -372,6 +377,10 @@ class Layers:
         checkpoint_dir(self.spark)
         return df.checkpoint(eager=True)
 
+    def published(self, name: str, build) -> DataFrame:
+        """The last published version of a layer, or what ``build`` makes of the raw tables."""
+        return read_layer(self.spark, self.root, name) if versions(self.spark, self.root, name) else build()
+
     def table(self, name: str, columns=None) -> DataFrame:
         return read_table(self.spark, self.root, name, columns)
 
@@ -385,19 +394,19 @@ class Layers:
 
     @cached_property
     def police(self) -> DataFrame:
-        return ingest.police_incidents(self.cells)
+        return self.published("ingest_police_workbooks", lambda: ingest.police_incidents(self.cells))
 
     @cached_property
     def open_data(self) -> DataFrame:
-        return ingest.open_data_incidents(self.records)
+        return self.published("ingest_open_data_records", lambda: ingest.open_data_incidents(self.records))
 
     @cached_property
     def city(self) -> DataFrame:
-        return ingest.clean_city_reports(self.table("city_reports"))
+        return self.published("ingest_city_reports", lambda: ingest.clean_city_reports(self.table("city_reports")))
 
     @cached_property
     def exposure(self) -> DataFrame:
-        return ingest.exposure(self.table("population_rows"))
+        return self.published("ingest_population", lambda: ingest.exposure(self.table("population_rows")))
 
     @cached_property
     def structure(self) -> DataFrame:
@@ -405,15 +414,15 @@ class Layers:
 
     @cached_property
     def entities(self) -> DataFrame:
-        return ingest.entities(self.table("municipalities"))
+        return self.published("ingest_geography", lambda: ingest.entities(self.table("municipalities")))
 
     @cached_property
     def settlements(self) -> DataFrame:
-        return ingest.settlement_counts(self.table("settlements"))
+        return self.published("ingest_settlements", lambda: ingest.settlement_counts(self.table("settlements")))
 
     @cached_property
     def targets(self) -> DataFrame:
-        return ingest.terms_with_targets(self.table("office_terms"), self.table("term_targets"))
+        return self.published("ingest_targets", lambda: ingest.terms_with_targets(self.table("office_terms"), self.table("term_targets")))
 
     @cached_property
     def holidays(self) -> DataFrame:
@@ -421,11 +430,11 @@ class Layers:
 
     @cached_property
     def gold(self) -> DataFrame:
-        return self.keep(gold_incidents(self.police, self.open_data, self.holidays))
+        return self.published("build_gold_incidents", lambda: self.keep(gold_incidents(self.police, self.open_data, self.holidays)))
 
     @cached_property
     def panel(self) -> DataFrame:
-        return self.keep(monthly_panel(self.gold, self.entities, self.exposure, self.settlements))
+        return self.published("build_monthly_panel", lambda: self.keep(monthly_panel(self.gold, self.entities, self.exposure, self.settlements)))
 
     @cached_property
     def analytics(self) -> DataFrame:

@@ -384,8 +384,7 @@ def train_increase_classifier(spark: SparkSession, root: str, base: str | None =
 def dominant_model_rows(L: Layers) -> DataFrame:
     trail = dominant_trailing(L.dominant)
     from incidentlake.functions.numbers import cyclic_cos, cyclic_sin
-    return trail.withColumns({"month_sin": cyclic_sin(F.col("month")), "month_cos": cyclic_cos(F.col("month")),
-                              "year_f": F.col("year").cast("double")})
+    return trail.withColumns({"month_sin": cyclic_sin(F.col("month")), "month_cos": cyclic_cos(F.col("month"))})
 
 
 def train_dominant_classifier(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:
@@ -524,48 +523,49 @@ def annual_model_rows(L: Layers) -> DataFrame:
     return df.filter(F.col("prev_total_1").isNotNull())
 
 
-def annual_expectations(L: Layers) -> DataFrame:
-    """Annual rows with two plain expectations from earlier totals, scaled to the months that each year's data cover."""
-    months = (L.panel.filter(F.col("period").isNotNull()).groupBy("year").agg(F.count_distinct("month").alias("_months")))
-    covered = F.col("_months") / F.coalesce(F.col("_months_before"), F.lit(12))
-    before = months.select((F.col("year") + 1).alias("year"), F.col("_months").alias("_months_before"))
-    return (annual_model_rows(L).join(F.broadcast(months), "year", "left").join(F.broadcast(before), "year", "left")
-            .withColumns({"_by_last": F.coalesce(F.col("prev_total_1") * covered, F.col("prev_total_1")),
-                          "_by_mean": F.coalesce(F.col("prev_mean_2") * covered, F.col("prev_total_1") * covered, F.col("prev_total_1"))}))
+def with_level(rows: DataFrame) -> DataFrame:
+    """Add ``prev_level_2``: the total of two rows earlier, moved to the level of all entities one row earlier."""
+    both = F.col("prev_total_2").isNotNull()
+    change = rows.groupBy("year").agg((F.sum(F.when(both, F.col("prev_total_1"))) / F.sum("prev_total_2")).alias("_change"))
+    level = F.coalesce(F.col("prev_total_2") * F.col("_change"), F.col("prev_total_1"))
+    return rows.join(F.broadcast(change), "year").withColumn("prev_level_2", level).drop("_change")  # one row a year
 
 
-def annual_pipeline(expected: str, penalty: float) -> Pipeline:
-    """A penalised line on the relative deviation from an expectation; large entities weigh more."""
+def annual_pipeline(weight: float, penalty: float = 1000.0) -> Pipeline:
+    """Expect a mix of the two earlier totals, and correct it by a penalised line on the relative deviation."""
+    expected = f"greatest((1 - {weight}D) * prev_total_1 + {weight}D * prev_level_2, 1D)"
+    relative = SQLTransformer(statement=f"SELECT *, total_cases / {expected} - 1 AS _dev, {expected} AS _weight FROM __THIS__")
     line = LinearRegression(featuresCol="features", labelCol="_dev", predictionCol="_dev_pred", weightCol="_weight", regParam=penalty,
                             elasticNetParam=0.0, standardization=True, fitIntercept=False)
-    relative = SQLTransformer(statement=f"SELECT *, total_cases / greatest({expected}, 1.0) - 1 AS _dev, greatest({expected}, 1.0) AS _weight FROM __THIS__")
-    back = SQLTransformer(statement=f"SELECT *, greatest({expected} * (1 + _dev_pred), 0.0) AS prediction FROM __THIS__")
+    back = SQLTransformer(statement="SELECT *, greatest(_weight * (1 + _dev_pred), 0D) AS prediction FROM __THIS__")
     return Pipeline(stages=ml.assembled(ANNUAL_FEATURES) + [relative, line, back])
 
 
-def train_annual_count_regressor(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:
-    """Annual totals of the last two years; expectation and penalty are chosen on the two years before those."""
-    L = Layers(spark, root)
-    rows = annual_expectations(L).cache()
+def annual_scores(rows: DataFrame, path: str) -> DataFrame:
+    """Train before the last two years, save the model and its figures, and return all rows with predictions.
+
+    A single year is noisy for a small entity.  How far its share of all cases
+    leans on the year before is the weight with the least error in training.
+    """
+    rows = with_level(rows).cache()
     last = rows.agg(F.max("year")).first()[0]
     train = rows.filter(F.col("year") <= last - 2)
-    choices = []
-    for expected in ("_by_last", "_by_mean"):
-        for penalty in (0.1, 1.0, 10.0, 1000.0):
-            fitted = annual_pipeline(expected, penalty).fit(train.filter(F.col("year") <= last - 4))
-            error = fitted.transform(train.filter(F.col("year") > last - 4)).agg(F.avg(F.abs(F.col("total_cases") - F.col("prediction")))).first()[0]
-            choices.append((error, expected, penalty))
-    _, expected, penalty = min(choices)
-    model = annual_pipeline(expected, penalty).fit(train)
-    path = _save(model, model_dir(spark, "annual_count", base))
-    scored = model.transform(rows)
-    test = scored.filter(F.col("year") > last - 2).select("entity_code", F.col("year").cast("int"),
-                                                          F.col("total_cases").alias("actual"), "prediction")
-    train_r2 = regression_report(scored.filter(F.col("year") <= last - 2).select(
-        F.col("total_cases").alias("actual"), "prediction")).select(F.col("r2").alias("train_r2"))
-    rep = regression_report(test).select("n", "mae", "rmse", "r2", F.col("mape_max1").alias("mape")).crossJoin(train_r2)
-    write_metrics(spark, rep.withColumn("overfit", F.when(F.col("train_r2") - F.col("r2") > 0.1, 1).otherwise(0)), path)
-    return test
+    weights = [w / 10 for w in range(8)]
+    errors = train.agg(*[F.avg(F.abs(F.col("total_cases") - (1 - w) * F.col("prev_total_1") - w * F.col("prev_level_2"))) for w in weights]).first()
+    model = annual_pipeline(min(zip(errors, weights))[1]).fit(train)
+    _save(model, path)
+    scored = model.transform(rows).select("entity_code", F.col("year").cast("int"), F.col("total_cases").alias("actual"), "prediction",
+                                          F.when(F.col("year") > last - 2, "TEST").otherwise("TRAIN").alias("part"))
+    train_r2 = regression_report(scored.where("part = 'TRAIN'")).select(F.col("r2").alias("train_r2"))
+    rep = regression_report(scored.where("part = 'TEST'")).select("n", "mae", "rmse", "r2", F.col("mape_max1").alias("mape")).crossJoin(train_r2)
+    write_metrics(rows.sparkSession, rep.withColumn("overfit", F.when(F.col("train_r2") - F.col("r2") > 0.1, 1).otherwise(0)), path)
+    return scored
+
+
+def train_annual_count_regressor(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:
+    """Actual and predicted totals of the last two years."""
+    scored = annual_scores(annual_model_rows(Layers(spark, root)), model_dir(spark, "annual_count", base))
+    return scored.where("part = 'TEST'").drop("part")
 
 
 def tune_risk(L: Layers, grid=((20, 5), (20, 10), (60, 5), (60, 10)), folds: int = 3) -> DataFrame:

@@ -14,6 +14,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from incidentlake.operators.stats import with_scalars
+
 
 def versions(spark: SparkSession, base: str, name: str) -> dict[int, str]:
     """Number and folder of every finished version of a layer, oldest first.
@@ -61,17 +63,32 @@ def read_parts(spark: SparkSession, base: str, name: str, schema: str) -> DataFr
     return spark.read.schema(schema).parquet(*found.values()) if found else spark.createDataFrame([], schema)
 
 
-def write_json_lines(df: DataFrame, column: str, path: str) -> str:
-    """Write one text line per row from a string column (e.g. GeoJSON features)."""
-    df.select(F.col(column).alias("value")).write.mode("errorifexists").text(path)
+def write_geojson(df: DataFrame, feature: str, path: str) -> str:
+    """Write a column of GeoJSON features into a new folder, one a line."""
+    df.select(F.col(feature).alias("value")).write.mode("errorifexists").text(path)
     return path
 
 
-def write_report(df: DataFrame, path: str, fmt: str = "json") -> str:
-    """Export a report as JSON records or CSV with a header into a new folder."""
-    w = df.write.mode("errorifexists")
-    if fmt == "csv":
-        w.option("header", True).csv(path)
-    else:
-        w.json(path)
+def read_geojson(spark: SparkSession, path: str) -> DataFrame:
+    """(properties, geometry) as text for each feature in files that hold a feature collection or a feature a line."""
+    collection = F.from_json("value", "features array<string>")["features"]
+    features = F.when(F.get_json_object("value", "$.type") == "FeatureCollection", collection).otherwise(F.filter(F.split("value", "\n"), lambda x: F.trim(x) != ""))
+    return spark.read.text(path, wholetext=True).select(F.explode(features).alias("value")).select(
+        F.get_json_object("value", "$.properties").alias("properties"), F.get_json_object("value", "$.geometry").alias("geometry"))
+
+
+def write_keyed_report(df: DataFrame, key: str, path: str) -> str:
+    """Write one JSON object with a member for each row, named by ``key``, into a new folder.
+
+    The files hold consecutive parts of the object, so joining them in order of
+    their names gives the whole; a small report is a single file.  Rows without a
+    key are left out, and keys must differ.
+    """
+    rows = df.where(F.col(key).isNotNull()).withColumn("_name", F.col(key).cast("string"))
+    member = F.to_json(F.create_map("_name", F.struct(*[c for c in df.columns if c != key])), {"ignoreNullFields": "false"})
+    comma = F.when(F.col("_name") == F.col("_first"), "").otherwise(",")
+    members = with_scalars(rows, rows.agg(F.min("_name").alias("_first"))).select(
+        F.lit(1).alias("part"), F.col("_name").alias("name"), F.concat(comma, F.substr(member, F.lit(2), F.length(member) - 2)).alias("value"))
+    ends = df.sparkSession.createDataFrame([(0, "", "{"), (2, "", "}")], "part int, name string, value string")
+    members.unionByName(ends).orderBy("part", "name").select("value").write.mode("errorifexists").text(path)
     return path

@@ -190,6 +190,7 @@ def write_quality_reports(spark: SparkSession, root: str, out: str) -> None:
     L = layers.Layers(spark, root, materialize=False)
     write_layer(ingest.police_rejections(L.cells), out, "report_police_rejections")
     write_layer(layers.backfill_effects(L.police, L.open_data), out, "report_backfill")
+    write_layer(ingest.city_duplicates(L.table("city_reports")), out, "report_city_duplicates")
     write_layer(ingest.open_data_quarantine(L.records), out, "report_open_data_quarantine")
     write_layer(ingest.outer_rings(L.table("municipalities")), out, "polygon_rings")
 
