@@ -1,15 +1,18 @@
 """Collocations: phrases of a language whose words keep company more often than chance.
 
-Counting goes by phrase length.  Each run of texts builds a shallow trie of word
-ids: the root has a child for each language, and a node's children lie in a hash
-container keyed by the node and the next word.  A node bursts into a container of
-its own only if its phrase can still be frequent, which is so if all its shorter
-parts are.  A finished run leaves as whole subtrees in sorted order, and Spark
-merges the runs of one prefix (language and first words) in one place.
+Phrases are counted in three passes, each of which leaves out what the one before
+it found to be rare: words, then pairs of frequent words by their hash, then all
+phrases made of frequent pairs.
+
+A task counts a run of texts in a shallow trie of word ids: the root has a child
+for each language, and a node's children lie in a hash container keyed by the node
+and the next word.  A node bursts into a container of its own only if its words
+may still belong to a frequent phrase.  Full tries leave the task as sorted runs,
+and Spark merges all runs of one prefix in one place.
 
 What earlier passes found frequent reaches the tasks as a bitmap of fixed size.
-A clash of two phrases in it costs some work, never a count: counts are summed
-under the phrases themselves.
+A clash of two hashes costs some work, never a count: phrases are counted under
+their own text.
 
 A null text is empty, and a null language is ``und``.  Repeated rows count as
 often as they occur.  An empty table gives no phrases.  Other columns are ignored.
@@ -17,6 +20,8 @@ often as they occur.  An empty table gives no phrases.  Other columns are ignore
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import chain
 from uuid import uuid4
 
 import numpy as np
@@ -26,7 +31,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from incidentlake.llm.arrays import map_texts, text_offsets
+from incidentlake.llm.arrays import slices, text_offsets
 from incidentlake.session import scratch_path
 
 SPACES, ENDS = b" \t", b".,;:!?\n\x0b\x0c\r"
@@ -47,9 +52,10 @@ def words_of(text: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     inside = np.zeros(len(data) + 2, bool)
     inside[1:-1] = _INSIDE[data]
     first = offsets[1:-1][(offsets[1:-1] > 0) & (offsets[1:-1] < len(data))]
-    joined = np.unique(first[inside[first] & inside[first + 1]])  # a word ends with its row, also without a space
-    starts = np.union1d(np.flatnonzero(inside[1:] & ~inside[:-1]), joined)
-    ends = np.union1d(np.flatnonzero(inside[:-1] & ~inside[1:]), joined)
+    first = first[np.diff(first, prepend=0) > 0]
+    joined = first[inside[first] & inside[first + 1]]  # a word ends with its row, also without a space
+    starts = np.sort(np.concatenate((np.flatnonzero(inside[1:] & ~inside[:-1]), joined)), kind="stable")
+    ends = np.sort(np.concatenate((np.flatnonzero(inside[:-1] & ~inside[1:]), joined)), kind="stable")
     rows = np.searchsorted(offsets, starts, "right") - 1
     pieces = np.searchsorted(np.flatnonzero(_END[data]), starts) + rows
     letters = _LOWER[data[inside[1:-1]]]
@@ -62,54 +68,87 @@ def _hashes(texts: pa.Array) -> np.ndarray:
     return np.array([xxhash.xxh64_intdigest(t, 42) for t in texts.cast(pa.large_binary()).to_pylist()], np.uint64)
 
 
+def _pair_key(root: np.ndarray, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    return root ^ first ^ (second << np.uint64(1))
+
+
 def _known(keys: np.ndarray, bitmap: np.ndarray) -> np.ndarray:
     at = keys & np.uint64(BITS - 1)
     return (bitmap[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
 
 
-def _place(phrase: Column) -> Column:
-    """Place of a phrase of one or two words in the bitmap, from 1; ``count_run`` computes the same from word hashes."""
-    words = F.split(phrase, " ")
-    second = F.when(F.size(words) > 1, F.shiftleft(F.xxhash64(F.get(words, F.lit(1))), 1)).otherwise(F.lit(0))
-    return F.xxhash64("lang").bitwiseXOR(F.xxhash64(words[0])).bitwiseXOR(second).bitwiseAND(F.lit(BITS - 1)) + 1
-
-
-def bitmap_of(phrases: DataFrame) -> np.ndarray:
-    """The bitmap (of fixed size) that marks the given phrases of one or two words."""
-    marked = (phrases.select("lang", _place(F.col("phrase")).alias("place")).groupBy(F.bitmap_bucket_number("place").alias("part"))
-              .agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits")))
+def bitmap_of(keys: DataFrame) -> np.ndarray:
+    """The bitmap (of fixed size) that marks the column ``key``."""
+    place = F.col("key").bitwiseAND(F.lit(BITS - 1)) + 1
+    marked = keys.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
     bitmap = np.zeros(BITS // 8, np.uint8)
     for part, bits in marked.collect():
         bitmap[(part - 1) * 4096:part * 4096] = np.frombuffer(bits, np.uint8)
     return bitmap
 
 
-def count_run(part: pa.RecordBatch, shortest: int, longest: int, known: np.ndarray | None) -> dict:
-    """Count the phrases of ``shortest`` to ``longest`` words in a run of texts.
+def _coded(part: pa.RecordBatch) -> tuple:
+    """Words of some texts as ids, their pieces and languages, and the names and hashes of words and languages."""
+    words, rows, pieces = words_of(part.column("text"))
+    words, langs = words.dictionary_encode(), part.column("lang").dictionary_encode()
+    return (words.indices.to_numpy().astype(np.int64), pieces, langs.indices.to_numpy()[rows].astype(np.int64),
+            words.dictionary, langs.dictionary, _hashes(words.dictionary), _hashes(langs.dictionary))
+
+
+def frequent_pairs(docs: DataFrame, least: int, words: np.ndarray, run_pairs: int = 4_000_000) -> DataFrame:
+    """Keys of pairs of frequent words (marked in ``words``) that occur ``least`` times or more.
 
-    ``known`` marks what such a phrase may be made of: frequent words for pairs,
-    frequent pairs for longer phrases.
+    A key is a hash of 44 bits.  Its upper 12 bits name the subtree; a run holds the rest, sorted.
     """
-    words, rows, pieces = words_of(part.column("text"))
-    coded, langs = words.dictionary_encode(), part.column("lang").dictionary_encode()
-    names, ids = coded.dictionary, coded.indices.to_numpy().astype(np.int64)
-    lang = langs.indices.to_numpy()[rows].astype(np.int64)
-    hashes, roots = _hashes(names), _hashes(langs.dictionary)
 
+    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for part in chain((s for batch in batches for s in slices(batch, "text", 4 << 20)), [None]):
+            if part is not None:
+                ids, pieces, lang, _, _, hashes, roots = _coded(part)
+                known = _known(roots[lang] ^ hashes[ids], words)
+                first = np.flatnonzero(known[:-1] & known[1:] & (pieces[:-1] == pieces[1:]))
+                held.append(_pair_key(roots[lang[first]], hashes[ids[first]], hashes[ids[first + 1]]) & np.uint64((1 << 44) - 1))
+                size += len(first)
+            if size and (part is None or size > run_pairs):
+                keys = np.sort(np.concatenate(held))
+                starts = np.flatnonzero(np.diff(keys, prepend=~keys[0]))
+                counts, keys = np.diff(np.append(starts, len(keys))).astype(np.uint32), keys[starts]
+                subtree = (keys >> np.uint64(32)).astype(np.int32)
+                cuts = np.flatnonzero(np.diff(subtree, prepend=-1))
+                at = pa.py_buffer((np.append(cuts, len(keys)) * 4).astype(np.int32))
+                binary = lambda values: pa.Array.from_buffers(pa.binary(), len(cuts), [None, at, pa.py_buffer(values.astype(np.uint32))])
+                yield pa.RecordBatch.from_arrays([pa.array(subtree[cuts]), binary(keys & np.uint64(0xFFFFFFFF)), binary(counts)], ["subtree", "keys", "counts"])
+                held, size = [], 0
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys, counts = np.zeros(0, np.uint32), np.zeros(0, np.int64)
+        for batch in batches:
+            new = [np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint32) for c in ("keys", "counts")]
+            keys, where = np.unique(np.concatenate((keys, new[0])), return_inverse=True)
+            counts = np.bincount(where, np.concatenate((counts, new[1]))).astype(np.int64)
+        yield pa.RecordBatch.from_arrays([pa.array(keys[counts >= least].astype(np.int64))], ["key"])
+
+    return docs.mapInArrow(runs, "subtree int, keys binary, counts binary").groupBy("subtree").applyInArrow(merge, "key long")
+
+
+def count_run(part: pa.RecordBatch, shortest: int, longest: int, pairs: np.ndarray | None) -> pa.Table:
+    """(prefix, lang, phrase, n): the phrases of ``shortest`` to ``longest`` words in some texts.
+
+    ``pairs`` marks the pairs of words that longer phrases may hold.
+    """
+    ids, pieces, lang, names, langs, hashes, roots = _coded(part)
     at = np.arange(len(ids))
-    if shortest == 2:
-        at = at[_known(roots[lang] ^ hashes[ids], known)]
-    node, out = lang[at], {"lang": [], "prefix": [], "phrase": [], "n": []}
+    if pairs is not None:
+        at = np.flatnonzero((pieces[:-1] == pieces[1:]) & _known(_pair_key(roots[lang[:-1]], hashes[ids[:-1]], hashes[ids[1:]]), pairs))
+    node, tables = lang[at], []
     text, root, prefix = None, pa.array(np.arange(len(roots))), roots
     for length in range(1, longest + 1):
         last = at + length - 1
         if length > 1:
             inside = last < len(ids)
             at, node, last = at[inside], node[inside], last[inside]
-            keep = pieces[last] == pieces[at]
-            if known is not None:
-                key = roots[lang[last]] ^ (hashes[ids[last]] if shortest == 2 else hashes[ids[last - 1]] ^ (hashes[ids[last]] << np.uint64(1)))
-                keep &= _known(key, known)
+            keep = (pieces[last] == pieces[at]) & _known(_pair_key(roots[lang[at]], hashes[ids[last - 1]], hashes[ids[last]]), pairs)
             at, node, last = at[keep], node[keep], last[keep]
         container = pa.array(node << 32 | ids[last]).dictionary_encode()
         keys, node = container.dictionary.to_numpy(), container.indices.to_numpy().astype(np.int64)
@@ -119,19 +158,33 @@ def count_run(part: pa.RecordBatch, shortest: int, longest: int, known: np.ndarr
         root = root.take(pa.array(parent))
         prefix = prefix[parent] if length > PREFIX_WORDS else (prefix[parent] << np.uint64(1)) ^ hashes[word]
         if length >= shortest:
-            subtree = pa.array((prefix & np.uint64(0xFFFF)).astype(np.int32))
-            order = pc.sort_indices(pa.table({"subtree": subtree, "text": text}), [("subtree", "ascending"), ("text", "ascending")])
-            for name, column in (("lang", langs.dictionary.take(root)), ("prefix", subtree), ("phrase", text),
-                                 ("n", pa.array(np.bincount(node, minlength=len(keys))))):
-                out[name].append(column.take(order))
-    return {name: pa.concat_arrays(columns) for name, columns in out.items()}
+            tables.append(pa.table({"prefix": (prefix & np.uint64(0xFFFF)).astype(np.int32), "lang": langs.take(root),
+                                    "phrase": text, "n": np.bincount(node, minlength=len(keys))}))
+    return pa.concat_tables(tables)
+
+
+def frequent_phrases(docs: DataFrame, shortest: int, longest: int, least: int, pairs: np.ndarray | None = None,
+                     run_phrases: int = 1_500_000) -> DataFrame:
+    """(lang, phrase, n): phrases of the given lengths that occur ``least`` times or more.
+
+    A task sums what it has counted and lets it go as a sorted run once it holds ``run_phrases`` phrases.
+    """
+    schema = pa.schema([("prefix", pa.int32()), ("lang", pa.string()), ("phrase", pa.string()), ("n", pa.int64())])
 
+    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, new = [], 0
+        for part in chain((s for batch in batches for s in slices(batch, "text", 4 << 20)), [None]):
+            if part is not None:
+                held.append(count_run(part, shortest, longest, pairs))
+                new += len(held[-1])
+            if held and (part is None or new > run_phrases // 2):
+                summed = pa.concat_tables(held).group_by(["prefix", "lang", "phrase"], use_threads=False).aggregate([("n", "sum")])
+                held, new = [summed.rename_columns(schema.names)], 0
+                if part is None or len(summed) > run_phrases // 2:
+                    yield from held.pop().sort_by("phrase").cast(schema).to_batches(50_000)
 
-def frequent_phrases(docs: DataFrame, shortest: int, longest: int, least: int, known: np.ndarray | None = None) -> DataFrame:
-    """(lang, phrase, n): phrases of the given lengths that occur ``least`` times or more."""
-    runs = map_texts(docs, "lang string, prefix int, phrase string, n long", lambda part: count_run(part, shortest, longest, known))
-    merged = runs.repartition("prefix").groupBy("prefix", "lang", "phrase").agg(F.sum("n").alias("n"))
-    return merged.where(F.col("n") >= least).select("lang", "phrase", "n")
+    merged = docs.mapInArrow(runs, "prefix int, lang string, phrase string, n long").repartition("prefix").groupBy("prefix", "lang", "phrase")
+    return merged.agg(F.sum("n").alias("n")).where(F.col("n") >= least).select("lang", "phrase", "n")
 
 
 def _part(first: Column | int, size: Column) -> Column:
@@ -155,10 +208,10 @@ def collocations(documents: DataFrame, longest: int = 5, least: int = 100, top:
 
     words = stored("words", frequent_phrases(docs, 1, 1, 1))
     single = words.where(F.col("n") >= least)
-    pairs = stored("pairs", frequent_phrases(docs, 2, 2, least, bitmap_of(single)))
-    longer = stored("longer", frequent_phrases(docs, 3, longest, least, bitmap_of(pairs))) if longest > 2 else pairs.limit(0)
-    candidates = pairs.unionByName(longer).withColumn("words", F.split("phrase", " "))
-    counts = single.unionByName(pairs).unionByName(longer)
+    known = bitmap_of(single.select(F.xxhash64("lang").bitwiseXOR(F.xxhash64("phrase")).alias("key")))
+    phrases = stored("phrases", frequent_phrases(docs, 2, longest, least, bitmap_of(frequent_pairs(docs, least, known))))
+    candidates = phrases.withColumn("words", F.split("phrase", " "))
+    counts = single.unionByName(phrases)
 
     size = F.size("words")
     cuts = candidates.select("lang", "phrase", F.col("n").alias("a"), "words", F.explode(F.sequence(F.lit(1), size - 1)).alias("k"))
