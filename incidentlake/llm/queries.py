@@ -2,18 +2,13 @@
 
 from __future__ import annotations
 
-import hashlib
 import os
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from incidentlake.llm.arrays import map_texts
 from incidentlake.llm.collocations import collocations
 from incidentlake.llm.decontamination import contamination, covered_words
-from incidentlake.llm.fingerprints import fingerprint, likeness, passages
-from incidentlake.llm.following import with_next_text
 from incidentlake.llm.language_id import identify_languages, learn_languages
 from incidentlake.llm.language_model import score_texts
 from incidentlake.llm.near_copies import near_copies
@@ -78,26 +73,6 @@ def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:
                         F.sha2(names.cast("binary"), 256).alias("items_sha256"), (hits > 0).alias("contaminated"))
 
 
-def edit_fingerprints(spark: SparkSession, root: str) -> DataFrame:
-    """Fingerprints of every document before and after an edit, and how alike they are.
-
-    The edit puts the beginning of the next document in place of the last half.
-    ``near_next`` compares the document with the next one itself.
-    """
-
-    def compare(part: pa.RecordBatch) -> dict:
-        texts, after = ([t or "" for t in part.column(c).to_pylist()] for c in ("text", "next_text"))
-        edited = [t[:len(t) - len(t) // 2] + n[:len(t) // 2] for t, n in zip(texts, after)]
-        own, changed, following = ([passages(t) for t in side] for side in (texts, edited, after))
-        return {"doc_id": part.column("doc_id"), "n_chars": [len(t) for t in texts],
-                "edited_sha256": [hashlib.sha256(t.encode("utf-8")).hexdigest() for t in edited],
-                "fingerprint": fingerprint(own), "edited_fingerprint": fingerprint(changed),
-                "near_edited": likeness(own, changed), "near_next": likeness(own, following)}
-
-    return map_texts(with_next_text(_table(spark, root, "documents")),
-                     "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double", compare)
-
-
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     """Training sequences of 512 to 4,096 tokens packed from all documents: a row for each piece of a document."""
     return pack(count_tokens(_table(spark, root, "documents"), vocabulary()))
