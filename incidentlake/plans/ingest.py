@@ -135,11 +135,16 @@ def parse_records(records: DataFrame) -> DataFrame:
     return records.withColumn("fields", parsed)
 
 
+def record_code(m):
+    """The municipality code of a record's fields as written, short codes with their department's in front."""
+    return prefix_short_code(_first_key(m, "cod_muni", "codigo_dane"), F.element_at(m, F.lit("cod_depto")))
+
+
 def conform_open_data(parsed: DataFrame, region_prefix: str | None = REGION_CODE) -> DataFrame:
     m = F.col("fields")
     raw = parsed.filter(m.isNotNull()).select(
         "record_id", "loaded_at", "file_name",
-        prefix_short_code(_first_key(m, "cod_muni", "codigo_dane"), F.element_at(m, F.lit("cod_depto"))).alias("raw_code"),
+        record_code(m).alias("raw_code"),
         date_parts(F.element_at(m, F.lit("fecha_hecho"))).alias("date_parts"),
         _first_key(m, "armas_medios", "arma_medio").alias("raw_means"),
         _first_key(m, "genero", "sexo").alias("raw_gender"),
