@@ -5,7 +5,7 @@ form are always found.  Wider patterns propose spans in other forms (addresses
 with "(at)", numbers without a country code, cards of other lengths); these may
 overlap.  Boosted trees rate each by its format and the words around it, and it
 is kept where the rating passes its kind's threshold, chosen on examples that
-the trees did not see.  The examples are sentences made up from patterns.
+the trees did not see.  The examples are sentences made up from leads and forms.
 
 All work on documents is done by Spark's own functions; the fitted trees become
 a SQL expression.  Positions count code points from 0; ends are exclusive.  Null
@@ -15,7 +15,7 @@ and empty texts have no spans, and equal texts have equal spans.
 from __future__ import annotations
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -88,8 +88,8 @@ def _features(text: str) -> str:
     """Format and context of a candidate ``m`` in ``text``, as SQL for array<double>."""
     before = f"lower(substring({text}, greatest(1, m.start + 1 - {AROUND}), least(m.start, {AROUND})))"
     near = f"substring({text}, m.end + 1, 1)"
-    flags = [f"m.kind = '{k}'" for k in KINDS] + [f"{before} rlike '(^|[^a-z])({h})[^a-z]*([a-z]+[^a-z]+)?$'" for h in _HINTS]
-    flags += [_luhn("m.text"), f"{near} rlike '[0-9A-Za-z%]'", "m.text rlike '^[(]|[)]'", "m.text rlike '[/.]'"]
+    flags = [f"m.kind = '{k}'" for k in KINDS] + [f"{before} rlike '(^|[^a-z])({h})[^a-z]*([a-z]+[^a-z]+){{0,2}}$'" for h in _HINTS]
+    flags += [_luhn("m.text"), f"{near} rlike '[0-9A-Za-z%]'", "m.text rlike '^[(]|[)]'", "m.text rlike '[/.]'", "m.text rlike '[.] '", "m.text rlike '[A-Za-z]$'"]
     numbers = [f"length({_digits('m.text')})", "length(m.text)", "size(split(m.text, '[^0-9A-Za-z]+', -1))",
                "length(regexp_extract(m.text, '[0-9]+$', 0))"]
     return "array(" + ", ".join([f"cast({x} as double)" for x in flags + numbers]) + ")"
@@ -100,34 +100,42 @@ def candidates(text: str) -> Column:
     return F.concat(*(matches(text, WIDE[k], k) for k in KINDS))
 
 
-#: Made-up examples: kind, whether it is personal data, and a sentence where # stands for a digit.
-EXAMPLES = (
-    ("phone", 1, "please call me at (###) ###-#### tonight"), ("phone", 1, "tel: ###-###-####"), ("phone", 1, "my phone is ### ### ####."),
-    ("phone", 1, "fax 0## #### ####"), ("phone", 1, "mobile number 0### ### ###"), ("phone", 1, "or on whatsapp: ###.###.####"),
-    ("phone", 0, "order ###-###-#### was shipped"), ("phone", 0, "see isbn ###-##-###-####"), ("phone", 0, "on 20##-##-## ##-##-##"),
-    ("phone", 0, "scores between ## - ## - ##"), ("phone", 0, "the part ### ### #### is out of stock"), ("phone", 0, "of the and ### ### ### with"),
-    ("phone", 0, "ref ##/##/####"), ("phone", 0, "a total of ### ### #### people"),
-    ("card", 1, "card ####.####.####.####"), ("card", 1, "paid by visa #### ###### #####"), ("card", 1, "credit card: ####/####/####/####"),
-    ("card", 1, "charge it to #### ###### #####"), ("card", 0, "serial ################"), ("card", 0, "invoice #### #### ####"),
-    ("card", 0, "the number ################ of"), ("card", 0, "id #### #### #### ####"), ("card", 0, "build ####.##.##.##"),
-    ("email", 1, "mail ann##(at)example.org"), ("email", 1, "contact: bob.## [at] example [dot] com"), ("email", 1, "write to joe##@example (dot) net"),
-    ("email", 1, "mail joe(at)example.org"), ("email", 1, "see anna.lee [at] example.com"), ("email", 0, "the shop (at) noon. open"),
-    ("email", 0, "we met {at} noon. then ## left"), ("email", 0, "ratio ## @ ##.# percent"), ("email", 0, "sold ### @ #.## each"),
-    ("ip", 1, "client ip 20##:db#:#:#:#:#:#:#"), ("ip", 1, "host fe80::##:#a##:b#:c###"), ("ip", 1, "from server 2a0#:#:##:#:#:#:a#:#"),
-    ("ip", 0, "at ##:##:##:## in the film"), ("ip", 0, "ratio of #:#:#:#"), ("ip", 0, "since ##:##:##:##"),
-)
-
-
-def examples(spark: SparkSession, repeats: int = 300) -> DataFrame:
-    """(kind, label, features, tuning): wide candidates in made-up sentences; a third is for choosing thresholds."""
-    quote = lambda s: "'" + s.replace("\\", "\\\\").replace("'", "\\'") + "'"
-    rows = ", ".join(f"named_struct('kind', {quote(k)}, 'label', {y}, 'form', {quote(s)})" for k, y, s in EXAMPLES)
-    sentences = spark.range(repeats * len(EXAMPLES), numPartitions=4).selectExpr("id", f"array({rows})[int(id % {len(EXAMPLES)})] as e").selectExpr(
-        "id", "e.kind as kind", "e.label as label",
-        "array_join(transform(split(e.form, ''), (c, i) -> if(c = '#', cast(pmod(xxhash64(id, i), 10) as string), c)), '') as text")
-    found = sentences.select("id", "kind", "label", "text", F.explode(candidates("text")).alias("m")).where("m.kind = kind")
-    return found.selectExpr("kind", f"cast(label = 1 and (kind <> 'card' or {_luhn('m.text')}) as double) as label",
-                            f"{_features('text')} as features", "pmod(xxhash64(id, 'tuning'), 3) = 0 as tuning")
+#: Words that lead to a span in made-up examples: to personal data, and to other things.
+LEADS = {
+    "email": (("mail", "contact:", "write to", "see", "my address is", "questions to", "send it to", "reply:", "or ask"), ("the shop", "we met", "ratio", "sold", "open", "it was", "about", "they sat", "priced")),
+    "ip": (("client ip", "host", "from server", "addr:", "ip address", "the client", "connected to server", "on host", "ip:"), ("at", "ratio of", "since", "the score", "between", "on page", "timed", "date", "lasted")),
+    "card": (("card", "paid by visa", "credit card:", "charge it to", "my card is", "debit card", "card number", "visa:", "charge"), ("serial", "of the", "id", "build", "it was", "they had", "ref", "and with", "version")),
+    "phone": (("please call me at", "tel:", "my phone is", "fax", "mobile number", "or on whatsapp:", "phone no.", "cell:", "call us on", "the fax is", "tel. no.", "call"),
+              ("of the and", "order", "a total of", "see isbn", "people and", "scores between", "ref", "invoice no.", "the part", "with the", "serial", "page")),
+}
+#: Forms of the span, where # stands for a digit: those of personal data, and those that never are.
+FORMS = {
+    "email": (("ann##(at)example.org", "joe(at)example.org", "bob.## [at] example [dot] com", "joe##@example (dot) net", "anna.lee [at] example.com", "x_##{at}mail-##.de"), ("(at) noon. open", "{at} noon. then ## left", "## @ ##.# percent", "### @ #.## each")),
+    "ip": (("20##:db#:#:#:#:#:#:#", "fe80::##:#a##:b#:c###", "2a0#:#:##:#:#:#:a#:#"), ("##:##:##:##", "#:#:#:#")),
+    "card": (("####.####.####.####", "#### ###### #####", "####/####/####/####"), ("################", "#### #### ####", "####.##.##.##")),
+    "phone": (("(###) ###-####", "###-###-####", "### ### ####", "0## #### ####", "0### ### ###", "###.###.####"), ("###-##-###-####", "20##-##-## ##-##-##", "## - ## - ##", "##/##/####")),
+}
+
+
+def examples(spark: SparkSession, repeats: int = 24) -> DataFrame:
+    """(kind, label, features, tuning): wide candidates in made-up sentences.
+
+    Every third lead is kept for choosing thresholds, so the trees have seen none of those sentences.
+    Personal forms count as personal after personal leads only; e-mail and IPv6 addresses always do.  A span proposed as
+    another kind than it is counts as none.
+    """
+    rows = [(kind, int(form < 1 and (lead < 1 or kind in ("email", "ip"))), n % 3 == 2, f"{words} {span}")
+            for kind in KINDS for lead in (0, 1) for n, words in enumerate(LEADS[kind][lead]) for form in (0, 1) if form <= lead for span in FORMS[kind][form]]
+    table = ", ".join(f"('{kind}', {label}, {tuning}, '{sentence}')" for kind, label, tuning, sentence in rows)
+    sentences = spark.sql(f"select * from values {table} as t(kind, label, tuning, form)").selectExpr("*", f"explode(sequence(1, {repeats})) as id").selectExpr(
+        "kind", "label", "tuning", "id",
+        "array_join(transform(split(form, ''), (c, i) -> if(c = '#', cast(pmod(xxhash64(form, id, i), 10) as string), c)), '') as said")
+    # Card numbers end in their check digit; so do half of the other numbers, so that the words before them matter.
+    checked = f"concat(left(said, length(said) - 1), filter(transform(sequence(0, 9), d -> cast(d as string)), d -> {_luhn('concat(left(said, length(said) - 1), d)')})[0])"
+    sentences = sentences.withColumn("said", F.expr(f"if(kind = 'card' and (label = 1 or id % 2 = 0), coalesce({checked}, said), said)")).selectExpr(
+        "kind", "label", "tuning", "concat(array('', 'so ', 'and then: ')[id % 3], said, array('', '.', ' tonight', ' and more')[id % 4]) as text")
+    found = sentences.repartition(4).select("kind", "label", "tuning", "text", F.explode(candidates("text")).alias("m"))
+    return found.selectExpr("m.kind as kind", f"cast(label = 1 and m.kind = kind and (kind <> 'card' or {_luhn('m.text')}) as double) as label", f"{_features('text')} as features", "tuning")
 
 
 def _tree(node) -> str:
@@ -145,10 +153,10 @@ def rating(model: GBTClassificationModel) -> str:
 
 
 def fit_selector(spark: SparkSession, precision: float = 0.98) -> tuple[str, dict[str, float]]:
-    """Rating as SQL, and for each kind the lowest threshold with ``precision`` on unseen examples (2.0, never reached, if there is none)."""
-    rows = examples(spark).withColumn("features", array_to_vector("features")).cache()
+    """Rating as SQL, and for each kind a threshold halfway below the last rating with ``precision`` on sentences that the trees have not seen (2.0, never reached, if there is none)."""
+    rows = examples(spark).withColumnRenamed("features", "x").withColumn("features", array_to_vector("x")).cache()
     model = GBTClassifier(labelCol="label", maxIter=12, maxDepth=3, stepSize=0.3, seed=7).fit(rows.where("not tuning"))
-    rated = model.transform(rows.where("tuning")).select("kind", "label", vector_to_array("probability")[1].alias("p")).collect()
+    rated = rows.where("tuning").selectExpr("kind", "label", f"{rating(model)} as p").collect()  # by the same sums as later on, so that ties stay ties
     rows.unpersist()
     thresholds = {}
     for kind in KINDS:
@@ -156,8 +164,9 @@ def fit_selector(spark: SparkSession, precision: float = 0.98) -> tuple[str, dic
         thresholds[kind], right = 2.0, 0.0
         for n, (p, label) in enumerate(own, 1):
             right += label
-            if (n == len(own) or own[n][0] < p) and right / n >= precision:
-                thresholds[kind] = max(p, 0.5)
+            below = own[n][0] if n < len(own) else 0.0
+            if below < p and right / n >= precision:
+                thresholds[kind] = max((p + below) / 2, 0.5)
     return rating(model), thresholds
 
 

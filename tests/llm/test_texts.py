@@ -94,6 +94,18 @@ def test_personal_data_equals_plain_patterns_and_adds_others(spark):
     assert clean[0].startswith("call [PHONE] or [EMAIL][EMAIL], [IP].[IP], 999.1.1.1 é 𝄞 [PHONE]-") and clean[6] == "mail [EMAIL]" and clean[8] is None
 
 
+def test_wide_forms_are_found_in_unseen_sentences(spark):
+    """The sentences and everything in them are made up for the test."""
+    personal = ["Ring my mobile: (212) 555-0188, any day", "fax or phone 030 5550 1234", "her cell is 415.555.0199", "our telephone: 0555 123 456", "you may call at 646-555-0123",
+                "mail me: lena77(at)example.org", "bids go to tom.k [at] example [dot] net", "ask sue_5@example (dot) com today", "contact office{at}shop-12.de",
+                "the server 2001:db8:1:2:3:4:5:6 is down", "client fe80::12:3a45:b6:c789 left", "the visa 4111.1111.1111.1111 expired", "paid with card 3782 822463 10005"]
+    other = ["order 212-555-0188 was sent", "isbn 978-12-345-6789", "a total of 415 555 0199 votes", "we met (at) noon. then left", "sold 300 @ 2.50 each", "at 10:20:30:40 it ended",
+             "serial 4111.1111.1111.1112", "between 10 - 20 - 30", "on 2021-04-05 10-20-30"]
+    found = {r["doc_id"]: len(r["spans"]) for r in find_personal_data(documents(spark, [*personal, *other])).collect()}
+    assert sum(found[i] > 0 for i in range(len(personal))) >= 0.9 * len(personal), found
+    assert sum(found[i + len(personal)] > 0 for i in range(len(other))) <= 0.1 * len(other), found
+
+
 def labelled(spark, good, bad):
     texts = [good(k) for k in range(150)] + [bad(k) for k in range(150)]
     return documents(spark, texts), spark.createDataFrame([(k, int(k < 150)) for k in range(0, 300, 2)], "doc_id long, label int")
