@@ -21,6 +21,17 @@ from incidentlake.operators.stats import with_scalars
 from incidentlake.session import checkpoint_dir
 
 
+def held(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and keep it in as few partitions as its size asks for.
+
+    Iterative training runs a job over the same rows hundreds of times.  What a
+    join or a grouping returns lies in all shuffle partitions, most of them
+    empty, and each would cost a task in every one of those jobs.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.hint("rebalance").checkpoint()
+
+
 def assembled(features: list[str], impute: bool = True, out: str = "features") -> list:
     """Stages that median-impute the feature columns and assemble them into one vector."""
     stages = []
