@@ -2,7 +2,22 @@
 
 from __future__ import annotations
 
+import re
+
 from incidentlake.operators import ml
+from incidentlake.plans import ingest
+
+
+def test_police_rows_are_conformed_by_methods_small_enough_to_be_compiled(spark):
+    cells = spark.createDataFrame([], "file_name string, row_idx long, cells array<string>").repartition(1)
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = ingest.police_incidents(cells)._jdf.queryExecution().executedPlan()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    debug = getattr(getattr(spark._jvm.org.apache.spark.sql.execution.debug, "package$"), "MODULE$")
+    sizes = [int(x) for x in re.findall(r"maxMethodCodeSize:(\d+)", debug.codegenString(plan))]
+    assert sizes and max(sizes) < 8000
 
 
 def test_held_rows_fill_no_more_partitions_than_they_need(spark):
