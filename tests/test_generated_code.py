@@ -6,6 +6,7 @@ import re
 
 from incidentlake.operators import ml
 from incidentlake.plans import ingest
+from incidentlake.streaming import jobs
 
 
 def test_police_rows_are_conformed_by_methods_small_enough_to_be_compiled(spark):
@@ -25,3 +26,15 @@ def test_held_rows_fill_no_more_partitions_than_they_need(spark):
     held = ml.held(grouped)
     assert held.rdd.getNumPartitions() == 1
     assert sorted(held.collect()) == [(i, 1) for i in range(80)]
+
+
+def test_streams_keep_their_state_in_no_more_partitions_than_cores(spark):
+    name = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "200")
+    try:
+        with jobs.state_per_core(spark):
+            assert int(spark.conf.get(name)) == spark.sparkContext.defaultParallelism
+        assert spark.conf.get(name) == "200"
+    finally:
+        spark.conf.set(name, before)
