@@ -38,3 +38,15 @@ def test_streams_keep_their_state_in_no_more_partitions_than_cores(spark):
         assert spark.conf.get(name) == "200"
     finally:
         spark.conf.set(name, before)
+
+
+def test_cells_stay_in_place_when_loaded_workbooks_are_left_out(spark, tmp_path):
+    cells = spark.createDataFrame([("a", 1), ("b", 1), (None, 1)], "file_name string, row_idx long")
+    (spark.createDataFrame([("a",)], "file_name string").write.parquet(str(tmp_path / "police/version=000000000000-a")))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        left = jobs.not_loaded(cells, str(tmp_path / "police"))
+        assert [r.file_name for r in left.collect()] == ["b"]
+        assert "SortMergeJoin" not in left._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
