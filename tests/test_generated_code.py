@@ -6,6 +6,7 @@ import re
 
 from incidentlake.operators import ml
 from incidentlake.plans import ingest
+from incidentlake.sources.tables import read_table
 from incidentlake.streaming import jobs
 
 
@@ -50,3 +51,9 @@ def test_cells_stay_in_place_when_loaded_workbooks_are_left_out(spark, tmp_path)
         assert "SortMergeJoin" not in left._jdf.queryExecution().executedPlan().toString()
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_reading_a_table_keeps_fused_code_within_what_the_jvm_compiles(spark, small_root):
+    spark.conf.unset("spark.sql.codegen.hugeMethodLimit")
+    read_table(spark, small_root, "police_cells")
+    assert int(spark.conf.get("spark.sql.codegen.hugeMethodLimit")) <= 8000
