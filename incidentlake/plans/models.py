@@ -391,7 +391,7 @@ def dominant_model_rows(L: Layers) -> DataFrame:
 def train_dominant_classifier(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:
     """One pipeline with two forests: dominant category and dominant means (rare means -> OTROS)."""
     L = Layers(spark, root)
-    rows = dominant_model_rows(L)
+    rows = ml.held(dominant_model_rows(L))
     train = rows.filter(F.col("year") < 2023)
     test = rows.filter(F.col("year") >= 2023)
     counts = train.groupBy("dominant_means").agg(F.count(F.lit(1)).alias("_n"))
@@ -425,6 +425,7 @@ def train_dominant_classifier(spark: SparkSession, root: str, base: str | None =
     out = scored.select(*PANEL_KEYS, F.col("dominant_category").alias("category_label"),
                         F.col("cat_prediction").alias("category_pred"), F.col("means_class").alias("means_label"),
                         F.col("mea_prediction").alias("means_pred"))
+    out = L.keep(out)  # scored once, for the metrics and the caller
     f1c = classification_report(out, "category_label", "category_pred").filter(F.col("class") == "ALL")
     f1m = classification_report(out, "means_label", "means_pred").filter(F.col("class") == "ALL")
     metrics = f1c.select(F.col("weighted_f1").alias("category_weighted_f1")).crossJoin(
