@@ -250,14 +250,14 @@ def annual_clusters(L: Layers, ks=range(2, 10), min_k: int = 3, restarts: int =
     """The clustering whose k has the best silhouette, but at least ``min_k`` clusters."""
     raw, feats = annual_profile_features(L)
     scaled = ml.held(standard_scaled(raw, feats))
-    best = None
+    best, tried = None, {}
     for k in ks:
-        assigned, _, _ = fit_assign(scaled, feats, k, restarts)
-        sil = ml.silhouette(assigned, feats).collect()[0]["silhouette"]
+        tried[k] = fit_assign(scaled, feats, k, restarts)[0]
+        sil = ml.silhouette(tried[k], feats).collect()[0]["silhouette"]
         if best is None or sil > best[0]:
             best = (sil, k)
     k = max(best[1], min_k)
-    assigned = fit_assign(scaled, feats, k, restarts)[0]
+    assigned = tried[k] if k in tried else fit_assign(scaled, feats, k, restarts)[0]
     return assigned.withColumn("k", F.lit(k).cast("int")), raw, feats
 
 
