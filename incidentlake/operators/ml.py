@@ -1,12 +1,16 @@
 """MLlib building blocks: feature pipelines, best-of-n k-means, cluster quality, PCA.
 
-Everything trains with MLlib estimators on DataFrames.  The only Python in
-tasks is the exact Euclidean silhouette, computed for pairs of blocks of points;
-it never materialises point pairs as rows.
+Models train with MLlib estimators on DataFrames.  Python in tasks serves two
+jobs that MLlib has no counterpart for: k-means for many numbers of clusters in
+the same passes, and the exact Euclidean silhouette, computed for pairs of
+blocks of points; it never materialises point pairs as rows.
 """
 
 from __future__ import annotations
 
+from functools import partial
+from itertools import batched
+
 import numpy as np
 import pandas as pd
 from pyspark.ml import Pipeline, PipelineModel
@@ -124,11 +128,83 @@ def kmeans_best_of(df: DataFrame, features_col: str, k: int, restarts: int = 10,
     return min(fits, key=lambda mc: mc[1])
 
 
-def wcss(df: DataFrame, features: list[str], cluster: str = "cluster") -> DataFrame:
-    """Within-cluster sum of squares around the cluster means (one row)."""
-    means = df.groupBy(cluster).agg(*[F.avg(c).alias(f"_mu_{c}") for c in features])
-    j = df.join(F.broadcast(means), cluster)
-    return j.agg(F.sum(sum((F.col(c) - F.col(f"_mu_{c}")) ** 2 for c in features)).alias("inertia"))
+#: Points that a task of ``kmeans_by_count`` compares with all centres at once, and the most that starts are drawn from.
+PASS_POINTS, START_POINTS = 1024, 20_000
+
+
+def _start(points: np.ndarray, k: int, draw: np.random.Generator) -> np.ndarray:
+    """``k`` of the points that lie far apart (greedy k-means++); fewer if fewer differ."""
+    centres = points[[draw.integers(len(points))]]
+    apart = ((points - centres[0]) ** 2).sum(1)
+    while len(centres) < k and apart.sum() > 0:
+        tried = draw.choice(len(points), 2 + int(np.log(k)), p=apart / apart.sum())
+        left = [np.minimum(apart, ((points - points[i]) ** 2).sum(1)) for i in tried]
+        best = min(range(len(tried)), key=lambda i: left[i].sum())
+        centres, apart = np.vstack([centres, points[tried[best]]]), left[best]
+    return centres
+
+
+def _distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """Squared distance of each point from each centre."""
+    return sum(np.subtract.outer(points[:, f], centres[:, f]) ** 2 for f in range(points.shape[1]))
+
+
+def _nearest_sums(points: np.ndarray, runs: list[np.ndarray]) -> np.ndarray:
+    """Feature sums, number and squared distances of the points nearest to each centre of each run."""
+    distances, sums, at = _distances(points, np.concatenate(runs)), [], 0
+    for centres in runs:
+        own = distances[:, at:at + len(centres)]
+        member = np.equal.outer(np.arange(len(centres)), own.argmin(1)).astype(float)
+        sums.append(member @ np.column_stack([points, np.ones(len(points)), own.min(1)]))
+        at += len(centres)
+    return np.concatenate(sums)
+
+
+def kmeans_by_count(df: DataFrame, features_col: str, ks: list[int], restarts: int = 50, seed: int = 42,
+                    max_iter: int = 60, tol: float = 1e-7) -> DataFrame:
+    """``df`` with a column ``clusters``: for each k of ``ks``, the cluster of the best of ``restarts`` k-means runs.
+
+    All runs move on together, so a pass over the points is one job however many
+    there are; a job for each run and pass would spend most of its time on being
+    started, and more restarts cost little; with many clusters ten often end a few
+    percent above the least sum of squares.  Only sums by centre leave the tasks.
+    Starting points are chosen among at most ``START_POINTS`` rows, and every row
+    counts in every pass.
+    """
+    points = df.select(vector_to_array(F.col(features_col)).alias("x"))
+    first = np.array([r.x for r in points.orderBy(F.rand(seed)).limit(START_POINTS).collect()])
+    first, draw = first[np.lexsort(first.T)], np.random.default_rng(seed)
+    runs = [_start(first, k, draw) for k in ks for _ in range(restarts)]
+    costs, moving = np.full(len(runs), np.inf), range(len(runs))
+    blocks = points.rdd.mapPartitions(lambda rows: (np.array([r.x for r in block]) for block in batched(rows, PASS_POINTS))).cache()
+    for _ in range(max_iter):
+        sums = blocks.map(partial(_nearest_sums, runs=[runs[r] for r in moving])).treeReduce(np.add)
+        still, at = [], 0
+        for r in moving:
+            own, before = sums[at:at + len(runs[r])], runs[r]
+            at += len(before)
+            size = own[:, -2:-1]
+            runs[r], costs[r] = np.where(size > 0, own[:, :-2] / np.maximum(size, 1), before), own[:, -1].sum()
+            if ((runs[r] - before) ** 2).sum(1).max() > tol ** 2:
+                still.append(r)
+        if not (moving := still):
+            break
+    blocks.unpersist()
+    best = [runs[min(range(i * restarts, (i + 1) * restarts), key=costs.__getitem__)] for i in range(len(ks))]
+
+    @F.pandas_udf("array<int>")
+    def clusters(x: pd.Series) -> pd.Series:
+        points = np.array(x.tolist(), float).reshape(len(x), -1)
+        return pd.Series(list(np.stack([_distances(points, centres).argmin(1) for centres in best], axis=1))) if len(x) else pd.Series([], dtype=object)
+
+    return df.withColumn("clusters", clusters(vector_to_array(F.col(features_col))))
+
+
+def wcss(df: DataFrame, features: list[str], cluster: str = "cluster", by: tuple[str, ...] = ()) -> DataFrame:
+    """Within-cluster sum of squares around the cluster means: one row, or one for each clustering named by ``by``."""
+    means = df.groupBy(*by, cluster).agg(*[F.avg(c).alias(f"_mu_{c}") for c in features])
+    j = df.join(F.broadcast(means), [*by, cluster])
+    return j.groupBy(*by).agg(F.sum(sum((F.col(c) - F.col(f"_mu_{c}")) ** 2 for c in features)).alias("inertia"))
 
 
 def cluster_quality(df: DataFrame, features: list[str], cluster: str = "cluster") -> DataFrame:
@@ -162,43 +238,52 @@ BLOCK_POINTS = 2048
 
 
 def _block_distances(pair: pd.DataFrame) -> pd.DataFrame:
-    """Sum of distances from each point of the first block to the points of each cluster in the second."""
+    """Sum of distances from each point of the first block to the points of each cluster in the second, by clustering."""
     left, right = (pair[pair["second"] == side].reset_index(drop=True) for side in (False, True))
     if left.empty or right.empty:
-        return pd.DataFrame({"point": [], "own": [], "other": [], "total": [], "n": []})
+        return pd.DataFrame({"clustering": [], "point": [], "own": [], "other": [], "total": [], "n": []})
     a, b = (np.array(side["x"].tolist(), float) for side in (left, right))
     distance = np.sqrt(sum((a[:, None, f] - b[None, :, f]) ** 2 for f in range(a.shape[1])))
     parts = []
-    for name, members in right.groupby("cluster").indices.items():
-        parts.append(pd.DataFrame({"point": left["point"], "own": left["cluster"], "other": name,
-                                   "total": distance[:, members].sum(axis=1), "n": len(members)}))
+    for i, (own, others) in enumerate(zip(zip(*left["clusters"]), zip(*right["clusters"]))):
+        for name, members in pd.Series(others).groupby(list(others), dropna=True).indices.items():
+            parts.append(pd.DataFrame({"clustering": i, "point": left["point"], "own": own, "other": name,
+                                       "total": distance[:, members].sum(axis=1), "n": len(members)}))
     return pd.concat(parts)
 
 
-def silhouette(df: DataFrame, features: list[str], cluster: str = "cluster") -> DataFrame:
-    """Exact mean Euclidean silhouette (one row), for any number of points.
+def silhouettes(df: DataFrame, features: list[str], clusters: F.Column) -> DataFrame:
+    """Exact mean Euclidean silhouette of several clusterings of the same points: (clustering, silhouette).
 
-    Points lie in blocks, and each pair of blocks is a task of its own that
-    returns sums by cluster, so memory stays bounded.  The work grows with the
-    square of the points, as the exact index asks.  A point alone in its
-    cluster scores 0, and so do all points of a single cluster.
+    ``clusters`` is an array with a point's cluster in each; ``clustering`` is the
+    place in it, from 0.  Points lie in blocks, and each pair of blocks is a task
+    of its own that returns sums by cluster, so memory stays bounded.  The work
+    grows with the square of the points, as the exact index asks, but distances
+    are taken once for all clusterings.  A point alone in its cluster scores 0,
+    and so do all points of a single cluster.
     """
     checkpoint_dir(df.sparkSession)
-    points = df.select(F.monotonically_increasing_id().alias("point"), F.col(cluster).cast("string").alias("cluster"),
+    points = df.select(F.monotonically_increasing_id().alias("point"), clusters.cast("array<string>").alias("clusters"),
                        F.array(*[F.col(c).cast("double") for c in features]).alias("x")).checkpoint()
     blocks = max(1, -(-points.count() // BLOCK_POINTS))
     placed = points.select("*", F.pmod(F.xxhash64("point"), F.lit(blocks)).cast("int").alias("block"),
                            F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("partner"))
     pairs = placed.withColumn("second", F.lit(False)).unionByName(
-        placed.select("point", "cluster", "x", F.col("partner").alias("block"), F.col("block").alias("partner"), F.lit(True).alias("second")))
+        placed.select("point", "clusters", "x", F.col("partner").alias("block"), F.col("block").alias("partner"), F.lit(True).alias("second")))
     sums = pairs.groupBy("block", "partner").applyInPandas(
-        _block_distances, "point long, own string, other string, total double, n long")
-    means = sums.groupBy("point", "own", "other").agg(F.sum("total").alias("total"), F.sum("n").alias("n"))
+        _block_distances, "clustering int, point long, own string, other string, total double, n long")
+    means = sums.groupBy("clustering", "point", "own", "other").agg(F.sum("total").alias("total"), F.sum("n").alias("n"))
     inside, outside = F.col("own") == F.col("other"), F.col("own") != F.col("other")
-    per_point = means.groupBy("point").agg(F.max(F.when(inside & (F.col("n") > 1), F.col("total") / (F.col("n") - 1))).alias("a"),
-                                           F.min(F.when(outside, F.col("total") / F.col("n"))).alias("b"))
+    per_point = means.groupBy("clustering", "point").agg(F.max(F.when(inside & (F.col("n") > 1), F.col("total") / (F.col("n") - 1))).alias("a"),
+                                                         F.min(F.when(outside, F.col("total") / F.col("n"))).alias("b"))
     defined = F.col("a").isNotNull() & F.col("b").isNotNull() & (F.greatest("a", "b") > 0)
-    return per_point.agg(F.avg(F.when(defined, (F.col("b") - F.col("a")) / F.greatest("a", "b")).otherwise(0.0)).alias("silhouette"))
+    score = F.when(defined, (F.col("b") - F.col("a")) / F.greatest("a", "b")).otherwise(0.0)
+    return per_point.groupBy("clustering").agg(F.avg(score).alias("silhouette"))
+
+
+def silhouette(df: DataFrame, features: list[str], cluster: str = "cluster") -> DataFrame:
+    """Exact mean Euclidean silhouette of one clustering (one row)."""
+    return silhouettes(df, features, F.array(cluster)).agg(F.max("silhouette").alias("silhouette"))
 
 
 def renumber_by(df: DataFrame, cluster: str, key: str) -> DataFrame:

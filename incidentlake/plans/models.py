@@ -141,18 +141,19 @@ def cluster_quality_job(spark: SparkSession, root: str) -> DataFrame:
 cluster_quality = cluster_quality_job
 
 
-def select_k(L: Layers, ks=range(2, 11), restarts: int = 10) -> DataFrame:
-    df = entity_cluster_input(L)
-    rows = []
-    for k in ks:
-        assigned, cost, _ = fit_assign(df, ENTITY_CLUSTER_FEATURES, k, restarts)
-        quality = with_scalars(ml.silhouette(assigned, ENTITY_CLUSTER_FEATURES), ml.wcss(assigned, ENTITY_CLUSTER_FEATURES))
-        rows.append(quality.select(F.lit(k).alias("k"), "silhouette", "inertia"))
-    out = rows[0]
-    for r in rows[1:]:
-        out = out.unionByName(r)
+def clustered_by_count(df: DataFrame, features: list[str], ks, restarts: int = 50) -> tuple[DataFrame, DataFrame]:
+    """Each row's clusters for every k of ``ks`` (an array), and silhouette and within-cluster sum of squares of each k."""
+    vec = VectorAssembler(inputCols=features, outputCol="_vec").transform(df)
+    assigned = ml.held(ml.kmeans_by_count(vec, "_vec", list(ks), restarts).drop("_vec"))
+    each = assigned.select(*features, F.posexplode("clusters").alias("clustering", "cluster"))
+    scores = ml.silhouettes(assigned, features, F.col("clusters")).join(ml.wcss(each, features, by=("clustering",)), "clustering")
+    return assigned, scores.select(F.array(*map(F.lit, ks))[F.col("clustering")].alias("k"), "silhouette", "inertia")
+
+
+def select_k(L: Layers, ks=range(2, 11), restarts: int = 50) -> DataFrame:
+    _, scores = clustered_by_count(entity_cluster_input(L), ENTITY_CLUSTER_FEATURES, ks, restarts)
     best = F.row_number().over(Window.orderBy(F.col("silhouette").desc(), F.col("k")))
-    return out.select(F.col("k").cast("int"), "silhouette", "inertia", F.when(best == 1, 1).otherwise(0).alias("chosen"))
+    return scores.select("k", "silhouette", "inertia", F.when(best == 1, 1).otherwise(0).alias("chosen"))
 
 
 def select_cluster_count(spark: SparkSession, root: str) -> DataFrame:
@@ -246,18 +247,16 @@ def standard_scaled(df: DataFrame, features: list[str]) -> DataFrame:
     return out.withColumns(cols).select(*[x for x in df.columns if x not in features], *features)
 
 
-def annual_clusters(L: Layers, ks=range(2, 10), min_k: int = 3, restarts: int = 10):
+def annual_clusters(L: Layers, ks=range(2, 10), min_k: int = 3, restarts: int = 50):
     """The clustering whose k has the best silhouette, but at least ``min_k`` clusters."""
     raw, feats = annual_profile_features(L)
     scaled = ml.held(standard_scaled(raw, feats))
-    best, tried = None, {}
-    for k in ks:
-        tried[k] = fit_assign(scaled, feats, k, restarts)[0]
-        sil = ml.silhouette(tried[k], feats).collect()[0]["silhouette"]
-        if best is None or sil > best[0]:
-            best = (sil, k)
-    k = max(best[1], min_k)
-    assigned = tried[k] if k in tried else fit_assign(scaled, feats, k, restarts)[0]
+    assigned, scores = clustered_by_count(scaled, feats, ks, restarts)
+    k = max(scores.orderBy(F.col("silhouette").desc(), "k").first()["k"], min_k)
+    if k in ks:
+        assigned = assigned.withColumn("cluster", F.col("clusters")[ks.index(k)]).drop("clusters")
+    else:
+        assigned = fit_assign(scaled, feats, k)[0]
     return assigned.withColumn("k", F.lit(k).cast("int")), raw, feats
 
 

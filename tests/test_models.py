@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from incidentlake.operators import ml
 from incidentlake.operators.timeseries import adf, fit_forecasts
 from incidentlake.plans.analysis import impute, split_summary, stratified
+from incidentlake.plans.models import clustered_by_count
 
 
 def blobs(spark, n=30, seed=7):
@@ -48,6 +49,23 @@ def test_kmeans_recovers_blobs_and_silhouette_matches_brute_force(spark):
     assert got == pytest.approx(sum(sil) / len(sil), abs=1e-9)
 
 
+def test_numbers_of_clusters_are_compared_in_shared_passes(spark):
+    spark.sparkContext.setJobGroup("numbers-of-clusters", "k-means for several k")
+    assigned, scores = clustered_by_count(blobs(spark).repartition(3), ["f1", "f2"], range(2, 6))
+    scores = {r.k: r for r in scores.collect()}
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("numbers-of-clusters")
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(jobs) < 100  # 200 runs of k-means
+    assert max(scores, key=lambda k: scores[k].silhouette) == 3
+    rows = assigned.collect()
+    assert len({(r.blob, r.clusters[1]) for r in rows}) == 3
+    for place, k in enumerate(range(2, 6)):
+        groups = [[(r.f1, r.f2) for r in rows if r.clusters[place] == c] for c in range(k)]
+        means = [[sum(x) / len(g) for x in zip(*g)] for g in groups]
+        assert scores[k].inertia == pytest.approx(sum(math.dist(m, p) ** 2 for m, g in zip(means, groups) for p in g))
+        assert all(min(range(k), key=lambda c: math.dist(means[c], p)) == i for i, g in enumerate(groups) for p in g)
+
+
 def test_stratified_split_is_deterministic_and_proportional(spark):
     rows = [("E%d" % (i % 7), 2020 + i % 5, 1 + i % 12, "ABC"[i % 3] if i % 10 else "C") for i in range(500)]
     df = spark.createDataFrame(rows, "entity_code string, year int, month int, tier string").dropDuplicates(
