@@ -21,6 +21,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from incidentlake.operators.centres import distances, far_apart, nearest_sums
 from incidentlake.operators.stats import with_scalars
 from incidentlake.session import checkpoint_dir
 
@@ -132,34 +133,6 @@ def kmeans_best_of(df: DataFrame, features_col: str, k: int, restarts: int = 10,
 PASS_POINTS, START_POINTS = 1024, 20_000
 
 
-def _start(points: np.ndarray, k: int, draw: np.random.Generator) -> np.ndarray:
-    """``k`` of the points that lie far apart (greedy k-means++); fewer if fewer differ."""
-    centres = points[[draw.integers(len(points))]]
-    apart = ((points - centres[0]) ** 2).sum(1)
-    while len(centres) < k and apart.sum() > 0:
-        tried = draw.choice(len(points), 2 + int(np.log(k)), p=apart / apart.sum())
-        left = [np.minimum(apart, ((points - points[i]) ** 2).sum(1)) for i in tried]
-        best = min(range(len(tried)), key=lambda i: left[i].sum())
-        centres, apart = np.vstack([centres, points[tried[best]]]), left[best]
-    return centres
-
-
-def _distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """Squared distance of each point from each centre."""
-    return sum(np.subtract.outer(points[:, f], centres[:, f]) ** 2 for f in range(points.shape[1]))
-
-
-def _nearest_sums(points: np.ndarray, runs: list[np.ndarray]) -> np.ndarray:
-    """Feature sums, number and squared distances of the points nearest to each centre of each run."""
-    distances, sums, at = _distances(points, np.concatenate(runs)), [], 0
-    for centres in runs:
-        own = distances[:, at:at + len(centres)]
-        member = np.equal.outer(np.arange(len(centres)), own.argmin(1)).astype(float)
-        sums.append(member @ np.column_stack([points, np.ones(len(points)), own.min(1)]))
-        at += len(centres)
-    return np.concatenate(sums)
-
-
 def kmeans_by_count(df: DataFrame, features_col: str, ks: list[int], restarts: int = 50, seed: int = 42,
                     max_iter: int = 60, tol: float = 1e-7) -> DataFrame:
     """``df`` with a column ``clusters``: for each k of ``ks``, the cluster of the best of ``restarts`` k-means runs.
@@ -174,11 +147,11 @@ def kmeans_by_count(df: DataFrame, features_col: str, ks: list[int], restarts: i
     points = df.select(vector_to_array(F.col(features_col)).alias("x"))
     first = np.array([r.x for r in points.orderBy(F.rand(seed)).limit(START_POINTS).collect()])
     first, draw = first[np.lexsort(first.T)], np.random.default_rng(seed)
-    runs = [_start(first, k, draw) for k in ks for _ in range(restarts)]
+    runs = [far_apart(first, k, draw) for k in ks for _ in range(restarts)]
     costs, moving = np.full(len(runs), np.inf), range(len(runs))
     blocks = points.rdd.mapPartitions(lambda rows: (np.array([r.x for r in block]) for block in batched(rows, PASS_POINTS))).cache()
     for _ in range(max_iter):
-        sums = blocks.map(partial(_nearest_sums, runs=[runs[r] for r in moving])).treeReduce(np.add)
+        sums = blocks.map(partial(nearest_sums, runs=[runs[r] for r in moving])).treeReduce(np.add)
         still, at = [], 0
         for r in moving:
             own, before = sums[at:at + len(runs[r])], runs[r]
@@ -195,7 +168,7 @@ def kmeans_by_count(df: DataFrame, features_col: str, ks: list[int], restarts: i
     @F.pandas_udf("array<int>")
     def clusters(x: pd.Series) -> pd.Series:
         points = np.array(x.tolist(), float).reshape(len(x), -1)
-        return pd.Series(list(np.stack([_distances(points, centres).argmin(1) for centres in best], axis=1))) if len(x) else pd.Series([], dtype=object)
+        return pd.Series(list(np.stack([distances(points, centres).argmin(1) for centres in best], axis=1))) if len(x) else pd.Series([], dtype=object)
 
     return df.withColumn("clusters", clusters(vector_to_array(F.col(features_col))))
 
