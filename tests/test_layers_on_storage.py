@@ -7,6 +7,7 @@ import math
 import pytest
 
 from incidentlake.operators import ml
+from incidentlake.plans.layers import Layers, gold_incidents
 from incidentlake.sources.sinks import read_layer, read_parts, versions, write_layer
 from incidentlake.streaming import jobs
 
@@ -53,3 +54,18 @@ def test_silhouette_over_blocks_matches_definition(spark, monkeypatch, block_poi
         a, b = (sum(mine) / len(mine) if mine else None), min(sum(d) / len(d) for d in apart.values())
         scores.append((b - a) / max(a, b) if mine and max(a, b) > 0 else 0.0)
     assert got == pytest.approx(sum(scores) / len(scores))
+
+
+def test_later_filters_do_not_parse_text_again(spark, small_root):
+    L = Layers(spark, small_root, materialize=False)
+    plan = lambda df: df._jdf.queryExecution().optimizedPlan().toString()
+    dated = "incident_date IS NOT NULL"
+    assert plan(L.open_data.where(dated)).count("from_json(") == 1
+    assert plan(L.police.where(dated)).count("regexp_extract(") == plan(L.police).count("regexp_extract(")
+
+
+def test_incidents_need_only_open_data_that_rules_name(spark, small_root):
+    L = Layers(spark, small_root, materialize=False)
+    whole = gold_incidents(L.police, L.open_data, L.holidays)
+    assert L.supplements.count() < L.open_data.count()
+    assert L.gold.exceptAll(whole).isEmpty() and whole.exceptAll(L.gold).isEmpty()
