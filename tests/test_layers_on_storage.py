@@ -69,3 +69,14 @@ def test_incidents_need_only_open_data_that_rules_name(spark, small_root):
     whole = gold_incidents(L.police, L.open_data, L.holidays)
     assert L.supplements.count() < L.open_data.count()
     assert L.gold.exceptAll(whole).isEmpty() and whole.exceptAll(L.gold).isEmpty()
+
+
+def test_refresh_reads_written_layers_instead_of_raw_tables(spark, small_root, tmp_path, monkeypatch):
+    read, write = {}, jobs.write_layer
+    monkeypatch.setattr(jobs, "write_layer", lambda df, out, name, *rest: (read.update({name: df.inputFiles()}), write(df, out, name, *rest)))
+    monkeypatch.setattr(jobs, "write_quality_reports", lambda *_: None)
+    wanted = ("ingest_police_workbooks", "ingest_open_data_records", "build_gold_incidents")
+    monkeypatch.setattr(jobs, "LAYER_ORDER", [x for x in jobs.LAYER_ORDER if x[0] in wanted])
+    jobs.refresh(spark, small_root, str(tmp_path))
+    assert any("police_cells" in f for f in read["ingest_police_workbooks"])
+    assert not any("police_cells" in f or "open_data_records.parquet" in f for f in read["build_gold_incidents"])
