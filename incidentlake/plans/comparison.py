@@ -7,6 +7,7 @@ from them.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -48,6 +49,17 @@ def fit_all(train: DataFrame, stages: list, candidates: dict, parallelism: int =
     return fitted
 
 
+def fit_parts(parts: list[DataFrame], stages: Callable[[], list], candidates: Callable[[], dict]) -> list[dict[str, PipelineModel]]:
+    """``fit_all`` on each of several sets of rows, all at the same time.
+
+    Boosting runs hundreds of short jobs one after the other, so fits that don't
+    wait for each other take hardly longer than one.  Each gets estimators of its
+    own, since threads can't share them.
+    """
+    with ThreadPoolExecutor(len(parts)) as pool:
+        return list(pool.map(lambda part: fit_all(part, stages(), candidates()), parts))
+
+
 def stacked(parts: list[DataFrame]) -> DataFrame:
     out = parts[0]
     for part in parts[1:]:
@@ -73,9 +85,9 @@ def compare_counts(rows: DataFrame, path: str, features: list[str] = COUNT_FEATU
                    validation_from: int = 2021, test_from: int = 2023, trees: int = 100) -> DataFrame:
     """Train each regressor before the validation years and again before the test years; one row of figures for each."""
     rows = compact(rows)
-    stages = [*ml.assembled(features), StandardScaler(inputCol="features", outputCol="scaled", withMean=True)]
+    stages = lambda: [*ml.assembled(features), StandardScaler(inputCol="features", outputCol="scaled", withMean=True)]
     earlier, train = rows.where(F.col("year") < validation_from), rows.where(F.col("year") < test_from)
-    first, final = (fit_all(part, stages, count_regressors(label, trees)) for part in (earlier, train))
+    first, final = fit_parts([earlier, train], stages, lambda: count_regressors(label, trees))
 
     def predictions(name: str, model: PipelineModel, part: str, some: DataFrame) -> DataFrame:
         return model.transform(some).select(F.lit(name).alias("model"), F.lit(part).alias("part"), *PANEL_KEYS, F.col(label).alias("actual"), "prediction")
@@ -127,10 +139,10 @@ def compare_labels(rows: DataFrame, target: str, path: str, features: list[str]
     train, fitting, test = rows.where("split <> 'TEST'"), rows.where("split = 'TRAIN'"), rows.where("split = 'TEST'")
 
     labels = StringIndexer(inputCol="label", outputCol="label_idx", stringOrderType="alphabetAsc", handleInvalid="keep").fit(train)
-    decoder = IndexToString(inputCol="prediction_idx", outputCol="prediction", labels=[*labels.labels, "__unknown"])
-    stages = [*ml.assembled(features), StandardScaler(inputCol="features", outputCol="scaled", withMean=True), labels]
-    candidates = {name: [kind, decoder] for name, kind in label_classifiers(len(labels.labels), trees).items()}
-    first, final = fit_all(fitting, stages, candidates), fit_all(train, stages, candidates)
+    decoder = lambda: IndexToString(inputCol="prediction_idx", outputCol="prediction", labels=[*labels.labels, "__unknown"])
+    stages = lambda: [*ml.assembled(features), StandardScaler(inputCol="features", outputCol="scaled", withMean=True), labels.copy()]
+    candidates = lambda: {name: [kind, decoder()] for name, kind in label_classifiers(len(labels.labels), trees).items()}
+    first, final = fit_parts([fitting, train], stages, candidates)
 
     def predictions(name: str, model: PipelineModel, part: str, some: DataFrame) -> DataFrame:
         return model.transform(some).select(F.lit(name).alias("model"), F.lit(part).alias("part"), *PANEL_KEYS, "label", "prediction")
@@ -149,7 +161,13 @@ def compare_labels(rows: DataFrame, target: str, path: str, features: list[str]
     return board
 
 
+def compare_targets(rows: DataFrame, targets: list[str], path: str, features: list[str] = EARLIER_FEATURES, trees: int = 100) -> DataFrame:
+    """``compare_labels`` for several targets at the same time, on rows that are computed once."""
+    rows = compact(rows.select(*PANEL_KEYS, *features, *targets))
+    with ThreadPoolExecutor(len(targets)) as pool:
+        return stacked(list(pool.map(lambda target: compare_labels(rows, target, f"{path}/{target}", features, trees), targets)))
+
+
 def compare_monthly_classifiers(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:
     """Three classifiers for the risk tier and for rising cases, each chosen on rows held out of training."""
-    rows, path = model_rows(Layers(spark, root)), model_dir(spark, "label_comparison", base)
-    return stacked([compare_labels(rows, target, f"{path}/{target}") for target in ("risk_tier", "increase")])
+    return compare_targets(model_rows(Layers(spark, root)), ["risk_tier", "increase"], model_dir(spark, "label_comparison", base))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 import random
+import threading
 
 import pytest
 from pyspark.ml import PipelineModel
@@ -62,6 +63,18 @@ def test_classifiers_beat_the_commonest_class(spark, rows, tmp_path, target):
     PipelineModel.load(f"{tmp_path}/m/model")
 
 
+def test_targets_and_parts_are_fitted_at_the_same_time(spark, rows, tmp_path, monkeypatch):
+    together, fit_all = threading.Barrier(4), comparison.fit_all
+
+    def meet(*args):
+        together.wait(timeout=60)  # two targets, each without and with the validation rows
+        return fit_all(*args)
+
+    monkeypatch.setattr(comparison, "fit_all", meet)
+    board = comparison.compare_targets(rows, ["risk_tier", "increase"], str(tmp_path), ["lag_1", "size", "gap"], trees=2).collect()
+    assert len({(r.target, r.model) for r in board}) == len(board) == 6 and sum(r.chosen for r in board) == 2
+
+
 def monthly(spark, names, months=130):
     draw = random.Random(2)
     return spark.createDataFrame(
