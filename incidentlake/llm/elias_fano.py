@@ -53,7 +53,7 @@ class EliasFano:
         return high.astype(np.uint64) << np.uint64(self.low_bits) | self._low(i)
 
     def find(self, values: np.ndarray) -> np.ndarray:
-        """Index of each value, -1 where the sequence lacks it."""
+        """Index of each value in a sequence without repeats, -1 where it is missing."""
         found = np.full(len(values), -1, np.int64)
         high = (values >> np.uint64(self.low_bits)).astype(np.int64)
         ask = np.flatnonzero((high >= 0) & (high <= self.highest))
@@ -63,10 +63,12 @@ class EliasFano:
         while len(ask):
             open_ = at < end
             ask, low, at, end = ask[open_], low[open_], at[open_], end[open_]
-            here = self._low(at)
-            found[ask[here == low]] = at[here == low]
-            onward = here < low
-            ask, low, at, end = ask[onward], low[onward], at[onward] + 1, end[onward]
+            middle = (at + end) // 2
+            here = self._low(middle)
+            hit, less = here == low, here < low
+            found[ask[hit]] = middle[hit]
+            at, end = np.where(less, middle + 1, at), np.where(less, end, middle)
+            ask, low, at, end = ask[~hit], low[~hit], at[~hit], end[~hit]
         return found
 
 

@@ -22,25 +22,27 @@ counts are zero and every byte is equally likely.
 
 from __future__ import annotations
 
-from collections import defaultdict
-from itertools import chain, count
+from itertools import chain
 from uuid import uuid4
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from incidentlake.llm.arrays import slices, text_offsets
-from incidentlake.llm.elias_fano import EliasFano, Level
+from incidentlake.llm.arrays import slices
+from incidentlake.llm.elias_fano import Level
 from incidentlake.session import scratch_path
 
 #: Longest context in bytes, and bytes of text in a chunk.
 CONTEXT = 5
 CHUNK_BYTES = 8 << 20
+#: Bytes of distinct words whose spelling is counted at a time: about as many as a chunk holds, since each takes some 60 bytes of memory.
+LEARNT_BYTES = 3 << 20
 #: At most about so many tokens' questions go to one shard of a level.
 SHARD_TOKENS = 2_000_000
 #: How many tokens after a word the probabilities without context count for.
@@ -52,6 +54,8 @@ _BEGIN, _END = 10, 32
 _WORDS, _PAIRS, _TRIPLES = 0, CONTEXT + 2, CONTEXT + 3
 #: A triple's key: this many bytes of its pair's key, then bits of the successor's.
 _KEY_BYTES, _SUCCESSOR_BITS = 5, 24
+#: Bytes of a word's key; more than of a pair's, as words must be counted exactly.
+_WORD_KEY_BYTES = 6
 
 
 def squeeze(numbers: np.ndarray) -> bytes:
@@ -60,10 +64,27 @@ def squeeze(numbers: np.ndarray) -> bytes:
     return len(data).to_bytes(8, "little") + pa.compress(data, "zstd", asbytes=True)
 
 
-def unsqueeze(packed: bytes) -> np.ndarray:
-    """The 32-bit numbers that ``squeeze`` packed."""
+def unsqueeze(packed: bytes, kind: type = np.uint32) -> np.ndarray:
+    """The numbers of type ``kind`` that ``squeeze`` packed."""
     data = pa.decompress(packed[8:], int.from_bytes(packed[:8], "little"), "zstd", asbytes=True)
-    return np.frombuffer(data, np.uint8).reshape(4, -1).T.copy().view(np.uint32)[:, 0]
+    return np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1).T.copy().view(kind)[:, 0]
+
+
+def unpacked(words: bytes) -> bytes:
+    return unsqueeze(words, np.uint8).tobytes()
+
+
+def numbered(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, bytes]:
+    """(tokens, sizes, words): texts as numbers of distinct words, 0 after each text; tokens a text; the words by number, a line each."""
+    split = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(texts, "")))
+    words = split.flatten()
+    real = pc.greater(pc.binary_length(words), 0)  # space at either end of a text leaves an empty word
+    before = np.concatenate(([0], np.cumsum(real.to_numpy(zero_copy_only=False))))
+    lengths = np.diff(before[split.offsets.to_numpy() - split.offsets[0].as_py()])
+    words = words.filter(real).dictionary_encode()
+    tokens = np.zeros(len(words) + len(texts), np.uint32)
+    tokens[np.arange(len(words)) + np.repeat(np.arange(len(texts)), lengths)] = words.indices.to_numpy() + 1
+    return tokens, lengths + 1, b"\n".join([b"", *words.dictionary.cast(pa.binary()).to_pylist()])
 
 
 def encode(batches):
@@ -71,26 +92,16 @@ def encode(batches):
     number = 0
     for batch in batches:
         for part in slices(batch, "text", CHUNK_BYTES):
-            data, offsets = text_offsets(part.column("text"))
-            data = data.tobytes().lower()
-            codes = defaultdict(count().__next__)
-            codes[b""]
-            tokens, sizes = [], []
-            for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist()):
-                words = data[a:b].split()
-                tokens.append(np.fromiter(map(codes.__getitem__, words), np.uint32, len(words)))
-                tokens.append(np.zeros(1, np.uint32))
-                sizes.append(len(words) + 1)
-            tokens, sizes = np.concatenate(tokens), np.array(sizes)
+            tokens, sizes, words = numbered(part.column("text"))
             training = part.column("training").to_numpy(zero_copy_only=False).astype(bool)
-            counts = np.bincount(tokens[np.repeat(training, sizes)], minlength=len(codes)).astype(np.uint32)
+            counts = np.bincount(tokens[np.repeat(training, sizes)], minlength=words.count(b"\n") + 1).astype(np.uint32)
             yield pa.RecordBatch.from_pydict({
                 "chunk": pa.array([(TaskContext.get().partitionId() << 32) + number], pa.int64()),
                 "documents": pa.array([part.column("doc_id").to_pylist()], pa.list_(pa.int64())),
                 "training": pa.array([training.tolist()], pa.list_(pa.bool_())),
                 "sizes": pa.array([sizes.tolist()], pa.list_(pa.int32())),
                 "tokens": pa.array([squeeze(tokens)], pa.binary()),
-                "words": pa.array([b"\n".join(codes)], pa.binary()),
+                "words": pa.array([squeeze(np.frombuffer(words, np.uint8))], pa.binary()),
                 "counts": pa.array([counts.tobytes()], pa.binary())})
             number += 1
 
@@ -103,7 +114,10 @@ def _rows(batches):
 
 
 def spellings(words: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(n-grams, place, word): distinct n-grams of the longest context, which one each byte has, and its word."""
+    """(n-grams, place, word): distinct n-grams of the longest context, which one each byte has, and its word.
+
+    They are sorted from their last byte backwards, so those with the same shorter context lie together.
+    """
     data = np.frombuffer(words + b"\n", np.uint8)
     gap = np.flatnonzero(data == _BEGIN)
     lengths = np.diff(gap, prepend=-1)
@@ -113,11 +127,20 @@ def spellings(words: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     at = np.arange(len(data)) + (word + 1) * CONTEXT
     padded[at] = np.where(data == _BEGIN, _END, data)
     assert starts[0] == CONTEXT
-    keys = np.zeros(len(at), np.uint64)
-    for back in range(CONTEXT + 1):
-        keys |= padded[at - back] << np.uint64(8 * back)
+    keys = padded << np.uint64(56)
+    for back in range(1, CONTEXT + 1):
+        keys[back:] |= padded[:-back] << np.uint64(8 * (7 - back))
+    keys = keys[at]
+    del padded, at
     grams, place = np.unique(keys, return_inverse=True)
-    return grams, place, word
+    return grams.byteswap(), place, word
+
+
+def _shard_of(level: int, keys: np.ndarray, shards: int) -> np.ndarray:
+    """The shard of each key, as short numbers, which sort in linear time; n-grams, which are fewer, have a quarter of the shards."""
+    if level not in (_WORDS, _PAIRS):
+        keys, shards = ((keys >> np.uint64(8)) + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(20), -(-shards // 4)
+    return (keys % np.uint64(shards)).astype(np.uint16 if shards <= 1 << 16 else np.uint32)
 
 
 def questions(words: bytes, grams: np.ndarray, shards: int) -> list[tuple[np.ndarray, np.ndarray, np.ndarray | None]]:
@@ -126,12 +149,14 @@ def questions(words: bytes, grams: np.ndarray, shards: int) -> list[tuple[np.nda
     An n-gram's shard is chosen by its context, so all successors lie together.
     """
     keys = np.fromiter(map(xxh3_64_intdigest, words.split(b"\n")), np.uint64)
-    asked = [(keys, keys, None)]
+    ascending = np.argsort(keys)
+    asked = [(keys, ascending[np.argsort(_shard_of(_WORDS, keys[ascending], shards), kind="stable")], None)]
     for context in range(CONTEXT + 1):
-        level, place = np.unique(grams & np.uint64((1 << 8 * (context + 1)) - 1), return_inverse=True)
-        mixed = ((level >> np.uint64(8)) + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
-        asked.append((level, mixed >> np.uint64(20), place))
-    return [(keys, np.argsort(by % np.uint64(shards), kind="stable"), place) for keys, by, place in asked]
+        level = grams & np.uint64((1 << 8 * (context + 1)) - 1)
+        first = np.append(True, level[1:] != level[:-1])[:len(level)]
+        level = level[first]
+        asked.append((level, np.argsort(_shard_of(context + 1, level, shards), kind="stable"), np.cumsum(first) - 1))
+    return asked
 
 
 def word_pairs(words: np.ndarray, tokens: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -141,7 +166,7 @@ def word_pairs(words: np.ndarray, tokens: np.ndarray, shards: int) -> tuple[np.n
     """
     previous = np.concatenate((np.zeros(1, tokens.dtype), tokens[:-1]))
     keys, place = np.unique(words[previous] * np.uint64(0x9E3779B97F4A7C15) ^ words[tokens], return_inverse=True)
-    return keys, np.argsort(keys % np.uint64(shards), kind="stable"), place, previous
+    return keys, np.argsort(_shard_of(_PAIRS, keys, shards), kind="stable"), place, previous
 
 
 def word_triples(words: np.ndarray, tokens: np.ndarray, order: np.ndarray, place: np.ndarray, previous: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -158,20 +183,13 @@ def word_triples(words: np.ndarray, tokens: np.ndarray, order: np.ndarray, place
     return triples, of_token, inside
 
 
-def pack_keys(keys: np.ndarray) -> bytes:
-    """The highest ``_KEY_BYTES`` bytes of ascending keys, byte by byte, which compresses well; enough to tell apart the pairs of one shard."""
-    return keys.astype(">u8").view(np.uint8).reshape(-1, 8)[:, :_KEY_BYTES].T.tobytes()
+def pack_keys(keys: np.ndarray, size: int = _KEY_BYTES) -> bytes:
+    """The steps between the highest ``size`` bytes of ascending keys, compressed; enough to tell apart the keys of one shard."""
+    return squeeze(np.diff(keys >> np.uint64(64 - 8 * size), prepend=np.uint64(0)))
 
 
 def unpack_keys(packed: bytes) -> np.ndarray:
-    keys = np.zeros((len(packed) // _KEY_BYTES, 8), np.uint8)
-    keys[:, -_KEY_BYTES:] = np.frombuffer(packed, np.uint8).reshape(_KEY_BYTES, -1).T
-    return keys.view(">u8")[:, 0].astype(np.uint64)
-
-
-def _shard_of(level: int, keys: np.ndarray, shards: int) -> np.ndarray:
-    by = keys if level in (_WORDS, _PAIRS) else ((keys >> np.uint64(8)) + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(20)
-    return (by % np.uint64(shards)).astype(np.int64)
+    return np.cumsum(unsqueeze(packed, np.uint64), dtype=np.uint64)
 
 
 def _trained(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -182,9 +200,11 @@ def _trained(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarr
     return known, np.bincount(place, counts[seen], len(known)).astype(np.int64)
 
 
-def _count_of(keys: list[np.ndarray], known: np.ndarray, total: np.ndarray) -> list[np.ndarray]:
-    index, total = EliasFano(known), np.append(total, 0).astype(np.uint32)
-    return [total[index.find(k)] for k in keys]
+def _counted(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[int, list[np.ndarray]]:
+    """How many distinct keys were seen in training, and how often each key was, in the order asked."""
+    distinct, place = np.unique(np.concatenate(keys), return_inverse=True)
+    total = np.bincount(place, np.concatenate(counts), len(distinct)).astype(np.uint32)
+    return np.count_nonzero(total), np.split(total[place], np.cumsum([len(k) for k in keys])[:-1])
 
 
 def answer(rows: pd.DataFrame) -> pd.DataFrame:
@@ -195,22 +215,23 @@ def answer(rows: pd.DataFrame) -> pd.DataFrame:
     kind = rows["level"].iloc[0]
     if kind == _PAIRS:
         return _answer_pairs(rows)
-    keys = [np.frombuffer(k, np.uint64) for k in rows["keys"]]
-    known, total = _trained(keys, [np.frombuffer(c, np.uint32) for c in rows["counts"]])
+    known = 0
     if kind == _WORDS:
-        answers = [n.tobytes() for n in _count_of(keys, known, total)]
+        known, counts = _counted([unpack_keys(k) for k in rows["keys"]], [unsqueeze(c) for c in rows["counts"]])
+        answers = [squeeze(n) for n in counts]
     else:
-        level, asking = Level(known, total), rows["chunk"] >= 0
-        answers = [np.concatenate(level.ask(k)).tobytes() for k, own in zip(keys, asking) if own]
+        keys = [unsqueeze(k, np.uint64) for k in rows["keys"]]
+        level, asking = Level(*_trained(keys, [unsqueeze(c) for c in rows["counts"]])), rows["chunk"] >= 0
+        answers = [squeeze(np.concatenate(level.ask(k))) for k, own in zip(keys, asking) if own]
         rows = rows[asking]
     return pd.DataFrame({"chunk": rows["chunk"], "level": rows["level"], "shard": rows["shard"], "answer": answers,
-                         "kinds": [len(known) * (kind == _WORDS and k == 0) for k in range(len(rows))]})
+                         "kinds": [known * (k == 0) for k in range(len(rows))]})
 
 
 def _answer_pairs(rows: pd.DataFrame) -> pd.DataFrame:
     """Counts of word pairs, and quantised shares of what follows them."""
     pairs = [unpack_keys(k) for k in rows["keys"]]
-    counts = _count_of(pairs, *_trained(pairs, [unsqueeze(c) for c in rows["counts"]]))
+    _, counts = _counted(pairs, [unsqueeze(c) for c in rows["counts"]])
     triples, held = [], []
     for keys, packed in zip(pairs, rows["successors"]):
         numbers = unsqueeze(packed)
@@ -226,7 +247,7 @@ def _answer_pairs(rows: pd.DataFrame) -> pd.DataFrame:
 def training_words(batches):
     """The distinct training words of each chunk; the end mark is an empty one."""
     for row in _rows(batches):
-        counts, words = np.frombuffer(row["counts"], np.uint32), row["words"].split(b"\n")
+        counts, words = np.frombuffer(row["counts"], np.uint32), unpacked(row["words"]).split(b"\n")
         yield pa.RecordBatch.from_pydict({"word": pa.array([words[k] for k in np.flatnonzero(counts).tolist()], pa.binary())})
 
 
@@ -236,7 +257,7 @@ def learn_spelling(shards: int):
     def run(batches):
         held, size = [], 0
         for batch in chain(batches, [None]):
-            if held and (batch is None or size > CHUNK_BYTES):
+            if held and (batch is None or size > LEARNT_BYTES):
                 words = b"\n".join(held)
                 grams, place, _ = spellings(words)
                 seen = np.bincount(place, minlength=len(grams))
@@ -253,7 +274,8 @@ def learn_spelling(shards: int):
 
 def _by_shard(chunk: int, level: int, keys: np.ndarray, held: np.ndarray, shards: int) -> pa.RecordBatch:
     cuts = np.searchsorted(_shard_of(level, keys, shards), np.arange(shards + 1))
-    return _questions_batch([(chunk, level, s, keys[a:b].tobytes(), held[a:b].tobytes(), None) for s, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if b > a])
+    pack = (lambda k: pack_keys(k, _WORD_KEY_BYTES)) if level == _WORDS else squeeze
+    return _questions_batch([(chunk, level, s, pack(keys[a:b]), squeeze(held[a:b]), None) for s, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if b > a])
 
 
 def ask(shards: int):
@@ -265,7 +287,7 @@ def ask(shards: int):
 
     def run(batches):
         for row in _rows(batches):
-            chunk, words, counts = row["chunk"], row["words"], np.frombuffer(row["counts"], np.uint32)
+            chunk, words, counts = row["chunk"], unpacked(row["words"]), np.frombuffer(row["counts"], np.uint32)
             grams, _, _ = spellings(words)
             asked = questions(words, grams, shards)
             for level, (keys, order, _) in enumerate(asked):
@@ -303,9 +325,9 @@ def token_scores(words: bytes, tokens: np.ndarray, answers: list[tuple[int, int,
     for level, (keys, order, of_gram) in enumerate(asked):
         if level == _WORDS:
             counts = np.zeros(len(keys), np.int64)
-            counts[order] = np.concatenate([np.frombuffer(b, np.uint32) for b in by_level[level]])
+            counts[order] = np.concatenate([unsqueeze(b) for b in by_level[level]])
             continue
-        parts = [np.frombuffer(b, np.uint16).reshape(2, -1) for b in by_level[level]]
+        parts = [unsqueeze(b, np.uint16).reshape(2, -1) for b in by_level[level]]
         share, rest = np.zeros((2, len(keys)))
         codes = np.concatenate(parts, axis=1)
         share[order] = np.where(codes[0] == Level.ABSENT, 0, 2.0 ** (codes[0] / -1024))
@@ -359,7 +381,7 @@ def score_texts(documents: DataFrame) -> DataFrame:
     def score(batches):
         for row in _rows(batches):
             index, sizes = unsqueeze(row["tokens"]), np.array(row["sizes"])
-            counts, logs = token_scores(row["words"], index, [(a["level"], a["shard"], a["answer"]) for a in row["answers"]], shards, kinds, tokens)
+            counts, logs = token_scores(unpacked(row["words"]), index, [(a["level"], a["shard"], a["answer"]) for a in row["answers"]], shards, kinds, tokens)
             starts = np.cumsum(sizes) - sizes
             base = np.log10((counts + 0.1) / (tokens + 0.1 * (kinds + 1)))
             yield pa.RecordBatch.from_arrays([

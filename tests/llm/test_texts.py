@@ -200,6 +200,29 @@ def test_language_model_looks_back_two_words(spark):
     assert scores[40] > scores[41] + 0.7
 
 
+def test_language_model_numbers_words_as_they_are_split():
+    from incidentlake.llm.language_model import numbered
+
+    texts = [" The  cat\tthe\x0bCAT ", None, "", " \n ", "\u00c9t\u00e9\u00a0x \x1f the", "a"]
+    tokens, sizes, words = numbered(pa.array(["left out", *texts])[1:])
+    split = [(t or "").encode().lower().split() + [b""] for t in texts]
+    assert sizes.tolist() == [len(t) for t in split]
+    assert [words.split(b"\n")[k] for k in tokens] == [w for t in split for w in t]
+    assert len(set(words.split(b"\n"))) == tokens.max() + 1
+
+
+def test_language_model_questions_are_small(spark):
+    from incidentlake.llm import language_model
+
+    draw = random.Random(3)
+    words = ["".join(draw.choices("etaoinshrdlu", k=draw.randint(3, 9))) for _ in range(20_000)]  # made up for the test
+    docs = spark.createDataFrame([(1, " ".join(words), True)], "doc_id long, text string, training boolean").coalesce(1)
+    chunks = docs.mapInArrow(language_model.encode, "chunk long, documents array<long>, training array<boolean>, sizes array<int>, tokens binary, words binary, counts binary")
+    asked = chunks.drop("documents").mapInArrow(language_model.ask(4), "chunk long, level int, shard int, keys binary, counts binary, successors binary")
+    size = asked.where(F.col("level") <= language_model.CONTEXT + 1).agg(F.sum(F.length("keys") + F.length("counts"))).first()[0]
+    assert size < 15 * len(words)
+
+
 def test_language_model_has_more_shards_for_more_tokens(spark, monkeypatch):
     from incidentlake.llm import language_model
 
