op13_collocations: leave out phrases with a rare triple

Symptom: with five times the documents, the pass that counts phrases by their text sent 15 times as much to the shuffle (23 MB to 348 MB).
Evidence: most of its 16.1 million rows were phrases of three to five words whose pairs are frequent but which are rare themselves. The pass over single words also wrote every rare word to disk.
Fix: triples of frequent pairs are first counted by their hash, as pairs already were, and phrases with a rare triple are left out. Only frequent words are stored, with one total for each language. Word bytes reach the hash function without a Python scalar for each word.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 730 -> 571 s, shuffle 0.96 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 1.91 -> 2.42 GB, longest task 17 -> 14 s, peak JVM execution memory of a task 235 -> 153 MB; at 6 GB of input CPU 7403 -> 5215 s, shuffle 24.96 -> 14.36 GB, spill 0.00 -> 0.00 GB, read 18.42 -> 24.17 GB, longest task 89 -> 46 s, peak JVM execution memory of a task 470 -> 171 MB; with hot keys, at 0.6 GB of input CPU 300 -> 289 s, shuffle 0.20 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.71 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 137 -> 137 MB.

@@ -1,8 +1,8 @@
 """Collocations: phrases of a language whose words keep company more often than chance.
 
-Phrases are counted in three passes, each of which leaves out what the one before
-it found to be rare: words, then pairs of frequent words by their hash, then all
-phrases made of frequent pairs.
+Phrases are counted in four passes, each of which leaves out what the one before
+it found to be rare: words, then pairs of frequent words and triples of frequent
+pairs by their hash, then all phrases made of frequent pairs and triples.
 
 A task counts a run of texts in a shallow trie of word ids: the root has a child
 for each language, and a node's children lie in a hash container keyed by the node
@@ -42,6 +42,8 @@ _END = np.isin(np.arange(256), np.frombuffer(ENDS, np.uint8))
 
 #: Bits of the bitmap of frequent phrases (4 MB).
 BITS = 1 << 25
+#: Phrases of two to so many words are counted by their hash before any is counted by its text.
+HASHED_WORDS = 3
 #: Runs are merged where the hash of a phrase's first words sends it; phrases of up to so many words go by all of them.
 PREFIX_WORDS = 3
 
@@ -65,11 +67,16 @@ def words_of(text: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
 
 
 def _hashes(texts: pa.Array) -> np.ndarray:
-    return np.array([xxhash.xxh64_intdigest(t, 42) for t in texts.cast(pa.large_binary()).to_pylist()], np.uint64)
+    return np.array([xxhash.xxh64_intdigest(t, 42) for t in texts.cast(pa.large_binary()).to_numpy(zero_copy_only=False)], np.uint64)
 
 
-def _pair_key(root: np.ndarray, first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    return root ^ first ^ (second << np.uint64(1))
+def _phrase_keys(roots: np.ndarray, hashes: np.ndarray, size: int) -> np.ndarray:
+    """A key for the phrase of ``size`` words that begins at each word, from the hashes of all words and of their languages."""
+    count = max(0, len(hashes) - size + 1)
+    keys = roots[:count]
+    for k in range(size):
+        keys = keys ^ (hashes[k:k + count] << np.uint64(k))
+    return keys
 
 
 def _known(keys: np.ndarray, bitmap: np.ndarray) -> np.ndarray:
@@ -95,22 +102,24 @@ def _coded(part: pa.RecordBatch) -> tuple:
             words.dictionary, langs.dictionary, _hashes(words.dictionary), _hashes(langs.dictionary))
 
 
-def frequent_pairs(docs: DataFrame, least: int, words: np.ndarray, run_pairs: int = 4_000_000) -> DataFrame:
-    """Keys of pairs of frequent words (marked in ``words``) that occur ``least`` times or more.
+def frequent_keys(docs: DataFrame, size: int, least: int, shorter: np.ndarray, run_phrases: int = 4_000_000) -> DataFrame:
+    """Keys of phrases of ``size`` words that occur ``least`` times or more, if ``shorter`` marks both phrases of a word less in them.
 
     A key is a hash of 44 bits.  Its upper 12 bits name the subtree; a run holds the rest, sorted.
     """
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
+        held, new = [], 0
         for part in chain((s for batch in batches for s in slices(batch, "text", 4 << 20)), [None]):
             if part is not None:
                 ids, pieces, lang, _, _, hashes, roots = _coded(part)
-                known = _known(roots[lang] ^ hashes[ids], words)
-                first = np.flatnonzero(known[:-1] & known[1:] & (pieces[:-1] == pieces[1:]))
-                held.append(_pair_key(roots[lang[first]], hashes[ids[first]], hashes[ids[first + 1]]) & np.uint64((1 << 44) - 1))
-                size += len(first)
-            if size and (part is None or size > run_pairs):
+                hashes, roots = hashes[ids], roots[lang]
+                known = _known(_phrase_keys(roots, hashes, size - 1), shorter)
+                keys = _phrase_keys(roots, hashes, size)
+                keys = keys[known[:-1] & known[1:] & (pieces[:len(keys)] == pieces[size - 1:])]
+                held.append(keys & np.uint64((1 << 44) - 1))
+                new += len(keys)
+            if new and (part is None or new > run_phrases):
                 keys = np.sort(np.concatenate(held))
                 starts = np.flatnonzero(np.diff(keys, prepend=~keys[0]))
                 counts, keys = np.diff(np.append(starts, len(keys))).astype(np.uint32), keys[starts]
@@ -119,7 +128,7 @@ def frequent_pairs(docs: DataFrame, least: int, words: np.ndarray, run_pairs: in
                 at = pa.py_buffer((np.append(cuts, len(keys)) * 4).astype(np.int32))
                 binary = lambda values: pa.Array.from_buffers(pa.binary(), len(cuts), [None, at, pa.py_buffer(values.astype(np.uint32))])
                 yield pa.RecordBatch.from_arrays([pa.array(subtree[cuts]), binary(keys & np.uint64(0xFFFFFFFF)), binary(counts)], ["subtree", "keys", "counts"])
-                held, size = [], 0
+                held, new = [], 0
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, counts = np.zeros(0, np.uint32), np.zeros(0, np.int64)
@@ -132,38 +141,40 @@ def frequent_pairs(docs: DataFrame, least: int, words: np.ndarray, run_pairs: in
     return docs.mapInArrow(runs, "subtree int, keys binary, counts binary").groupBy("subtree").applyInArrow(merge, "key long")
 
 
-def count_run(part: pa.RecordBatch, shortest: int, longest: int, pairs: np.ndarray | None) -> pa.Table:
+def count_run(part: pa.RecordBatch, shortest: int, longest: int, marked: dict[int, np.ndarray]) -> pa.Table:
     """(prefix, lang, phrase, n): the phrases of ``shortest`` to ``longest`` words in some texts.
 
-    ``pairs`` marks the pairs of words that longer phrases may hold.
+    The root of a language, a phrase of no words, counts all its words.
+    ``marked`` has bitmaps of the pairs, triples and so on that a phrase may hold, by their number of words.
     """
     ids, pieces, lang, names, langs, hashes, roots = _coded(part)
-    at = np.arange(len(ids))
-    if pairs is not None:
-        at = np.flatnonzero((pieces[:-1] == pieces[1:]) & _known(_pair_key(roots[lang[:-1]], hashes[ids[:-1]], hashes[ids[1:]]), pairs))
+    known = {size: _known(_phrase_keys(roots[lang], hashes[ids], size), bitmap) for size, bitmap in marked.items()}
+    at = np.flatnonzero(known[shortest]) if marked else np.arange(len(ids))
     node, tables = lang[at], []
-    text, root, prefix = None, pa.array(np.arange(len(roots))), roots
-    for length in range(1, longest + 1):
+    text, root, prefix = pa.array([""] * len(roots), names.type), pa.array(np.arange(len(roots))), roots
+    for length in range(longest + 1):
         last = at + length - 1
         if length > 1:
             inside = last < len(ids)
             at, node, last = at[inside], node[inside], last[inside]
-            keep = (pieces[last] == pieces[at]) & _known(_pair_key(roots[lang[at]], hashes[ids[last - 1]], hashes[ids[last]]), pairs)
+            size = min(length, max(known))
+            keep = (pieces[last] == pieces[at]) & known[size][last + 1 - size]
             at, node, last = at[keep], node[keep], last[keep]
-        container = pa.array(node << 32 | ids[last]).dictionary_encode()
-        keys, node = container.dictionary.to_numpy(), container.indices.to_numpy().astype(np.int64)
-        parent, word = keys >> 32, keys & 0xFFFFFFFF
-        names_here = names.take(pa.array(word))
-        text = names_here if text is None else pc.binary_join_element_wise(text.take(pa.array(parent)), names_here, pa.scalar(" ", names.type))
-        root = root.take(pa.array(parent))
-        prefix = prefix[parent] if length > PREFIX_WORDS else (prefix[parent] << np.uint64(1)) ^ hashes[word]
+        if length:
+            container = pa.array(node << 32 | ids[last]).dictionary_encode()
+            keys, node = container.dictionary.to_numpy(), container.indices.to_numpy().astype(np.int64)
+            parent, word = keys >> 32, keys & 0xFFFFFFFF
+            names_here = names.take(pa.array(word))
+            text = names_here if length == 1 else pc.binary_join_element_wise(text.take(pa.array(parent)), names_here, pa.scalar(" ", names.type))
+            root = root.take(pa.array(parent))
+            prefix = prefix[parent] if length > PREFIX_WORDS else (prefix[parent] << np.uint64(1)) ^ hashes[word]
         if length >= shortest:
             tables.append(pa.table({"prefix": (prefix & np.uint64(0xFFFF)).astype(np.int32), "lang": langs.take(root),
-                                    "phrase": text, "n": np.bincount(node, minlength=len(keys))}))
+                                    "phrase": text, "n": np.bincount(node, minlength=len(prefix))}))
     return pa.concat_tables(tables)
 
 
-def frequent_phrases(docs: DataFrame, shortest: int, longest: int, least: int, pairs: np.ndarray | None = None,
+def frequent_phrases(docs: DataFrame, shortest: int, longest: int, least: int, marked: dict[int, np.ndarray],
                      run_phrases: int = 1_500_000) -> DataFrame:
     """(lang, phrase, n): phrases of the given lengths that occur ``least`` times or more.
 
@@ -175,7 +186,7 @@ def frequent_phrases(docs: DataFrame, shortest: int, longest: int, least: int, p
         held, new = [], 0
         for part in chain((s for batch in batches for s in slices(batch, "text", 4 << 20)), [None]):
             if part is not None:
-                held.append(count_run(part, shortest, longest, pairs))
+                held.append(count_run(part, shortest, longest, marked))
                 new += len(held[-1])
             if held and (part is None or new > run_phrases // 2):
                 summed = pa.concat_tables(held).group_by(["prefix", "lang", "phrase"], use_threads=False).aggregate([("n", "sum")])
@@ -206,10 +217,12 @@ def collocations(documents: DataFrame, longest: int = 5, least: int = 100, top:
         table.write.parquet(f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
 
-    words = stored("words", frequent_phrases(docs, 1, 1, 1))
-    single = words.where(F.col("n") >= least)
-    known = bitmap_of(single.select(F.xxhash64("lang").bitwiseXOR(F.xxhash64("phrase")).alias("key")))
-    phrases = stored("phrases", frequent_phrases(docs, 2, longest, least, bitmap_of(frequent_pairs(docs, least, known))))
+    words = stored("words", frequent_phrases(docs, 0, 1, least, {}))
+    single, totals = words.where("phrase <> ''"), words.where("phrase = ''").select("lang", "n")
+    shorter, marked = bitmap_of(single.select(F.xxhash64("lang").bitwiseXOR(F.xxhash64("phrase")).alias("key"))), {}
+    for size in range(2, min(longest, HASHED_WORDS) + 1):
+        shorter = marked[size] = bitmap_of(frequent_keys(docs, size, least, shorter))
+    phrases = stored("phrases", frequent_phrases(docs, 2, longest, least, marked))
     candidates = phrases.withColumn("words", F.split("phrase", " "))
     counts = single.unionByName(phrases)
 
@@ -218,7 +231,7 @@ def collocations(documents: DataFrame, longest: int = 5, least: int = 100, top:
     cuts = cuts.select("lang", "phrase", "a", "k", _part(1, F.col("k")).alias("left"), _part(F.col("k") + 1, size - F.col("k")).alias("right"))
     cuts = (cuts.join(counts.select("lang", F.col("phrase").alias("left"), F.col("n").alias("l")), ["lang", "left"])
             .join(counts.select("lang", F.col("phrase").alias("right"), F.col("n").alias("r")), ["lang", "right"])
-            .join(F.broadcast(words.groupBy("lang").agg(F.sum("n").alias("n"))), "lang"))
+            .join(F.broadcast(totals), "lang"))
     exact = "1000 * cast(a as decimal(15)) * cast(n as decimal(16)) div (cast(l as decimal(16)) * cast(r as decimal(16)))"
     scored = (cuts.withColumn("score", F.expr(exact)).groupBy("lang", "phrase", "a", "n")
               .agg(F.min(F.struct("score", "k", "l", "r")).alias("cut")).select("lang", "phrase", "a", "cut.l", "cut.r", "n", "cut.score"))

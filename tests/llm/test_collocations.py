@@ -6,7 +6,10 @@ import random
 import re
 from collections import Counter
 
-from incidentlake.llm.collocations import collocations
+import numpy as np
+import pyarrow as pa
+
+from incidentlake.llm.collocations import BITS, _hashes, _phrase_keys, collocations, count_run
 
 
 def by_hand(rows, longest, least, top):
@@ -50,3 +53,22 @@ def test_long_text_and_extra_columns(spark):
     docs = spark.createDataFrame([("en", "left right " * 400_000, 1, 2, "x")], "lang string, text string, n int, rank int, phrase string")
     found = {r.phrase: r.a for r in collocations(docs, cover_percent=101).collect()}
     assert found["left right"] == 400_000 and found["right left"] == 399_999
+
+
+def test_leaves_out_phrases_with_a_rare_triple():
+    """The pairs of "a b c" are frequent in other places, so only the triple tells that longer phrases are rare."""
+    part = pa.RecordBatch.from_pydict({"lang": ["en"] * 3, "text": ["a b c d", "b c d e", "x. a b"]})
+    hashes = dict(zip("abcdex", _hashes(pa.array(list("abcdex")))))
+    root = _hashes(pa.array(["en"]))
+
+    def bitmap(*phrases):
+        marks = np.zeros(BITS // 8, np.uint8)
+        for phrase in phrases:
+            words = np.array([hashes[w] for w in phrase.split()])
+            place = int(_phrase_keys(np.repeat(root, len(words)), words, len(words))[0]) % BITS
+            marks[place >> 3] |= 1 << (place & 7)
+        return marks
+
+    counted = count_run(part, 2, 4, {2: bitmap("a b", "b c", "c d", "d e"), 3: bitmap("b c d", "c d e")})
+    assert dict(zip(counted["phrase"].to_pylist(), counted["n"].to_pylist())) == {
+        "a b": 2, "b c": 2, "c d": 2, "d e": 1, "b c d": 2, "c d e": 1, "b c d e": 1}
