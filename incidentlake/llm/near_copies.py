op7_near_copies: let fingerprints meet half way

Symptom: the search for near copies wrote 640 MB to the shuffle for 0.51 GB of documents.
Evidence: every fingerprint was copied to about 153 anchors, all those within two bits more than the covering radius, to find the other fingerprint at its home. These 36 million copies made up 611 MB.
Fix: both fingerprints of a pair are now copied to the anchors within one bit more than the radius, about 16 each. Of two differing bits each side flips one, so both reach the same anchor. Both sides of the join read one shuffle.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 417 -> 353 s, shuffle 0.96 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 21 -> 16 s, peak JVM execution memory of a task 94 -> 134 MB; at 6 GB of input CPU 2163 -> 1626 s, shuffle 9.66 -> 1.38 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 57 -> 34 s, peak JVM execution memory of a task 303 -> 302 MB; with hot keys, at 0.6 GB of input CPU 312 -> 308 s, shuffle 0.76 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 81 -> 135 MB.

@@ -2,10 +2,10 @@
 
 Fingerprints that differ in at most two bits are linked.  To find them, a
 covering code gives anchor points so dense that each fingerprint lies within a
-known radius of one, its home.  A fingerprint within the threshold of another
-then lies within radius plus threshold of the other's home.  So every
-fingerprint is copied to all anchors at that distance and compared there with
-the fingerprints at home.  The code is the product of two Golay codes (23 bits,
+known radius of one, its home.  Where two fingerprints differ in two bits, a flip
+of one bit in each leads both to the same word, and that word's home lies within
+radius plus one of both.  So every fingerprint is copied to all anchors at that
+distance and compared with the others there.  The code is the product of two Golay codes (23 bits,
 radius 3) and a Hamming code (15 bits, radius 1); the last three bits only take
 part in the comparison.
 
@@ -101,23 +101,30 @@ def anchors(prints: np.ndarray, max_bits: int) -> tuple[np.ndarray, np.ndarray,
     return np.concatenate(index), np.concatenate(found), np.concatenate(home)
 
 
-def links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
-    """(a, b) with a < b: pairs of distinct ``fingerprint`` values that differ in at most ``max_bits`` (0 to 2) bits."""
-    if not 0 <= max_bits <= MAX_BITS:
-        raise ValueError(f"max_bits must lie between 0 and {MAX_BITS}")
+def meetings(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
+    """(anchor, fingerprint): where fingerprints that differ in at most ``max_bits`` bits meet, each half way to the other."""
 
     def copy(batches):
         for batch in batches:
             values = batch.column(0).to_numpy(zero_copy_only=False).astype(np.int64)
             for start in range(0, len(values), 2_000):
                 part = values[start:start + 2_000]
-                index, anchor, home = anchors(part.view(np.uint64), max_bits)
-                yield pa.RecordBatch.from_arrays([pa.array(anchor), pa.array(part[index]), pa.array(home)], ["anchor", "fingerprint", "home"])
+                index, anchor, _ = anchors(part.view(np.uint64), (max_bits + 1) // 2)
+                yield pa.RecordBatch.from_arrays([pa.array(anchor), pa.array(part[index])], ["anchor", "fingerprint"])
+
+    return prints.select("fingerprint").mapInArrow(copy, "anchor long, fingerprint long")
+
 
-    copies = prints.select("fingerprint").mapInArrow(copy, "anchor long, fingerprint long, home boolean")
-    at_home = copies.where("home").select("anchor", F.col("fingerprint").alias("a"))
-    visiting = copies.select("anchor", F.col("fingerprint").alias("b"))
-    return at_home.join(visiting, "anchor").where(F.expr(f"a < b and bit_count(a ^ b) <= {int(max_bits)}")).select("a", "b")
+def links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
+    """(a, b) with a < b: pairs of distinct ``fingerprint`` values that differ in at most ``max_bits`` (0 to 2) bits.
+
+    A pair comes once for each anchor at which it meets.
+    """
+    if not 0 <= max_bits <= MAX_BITS:
+        raise ValueError(f"max_bits must lie between 0 and {MAX_BITS}")
+    copies = meetings(prints, max_bits)
+    return copies.toDF("anchor", "a").join(copies.toDF("anchor", "b"), "anchor").where(
+        F.expr(f"a < b and bit_count(a ^ b) <= {int(max_bits)}")).select("a", "b")
 
 
 def near_copies(documents: DataFrame, shingle_words: int = 3, max_bits: int = MAX_BITS) -> DataFrame:

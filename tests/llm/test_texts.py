@@ -20,7 +20,7 @@ from incidentlake.llm.fingerprints import fingerprint, likeness, passages
 from incidentlake.llm.following import with_next_text
 from incidentlake.llm.language_id import identify_languages, learn_languages
 from incidentlake.llm.language_model import pack_keys, score_texts, unpack_keys
-from incidentlake.llm.near_copies import anchors, fingerprints, keep_one_copy, near_copies
+from incidentlake.llm.near_copies import anchors, fingerprints, keep_one_copy, links, meetings, near_copies
 from incidentlake.llm.packing import best_fit, pack
 from incidentlake.llm.personal_data import KINDS, find_personal_data, redact
 from incidentlake.llm.quality import fit_quality, score_quality
@@ -256,6 +256,20 @@ def test_anchors_meet_within_the_threshold():
         assert len(homes) == len(prints) and all(pair in visited for pair in homes.items())
 
 
+def test_links_equal_brute_force_with_few_copies(spark):
+    rng = np.random.default_rng(8)
+    prints = {0, -1}
+    for value in rng.integers(-2 ** 63, 2 ** 63 - 1, 60).tolist():
+        for bits in (0, 1, 2, 2, 3, 4):  # also in the last three bits, which take no part in the code
+            flips = sum(1 << int(b) for b in rng.choice([*range(0, 64, 3), 61, 62, 63], bits, replace=False))
+            prints.add(int(np.array((value % 2 ** 64) ^ (flips % 2 ** 64), np.uint64).view(np.int64)))
+    table = spark.createDataFrame([(p,) for p in prints], "fingerprint long")
+    for most in range(3):
+        found = {(r.a, r.b) for r in links(table, most).collect()}
+        assert found == {(a, b) for a in prints for b in prints if a < b and ((a ^ b) % 2 ** 64).bit_count() <= most}
+    assert meetings(table).count() < 30 * len(prints)
+
+
 def test_near_copies_equal_brute_force(spark):
     base = words(1, 400).split()
     texts = list(ODD)
