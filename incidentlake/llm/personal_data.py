op3_personal_data: search for IP addresses only where one can be

Symptom: finding personal data took 483 CPU seconds a GB on 0.51 GB of documents, nearly all in the JVM's pattern search.
Evidence: on a part of the texts the two IP patterns took longest. The check before them let 94% of the texts through, since a letter from a to f before a full stop was enough; about 3% hold an address.
Fix: the check also asks for a digit or a letter from a to f right behind the dot or colon, which every IPv4 and IPv6 match has.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 561 -> 379 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.71 GB, longest task 32 -> 18 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 3142 -> 2050 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.15 -> 6.15 GB, longest task 70 -> 66 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 362 -> 282 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.28 GB, longest task 18 -> 8 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -38,7 +38,7 @@ WIDE = {
     "phone": r"(?<![0-9A-Za-z.+-])\(?[0-9]{2,5}\)?(?:[ ./-]{1,2}[0-9]{2,4}){2,4}(?![0-9A-Za-z])",
 }
 #: A text without this has no match of the wide and plain forms.
-_NEEDS = {"email": r"[@\]})]", "ip": r"[0-9A-Fa-f][.:]", "card": r"[0-9]", "phone": r"[0-9]"}
+_NEEDS = {"email": r"[@\]})]", "ip": r"[0-9A-Fa-f][.:][0-9A-Fa-f]", "card": r"[0-9]", "phone": r"[0-9]"}
 #: Words before a span that speak for each kind, and against all.
 _HINTS = ("mail|contact|write|address", "ip|host|server|client|addr", "card|visa|credit|debit|paid|charge", "phone|tel|call|fax|mobile|cell|whatsapp",
           "order|invoice|version|isbn|part|serial|ref|sku|build|no|nr|page|between|score|id|date|since")

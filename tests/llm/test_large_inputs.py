@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from incidentlake.llm.decontamination import contamination
 from incidentlake.llm.language_id import DIMENSIONS, text_vectors
-from incidentlake.llm.personal_data import PLAIN, matches
+from incidentlake.llm.personal_data import _NEEDS, PLAIN, WIDE, matches
 from incidentlake.llm.quality import text_shape
 
 
@@ -50,6 +50,15 @@ def test_many_matches_in_one_text(spark):
     assert len(found) == 40_000 and all(text[m.start:m.end] == m.text == "10.0.0.1" for m in found)
 
 
+def test_ordinary_sentences_are_not_searched_for_addresses(spark):
+    texts = ["She closed the shop. Then: a walk.", "from 10.0.0.1 on", "at fe80:1:22::9", "0:0:0:0", "end.10.20.30.40.", "", None]
+    rows = spark.createDataFrame([(t,) for t in texts], "text string").select(
+        F.col("text").rlike(_NEEDS["ip"]).alias("searched"), *(matches("text", p["ip"], "ip")["text"].alias(n) for n, p in (("plain", PLAIN), ("wide", WIDE)))).collect()
+    assert [r.searched for r in rows] == [False, True, True, True, True, False, None]
+    assert [r.plain for r in rows] == [[], ["10.0.0.1"], [], [], ["10.20.30.40"], [], []]
+    assert [r.wide for r in rows] == [[], [], ["fe80:1:22::9"], ["0:0:0:0"], [], [], []]
+
+
 def test_benchmark_item_without_an_id(spark):
     item = "one two three four five six seven eight nine ten"
     documents = spark.createDataFrame([(1, f"so {item} eleven"), (2, "clean")], "doc_id long, text string")
